@@ -15,7 +15,7 @@ from adrank.operators import cleaning, matching, quality, rates, summaries
 from adrank.operators.ranking import collect_ordered
 from adrank.plans import recommend as rec
 from adrank.schemas import SEGMENT
-from adrank.sources import tables
+from adrank.sources import feeds, tables
 
 
 def _logs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -152,3 +152,33 @@ def advertiser_summary(spark: SparkSession, base_dir: str, n: int = rec.DEFAULT_
     """Reach, clicks, revenue, rate and recommendation count per advertiser."""
     return summaries.advertiser_summary(*_clean_logs(spark, base_dir), n=n)
 
+
+
+def feed_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation of every current delivered file."""
+    return feeds.feed_file_report(tables.feed_files(spark, base_dir))
+
+
+def feed_file_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paths delivered more than once, their current version and whether the content changed."""
+    return feeds.feed_file_versions(tables.feed_files(spark, base_dir))
+
+
+def quarantine_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current delivered files that are not a JSON array of objects."""
+    return feeds.quarantine_feed_files(tables.feed_files(spark, base_dir))
+
+
+def ingest_impression_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed impression records of the current, well-formed impression files."""
+    return feeds.ingest_impression_files(tables.feed_files(spark, base_dir))
+
+
+def ingest_impression_files_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impression records of files written either as a JSON array or as JSON lines."""
+    return feeds.ingest_impression_files(tables.feed_files(spark, base_dir), allow_json_lines=True)
+
+
+def ingest_click_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed click records of the current, well-formed click files."""
+    return feeds.ingest_click_files(tables.feed_files(spark, base_dir))

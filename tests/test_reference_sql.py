@@ -19,3 +19,10 @@ def test_query_matches_sql(spark, sf01, name):
 def test_query_matches_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     assert_same(getattr(runs, name)(spark, odd), odd, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", ["feed_file_report", "ingest_click_files",
+                                  "ingest_impression_files_json_lines", "feed_file_versions"])
+def test_feed_queries_match_sql_on_odd_rows(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    assert_same(getattr(runs, name)(spark, odd), odd, reference_sql(name))
