@@ -2,7 +2,9 @@
 
 Every function takes ``(spark, base_dir)``, where ``base_dir`` holds
 ``impressions.parquet``, ``ad_clicks.parquet`` and ``feed_files.parquet``,
-and returns a DataFrame over the whole tables.  They are thin: the work lives
+and returns a DataFrame over the whole tables.  Those that write files take
+an optional output location; without one they write to a fresh folder under
+the session's checkpoint folder.  They are thin: the work lives
 in :mod:`adrank.operators`, :mod:`adrank.plans.recommend` and the source
 modules, which take DataFrames and can be used on any other input.
 """
@@ -10,12 +12,24 @@ modules, which take DataFrames and can be used on any other input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adrank.operators import cleaning, matching, quality, rates, summaries
 from adrank.operators.ranking import collect_ordered
+from adrank.plans import jobs
 from adrank.plans import recommend as rec
-from adrank.schemas import SEGMENT
-from adrank.sources import feeds, tables
+from adrank.schemas import RECOMMENDATIONS, SEGMENT
+from adrank.sources import feeds, sinks, tables
+from adrank.storage import fresh_dir
+
+RECOMMENDATIONS_CSV = T.StructType(
+    [
+        T.StructField("app_id", T.LongType()),
+        T.StructField("country_code", T.StringType()),
+        T.StructField("recommended_advertiser_ids", T.StringType()),
+    ]
+)
 
 
 def _logs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -182,3 +196,58 @@ def ingest_impression_files_json_lines(spark: SparkSession, base_dir: str) -> Da
 def ingest_click_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed click records of the current, well-formed click files."""
     return feeds.ingest_click_files(tables.feed_files(spark, base_dir))
+
+
+def export_recommendations_json_lines(spark: SparkSession, base_dir: str,
+                                      output: str | None = None) -> DataFrame:
+    """Write the flagship recommendations as JSON lines and read them back."""
+    output = output or fresh_dir(spark, "recommendations-json-lines")
+    sinks.write_json_lines(recommend_advertisers(spark, base_dir), output)
+    return sinks.read_json_lines(spark, output, RECOMMENDATIONS)
+
+
+def export_recommendations_json_array(spark: SparkSession, base_dir: str,
+                                      output: str | None = None, num_files: int = 1) -> DataFrame:
+    """Write the flagship recommendations as indented JSON arrays and read them back."""
+    output = output or fresh_dir(spark, "recommendations-json-array")
+    sinks.write_json_array(recommend_advertisers(spark, base_dir), output, SEGMENT, num_files)
+    return sinks.read_json_array(spark, output, RECOMMENDATIONS)
+
+
+def export_recommendations_csv(spark: SparkSession, base_dir: str,
+                               output: str | None = None) -> DataFrame:
+    """Write the flagship recommendations as one CSV file with a header and read it back.
+
+    The id list becomes one comma-joined text field; rows are sorted by app
+    and country.
+    """
+    output = output or fresh_dir(spark, "recommendations-csv")
+    flat = recommend_advertisers(spark, base_dir).withColumn(
+        "recommended_advertiser_ids", F.array_join("recommended_advertiser_ids", ",")
+    )
+    sinks.write_csv(flat, output, order_by=SEGMENT)
+    return sinks.read_csv(spark, output, RECOMMENDATIONS_CSV)
+
+
+def write_rates_table(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Persist the per-advertiser rates as a Parquet table (replacing it) and read it back."""
+    output = output or fresh_dir(spark, "advertiser-rates")
+    sinks.write_table(advertiser_rates(spark, base_dir), output)
+    return spark.read.parquet(output)
+
+
+def recommend_tables_job(spark: SparkSession, base_dir: str, output: str | None = None,
+                         n: int = rec.DEFAULT_N) -> DataFrame:
+    """The whole batch job over the stored tables; returns the JSON-lines output read back."""
+    output = output or fresh_dir(spark, "recommend-tables-job")
+    return jobs.run_tables_job(
+        spark, tables.table_path(base_dir, "impressions"), tables.table_path(base_dir, "ad_clicks"),
+        output, n,
+    )
+
+
+def recommend_job(spark: SparkSession, base_dir: str, output: str | None = None,
+                  n: int = rec.DEFAULT_N) -> DataFrame:
+    """The whole batch job over the delivered feed files; returns the JSON lines read back."""
+    output = output or fresh_dir(spark, "recommend-job")
+    return jobs.run_feed_job(spark, tables.feed_files(spark, base_dir), output, n)
