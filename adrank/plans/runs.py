@@ -251,3 +251,29 @@ def recommend_job(spark: SparkSession, base_dir: str, output: str | None = None,
     """The whole batch job over the delivered feed files; returns the JSON lines read back."""
     output = output or fresh_dir(spark, "recommend-job")
     return jobs.run_feed_job(spark, tables.feed_files(spark, base_dir), output, n)
+
+
+def _stream_recommender(spark: SparkSession, base_dir: str, root: str | None, n: int):
+    from adrank.schemas import CLICKS, IMPRESSIONS
+    from adrank.streaming.rates import RateTables, start_rates_stream
+    from adrank.streaming.sources import table_stream
+
+    root = root or fresh_dir(spark, "stream-recommender")
+    query = start_rates_stream(
+        table_stream(spark, base_dir, "impressions", IMPRESSIONS),
+        table_stream(spark, base_dir, "ad_clicks", CLICKS),
+        root, n,
+    )
+    query.awaitTermination()
+    return RateTables(spark, root)
+
+
+def stream_advertiser_rates(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the streaming recommender over the stored logs; return its running rates."""
+    return _stream_recommender(spark, base_dir, root, rec.DEFAULT_N).current_rates()
+
+
+def stream_recommend_advertisers(spark: SparkSession, base_dir: str, root: str | None = None,
+                                 n: int = rec.DEFAULT_N) -> DataFrame:
+    """Run the streaming recommender over the stored logs; return its published lists."""
+    return _stream_recommender(spark, base_dir, root, n).current_recommendations()

@@ -55,6 +55,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a directory."""
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it does not exist."""
     fs, jpath = _fs_and_path(spark, path)
