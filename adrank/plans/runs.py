@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adrank.operators import cleaning, matching, quality, rates, summaries
+from adrank.operators import approx, cleaning, matching, quality, rates, summaries
 from adrank.operators.ranking import collect_ordered
 from adrank.plans import jobs
 from adrank.plans import recommend as rec
@@ -277,3 +277,28 @@ def stream_recommend_advertisers(spark: SparkSession, base_dir: str, root: str |
                                  n: int = rec.DEFAULT_N) -> DataFrame:
     """Run the streaming recommender over the stored logs; return its published lists."""
     return _stream_recommender(spark, base_dir, root, n).current_recommendations()
+
+
+def approx_distinct_advertisers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct advertisers per app of the cleaned impressions (HLL++)."""
+    return approx.approx_distinct_advertisers(clean_impressions(spark, base_dir))
+
+
+def approx_median_click_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matched pairs and the (lower) median pair revenue per segment."""
+    return approx.median_click_revenue(*_clean_logs(spark, base_dir))
+
+
+def sampled_recommendations(spark: SparkSession, base_dir: str, fraction: float = 0.1,
+                            seed: int = 0, n: int = rec.DEFAULT_N) -> DataFrame:
+    """Top ``n`` per segment from a ``fraction`` sample of impression ids on both logs."""
+    impressions, clicks = approx.sample_by_impression(*_clean_logs(spark, base_dir), fraction, seed)
+    return rec.recommend(impressions, clicks, n, clean=False)
+
+
+def cumulative_rates_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Merge each UTC day's matched pairs into a running totals table; return the final table."""
+    from adrank.plans.upsert import RatesLedger, run_daily_upsert
+
+    ledger = RatesLedger(spark, root or fresh_dir(spark, "cumulative-rates"))
+    return run_daily_upsert(ledger, rates.daily_advertiser_rates(*_clean_logs(spark, base_dir)))
