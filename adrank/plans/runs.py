@@ -302,3 +302,15 @@ def cumulative_rates_upsert(spark: SparkSession, base_dir: str, root: str | None
 
     ledger = RatesLedger(spark, root or fresh_dir(spark, "cumulative-rates"))
     return run_daily_upsert(ledger, rates.daily_advertiser_rates(*_clean_logs(spark, base_dir)))
+
+
+def stream_ingest_impression_files(spark: SparkSession, base_dir: str,
+                                   root: str | None = None) -> DataFrame:
+    """Ingest the delivered impression files as a stream; return the current record table."""
+    from adrank.schemas import FEED_FILES
+    from adrank.streaming.ingest import IngestTables, start_ingest_stream
+    from adrank.streaming.sources import table_stream
+
+    root = root or fresh_dir(spark, "stream-ingest")
+    start_ingest_stream(table_stream(spark, base_dir, "feed_files", FEED_FILES), root).awaitTermination()
+    return IngestTables(spark, root).records()

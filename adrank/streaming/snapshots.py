@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adrank.storage import list_dir, write_text_file
@@ -54,6 +55,16 @@ class SnapshotStore:
         """The snapshot a replay of ``batch_id`` must start from."""
         return self.read(self.latest_batch(before=batch_id))
 
+    def committed(self) -> DataFrame:
+        """All committed batches as one table, with their ``batch`` id (an append-only log)."""
+        ids = self._commits()
+        if not ids:
+            return self.read(None).withColumn("batch", F.lit(None).cast("long"))
+        log = self.spark.read.schema(
+            T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
+        ).option("basePath", self.root).parquet(*[self.path(i) for i in ids])
+        return log
+
     def commit(self, batch_id: int, table: DataFrame) -> DataFrame:
         """Write ``table`` as the snapshot of ``batch_id``, mark it committed, return it read back."""
         table.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
