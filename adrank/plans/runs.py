@@ -314,3 +314,20 @@ def stream_ingest_impression_files(spark: SparkSession, base_dir: str,
     root = root or fresh_dir(spark, "stream-ingest")
     start_ingest_stream(table_stream(spark, base_dir, "feed_files", FEED_FILES), root).awaitTermination()
     return IngestTables(spark, root).records()
+
+
+def stream_recommend_by_day_watermark(spark: SparkSession, base_dir: str, root: str | None = None,
+                                      n: int = rec.DEFAULT_N, delay: str = "1 hour",
+                                      grace: str = "1 day") -> DataFrame:
+    """Stream the logs with an event-time watermark; return the lists of the days made final."""
+    from adrank.schemas import CLICKS, IMPRESSIONS
+    from adrank.streaming.daily import DailyTables, start_daily_stream
+    from adrank.streaming.sources import table_stream
+
+    root = root or fresh_dir(spark, "stream-daily")
+    start_daily_stream(
+        table_stream(spark, base_dir, "impressions", IMPRESSIONS),
+        table_stream(spark, base_dir, "ad_clicks", CLICKS),
+        root, n, delay, grace,
+    ).awaitTermination()
+    return DailyTables(spark, root).final_days()

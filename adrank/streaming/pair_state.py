@@ -1,13 +1,14 @@
 """Per-impression-id state of the streaming recommender (runs in Python workers).
 
-For one impression id the state holds the multiset of advertiser keys of its
-impression rows (as parallel arrays of keys and counts) and the number and
-revenue sum of its click rows.  Given the rows a micro-batch brings for the
-id, :class:`PairCounter` emits the (pairs, revenue) that those rows add per
-advertiser key and updates the state: new impression rows pair with every
-click seen so far (this batch included), earlier impression rows pair with
-this batch's clicks.  Counts, not pairs, are kept, so an id with many
-repeated rows stays one small state entry and no pair is ever materialised.
+For one impression id the state holds the multiset of (day, advertiser key)
+of its impression rows (as parallel arrays of keys and counts), the number
+and revenue sum of its click rows, and its newest event time.  Given the rows
+a micro-batch brings for the id, :class:`PairCounter` emits the (pairs,
+revenue) that those rows add per day and advertiser key and updates the
+state: new impression rows pair with every click seen so far (this batch
+included), earlier impression rows pair with this batch's clicks.  Counts,
+not pairs, are kept, so an id with many repeated rows stays one small state
+entry and no pair is ever materialised.
 
 The module imports nothing from the rest of the package and is pickled by
 value, so executors can run it without the package being installed there.
@@ -27,66 +28,100 @@ KEY = ["app_id", "country_code", "advertiser_id"]
 
 PAIR_STATE = T.StructType(
     [
+        T.StructField("days", T.ArrayType(T.LongType())),
         T.StructField("apps", T.ArrayType(T.LongType())),
         T.StructField("countries", T.ArrayType(T.StringType())),
         T.StructField("advertisers", T.ArrayType(T.LongType())),
         T.StructField("counts", T.ArrayType(T.LongType())),
         T.StructField("clicks", T.LongType()),
         T.StructField("revenue", T.DoubleType()),
+        T.StructField("last_event_ms", T.LongType()),
     ]
 )
 
 PAIR_DELTAS = T.StructType(
     [
+        T.StructField("day_number", T.LongType()),
         T.StructField("app_id", T.LongType()),
         T.StructField("country_code", T.StringType()),
         T.StructField("advertiser_id", T.LongType()),
         T.StructField("pairs", T.LongType()),
         T.StructField("revenue", T.DoubleType()),
+        T.StructField("max_event_ms", T.LongType()),
     ]
 )
 
 ID_SCHEMA = T.StructType([T.StructField("id", T.StringType())])
 
 _DELTA_COLUMNS = [f.name for f in PAIR_DELTAS.fields]
-
-
-def _batch_rows(batches: Iterator[pd.DataFrame]) -> tuple[dict, dict]:
-    """Fold this batch's rows per impression id: advertiser-key counts and click totals."""
-    fresh: dict[str, dict[tuple, int]] = {}
-    clicks: dict[str, list] = {}
-    for pdf in batches:
+_DAY_MS = 86_400_000
+
+
+class _BatchRows:
+    """This call's rows folded per impression id."""
+
+    def __init__(self, batches: Iterator[pd.DataFrame], watermark_ms: int | None):
+        self.fresh: dict[str, dict[tuple, int]] = {}
+        self.clicks: dict[str, list] = {}
+        self.newest: dict[str, int] = {}
+        self.max_event: int | None = None
+        for pdf in batches:
+            if watermark_ms is not None:
+                pdf = pdf[pdf["event_ms"] >= watermark_ms]
+            if len(pdf):
+                self._add(pdf)
+
+    def _add(self, pdf: pd.DataFrame) -> None:
+        top = int(pdf["event_ms"].max())
+        self.max_event = top if self.max_event is None else max(self.max_event, top)
+        for id_, ms in pdf.groupby("key", sort=False)["event_ms"].max().items():
+            self.newest[id_] = max(self.newest.get(id_, int(ms)), int(ms))
         is_click = (pdf["kind"] == "c").to_numpy()
         if is_click.any():
             totals = pdf.loc[is_click, ["key", "revenue"]].groupby("key", sort=False)["revenue"]
             for id_, k, r in totals.agg(["size", "sum"]).itertuples(name=None):
-                acc = clicks.setdefault(id_, [0, 0.0])
+                acc = self.clicks.setdefault(id_, [0, 0.0])
                 acc[0] += int(k)
                 acc[1] += float(r)
         if not is_click.all():
-            shown = pdf.loc[~is_click, ["key", *KEY]].groupby(["key", *KEY], sort=False).size()
-            for (id_, app, country, advertiser), n in shown.items():
-                combos = fresh.setdefault(id_, {})
-                combo = (int(app), country, int(advertiser))
+            shown = pdf.loc[~is_click, ["key", "day_number", *KEY]].groupby(
+                ["key", "day_number", *KEY], sort=False, dropna=False).size()
+            for (id_, day, app, country, advertiser), n in shown.items():
+                combos = self.fresh.setdefault(id_, {})
+                combo = (None if pd.isna(day) else int(day), int(app), country, int(advertiser))
                 combos[combo] = combos.get(combo, 0) + int(n)
-    return fresh, clicks
+
+    def ids(self) -> set:
+        return set(self.fresh) | set(self.clicks)
 
 
 class PairCounter(StatefulProcessor):
-    """Keeps, per impression id, its advertiser-key counts and click totals; emits pair deltas.
+    """Keeps, per impression id, its (day, advertiser key) counts and click totals; emits pair deltas.
 
     Rows are grouped by a hash bucket of the impression id, so one Python
     call handles every id of a bucket in a micro-batch; the per-id state is
     an entry of a map state, read and written once per id the batch touches.
-    Deltas of all ids of the bucket are summed per advertiser key before
-    they leave the call.
+    Deltas of all ids of the bucket are summed per (day, advertiser key)
+    before they leave the call.
+
+    With ``retention_ms`` set, the processor runs on event time: rows older
+    than the watermark are dropped as too late, every call reports the newest
+    event time it saw (a delta row with NULL key), and a daily event-time
+    timer per bucket removes ids whose newest row is older than the
+    watermark minus ``retention_ms``.  Without it nothing is dropped and the
+    state keeps every id.
     """
 
+    def __init__(self, retention_ms: int | None = None):
+        self.retention_ms = retention_ms
+
     def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
         self.ids = handle.getMapState("impression_ids", ID_SCHEMA, PAIR_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        fresh, clicks = _batch_rows(rows)
+        on_event_time = self.retention_ms is not None
+        batch = _BatchRows(rows, timerValues.getCurrentWatermarkInMs() if on_event_time else None)
         deltas: dict[tuple, list] = {}
 
         def add(combo, pairs, revenue):
@@ -94,18 +129,19 @@ class PairCounter(StatefulProcessor):
             acc[0] += pairs
             acc[1] += revenue
 
-        for id_ in set(fresh) | set(clicks):
+        for id_ in batch.ids():
             old = self.ids.getValue((id_,))
             seen: dict[tuple, int] = {}
-            clicks_before, revenue_before = 0, 0.0
+            clicks_before, revenue_before, last = 0, 0.0, batch.newest[id_]
             if old is not None:
-                apps, countries, advertisers, counts, clicks_before, revenue_before = old
-                seen = {(int(a), c, int(v)): int(n)
-                        for a, c, v, n in zip(apps, countries, advertisers, counts)}
-            new_clicks, new_revenue = clicks.get(id_, (0, 0.0))
+                days, apps, countries, advertisers, counts, clicks_before, revenue_before, last_old = old
+                seen = {(d, int(a), c, int(v)): int(n)
+                        for d, a, c, v, n in zip(days, apps, countries, advertisers, counts)}
+                last = max(last, int(last_old))
+            new_clicks, new_revenue = batch.clicks.get(id_, (0, 0.0))
             clicks_after = clicks_before + new_clicks
             revenue_after = revenue_before + new_revenue
-            new_rows = fresh.get(id_, {})
+            new_rows = batch.fresh.get(id_, {})
             if clicks_after:
                 for combo, m in new_rows.items():
                     add(combo, m * clicks_after, m * revenue_after)
@@ -117,13 +153,22 @@ class PairCounter(StatefulProcessor):
             combos = list(seen)
             self.ids.updateValue((id_,), (
                 [c[0] for c in combos], [c[1] for c in combos], [c[2] for c in combos],
-                [seen[c] for c in combos], clicks_after, revenue_after,
+                [c[3] for c in combos], [seen[c] for c in combos],
+                clicks_after, revenue_after, last,
             ))
-        if deltas:
-            yield pd.DataFrame(
-                [(*combo, pairs, revenue) for combo, (pairs, revenue) in deltas.items()],
-                columns=_DELTA_COLUMNS,
-            )
+        out = [(*combo, pairs, revenue, None) for combo, (pairs, revenue) in deltas.items()]
+        if on_event_time and batch.max_event is not None:
+            self.handle.registerTimer((batch.max_event // _DAY_MS + 1) * _DAY_MS + self.retention_ms)
+            out.append((None, None, None, None, 0, 0.0, batch.max_event))
+        if out:
+            yield pd.DataFrame(out, columns=_DELTA_COLUMNS)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        stale = [k for k, v in self.ids.iterator() if int(v[-1]) + self.retention_ms < watermark]
+        for k in stale:
+            self.ids.removeKey(k)
+        yield pd.DataFrame([], columns=_DELTA_COLUMNS)
 
     def close(self) -> None:
         pass

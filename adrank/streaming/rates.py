@@ -50,18 +50,35 @@ TOTALS = T.StructType(
 
 def tagged_events(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Cleaned impressions and clicks as one stream keyed by impression id."""
+    return tag_events(impressions, clicks, by_day=False)
+
+
+def tag_events(impressions: DataFrame, clicks: DataFrame, by_day: bool) -> DataFrame:
+    """Cleaned logs as rows (key, kind, advertiser key, revenue, event_time, event_ms, day_number).
+
+    ``day_number`` (UTC days since the epoch of the impression) is NULL for
+    clicks, and for impressions too unless ``by_day``.
+    """
+    micros_per_day = 86_400_000_000
+    day = (F.floor(F.unix_micros("event_time") / micros_per_day) if by_day
+           else F.lit(None)).cast("long")
     imps = clean_impressions(impressions).select(
         F.col("id").alias("key"), F.lit("i").alias("kind"), *RATE_KEY,
-        F.lit(None).cast("double").alias("revenue"),
+        F.lit(None).cast("double").alias("revenue"), "event_time", day.alias("day_number"),
     )
     clks = clean_clicks(clicks).select(
         F.col("impression_id").alias("key"), F.lit("c").alias("kind"),
         F.lit(None).cast("long").alias("app_id"), F.lit(None).cast("string").alias("country_code"),
-        F.lit(None).cast("long").alias("advertiser_id"), F.col("revenue"),
+        F.lit(None).cast("long").alias("advertiser_id"), F.col("revenue"), "event_time",
+        F.lit(None).cast("long").alias("day_number"),
     )
     return imps.unionByName(clks)
 
 
+def with_event_ms(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_ms", F.unix_millis("event_time"))
+
+
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_BUCKETS = 4096
@@ -79,7 +96,7 @@ def pair_deltas(impressions: DataFrame, clicks: DataFrame, buckets: int = DEFAUL
     Rows are grouped by ``pmod(xxhash64(id), buckets)``; each group keeps one
     map-state entry per impression id (see :class:`PairCounter`).
     """
-    events = tagged_events(impressions, clicks).withColumn(
+    events = with_event_ms(tagged_events(impressions, clicks)).withColumn(
         "bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))
     )
     return events.groupBy("bucket").transformWithStateInPandas(
@@ -106,7 +123,7 @@ class RateTables:
 
 def _fold(deltas: DataFrame):
     def step(previous: DataFrame) -> DataFrame:
-        incoming = deltas.select(
+        incoming = deltas.where(F.col("app_id").isNotNull()).select(
             *RATE_KEY, F.col("pairs").alias("impression_count"), F.col("revenue").alias("total_revenue")
         )
         return previous.unionByName(incoming).groupBy(*RATE_KEY).agg(
