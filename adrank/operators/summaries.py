@@ -18,18 +18,25 @@ from adrank.operators.rates import advertiser_rates
 from adrank.schemas import RATE_KEY, SEGMENT
 
 
-def advertiser_facts(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+def advertiser_facts(impressions: DataFrame, clicks: DataFrame, n: int | None = None) -> DataFrame:
     """Per advertiser key of the cleaned impressions: impression_rows, click_rows, total_revenue.
 
-    ``click_rows`` is 0 and ``total_revenue`` 0.0 where nothing matched.
+    ``click_rows`` is 0 and ``total_revenue`` 0.0 where nothing matched.  With
+    ``n`` given, ``listed`` tells whether the key is in its segment's top ``n``.
+    The rate table is built once; the ranking runs on it before the join.
     """
     shown = impressions.groupBy(*RATE_KEY).agg(F.count(F.lit(1)).alias("impression_rows"))
     earned = advertiser_rates(impressions, clicks)
+    extra = []
+    if n is not None:
+        earned = rank_advertisers(earned).withColumn("listed", F.col("rank") <= F.lit(int(n)))
+        extra = [F.coalesce("listed", F.lit(False)).alias("listed")]
     return shown.join(earned, RATE_KEY, "left").select(
         *RATE_KEY,
         F.col("impression_rows").cast("bigint").alias("impression_rows"),
         F.coalesce("impression_count", F.lit(0)).cast("bigint").alias("click_rows"),
         F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"),
+        *extra,
     )
 
 
@@ -55,16 +62,13 @@ def advertiser_summary(impressions: DataFrame, clicks: DataFrame, n: int = 5) ->
     ``recommended_in`` counts those whose top-``n`` list contains it; ``rate``
     is NULL for an advertiser without matched clicks.
     """
-    facts = advertiser_facts(impressions, clicks)
-    ranked = rank_advertisers(advertiser_rates(impressions, clicks))
-    listed = ranked.where(F.col("rank") <= F.lit(int(n))).select(*RATE_KEY, F.lit(1).alias("_listed"))
-    joined = facts.join(listed, RATE_KEY, "left")
-    per_advertiser = joined.groupBy("advertiser_id").agg(
+    facts = advertiser_facts(impressions, clicks, n)
+    per_advertiser = facts.groupBy("advertiser_id").agg(
         F.sum("impression_rows").cast("bigint").alias("impression_rows"),
         F.count(F.lit(1)).cast("bigint").alias("segments"),
         F.sum("click_rows").cast("bigint").alias("click_rows"),
         F.sum("total_revenue").alias("total_revenue"),
-        F.coalesce(F.sum("_listed"), F.lit(0)).cast("bigint").alias("recommended_in"),
+        F.count_if("listed").cast("bigint").alias("recommended_in"),
     )
     return per_advertiser.select(
         "advertiser_id", "impression_rows", "segments", "click_rows", "total_revenue",
