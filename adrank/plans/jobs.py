@@ -70,12 +70,13 @@ def run_json_files_job(
 ) -> DataFrame:
     """Recommend from folders of JSON files (whole-file arrays by default).
 
-    Files are read with the fixed schemas and ``FAILFAST``, so a malformed
-    file stops the job instead of silently emptying the input.  Keys other
-    than the schema's are ignored and do not make a record incomplete.
+    Every file below each folder is read (nested date folders included) with
+    the fixed schemas and ``FAILFAST``, so a malformed file stops the job
+    instead of silently emptying the input.  Keys other than the schema's are
+    ignored and do not make a record incomplete.
     """
-    impressions = read_json(spark, impressions_path, IMPRESSIONS, multi_line)
-    clicks = read_json(spark, clicks_path, CLICKS, multi_line)
+    impressions = read_json(spark, impressions_path, IMPRESSIONS, multi_line, recursive=True)
+    clicks = read_json(spark, clicks_path, CLICKS, multi_line, recursive=True)
     return write_recommendations(recommend(impressions, clicks, n), output, num_files)
 
 

@@ -33,15 +33,20 @@ def read_json(
     schema: T.StructType | str | None = None,
     multi_line: bool = True,
     mode: str = "FAILFAST",
+    recursive: bool = False,
 ) -> DataFrame:
     """Read JSON files, by default whole-file documents (one row per array element).
 
     ``FAILFAST`` makes a malformed file an error instead of an extra
     ``_corrupt_record`` column that would empty the table after cleaning.
-    Pass ``multi_line=False`` for JSON-lines files.  With an explicit schema an
-    empty array gives an empty table instead of failing analysis.
+    Pass ``multi_line=False`` for JSON-lines files and ``recursive=True`` to
+    read every file below ``path`` (nested date folders, say) without
+    partition inference.  With an explicit schema an empty array gives an
+    empty table instead of failing analysis.
     """
     options = {"multiLine": str(multi_line).lower(), "mode": mode}
+    if recursive:
+        options["recursiveFileLookup"] = "true"
     return read_table(spark, path, "json", options, schema)
 
 
