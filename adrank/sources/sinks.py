@@ -119,10 +119,14 @@ def write_single_file(
     files concatenated in name order are sorted too.  Use ``mode="errorifexists"``
     to refuse to replace an existing target.
     """
-    if order_by:
-        arranged = df.repartitionByRange(num_files, *order_by).sortWithinPartitions(*order_by)
+    if num_files == 1:
+        arranged = df.repartition(1)
+    elif order_by:
+        arranged = df.repartitionByRange(num_files, *order_by)
     else:
         arranged = df.repartition(num_files)
+    if order_by:
+        arranged = arranged.sortWithinPartitions(*order_by)
     arranged.write.format(fmt).mode(mode).options(**dict(options or {})).save(path)
 
 
