@@ -27,7 +27,7 @@ from adrank.operators.rates import with_rate
 from adrank.plans.recommend import DEFAULT_N, recommend_from_rates
 from adrank.schemas import RATE_KEY, SEGMENT
 from adrank.streaming.pair_state import PAIR_DELTAS, PairCounter
-from adrank.streaming.rates import DEFAULT_BUCKETS, tag_events, use_rocksdb_state, with_event_ms
+from adrank.streaming.rates import DEFAULT_BUCKETS, tag_events, use_rocksdb_state
 from adrank.streaming.snapshots import SnapshotStore
 
 DAY_MS = 86_400_000
@@ -68,8 +68,7 @@ def _millis(interval: str) -> int:
 
 def watermarked_events(impressions: DataFrame, clicks: DataFrame, delay: str) -> DataFrame:
     """Cleaned impressions and clicks as one watermarked stream keyed by impression id."""
-    events = tag_events(impressions, clicks, by_day=True).withWatermark("event_time", delay)
-    return with_event_ms(events)
+    return tag_events(impressions, clicks, by_day=True).withWatermark("event_time", delay)
 
 
 class DailyTables:

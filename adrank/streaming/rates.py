@@ -37,6 +37,10 @@ from adrank.schemas import RATE_KEY, RATES, RECOMMENDATIONS
 from adrank.streaming.pair_state import PAIR_DELTAS, PairCounter
 from adrank.streaming.snapshots import SnapshotStore
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_BUCKETS = 4096
+
 TOTALS = T.StructType(
     [
         T.StructField("app_id", T.LongType()),
@@ -48,16 +52,13 @@ TOTALS = T.StructType(
 )
 
 
-def tagged_events(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Cleaned impressions and clicks as one stream keyed by impression id."""
-    return tag_events(impressions, clicks, by_day=False)
+def tag_events(impressions: DataFrame, clicks: DataFrame, by_day: bool = False) -> DataFrame:
+    """Cleaned logs as one stream keyed by impression id.
 
-
-def tag_events(impressions: DataFrame, clicks: DataFrame, by_day: bool) -> DataFrame:
-    """Cleaned logs as rows (key, kind, advertiser key, revenue, event_time, event_ms, day_number).
-
-    ``day_number`` (UTC days since the epoch of the impression) is NULL for
-    clicks, and for impressions too unless ``by_day``.
+    Columns: key, kind (``i`` or ``c``), the advertiser key (impressions),
+    revenue (clicks), event_time, event_ms and day_number, the UTC day of an
+    impression counted from the epoch (NULL for clicks, and for impressions
+    too unless ``by_day``).
     """
     micros_per_day = 86_400_000_000
     day = (F.floor(F.unix_micros("event_time") / micros_per_day) if by_day
@@ -72,16 +73,7 @@ def tag_events(impressions: DataFrame, clicks: DataFrame, by_day: bool) -> DataF
         F.lit(None).cast("long").alias("advertiser_id"), F.col("revenue"), "event_time",
         F.lit(None).cast("long").alias("day_number"),
     )
-    return imps.unionByName(clks)
-
-
-def with_event_ms(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_ms", F.unix_millis("event_time"))
-
-
-STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DEFAULT_BUCKETS = 4096
+    return imps.unionByName(clks).withColumn("event_ms", F.unix_millis("event_time"))
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -96,7 +88,7 @@ def pair_deltas(impressions: DataFrame, clicks: DataFrame, buckets: int = DEFAUL
     Rows are grouped by ``pmod(xxhash64(id), buckets)``; each group keeps one
     map-state entry per impression id (see :class:`PairCounter`).
     """
-    events = with_event_ms(tagged_events(impressions, clicks)).withColumn(
+    events = tag_events(impressions, clicks).withColumn(
         "bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))
     )
     return events.groupBy("bucket").transformWithStateInPandas(
