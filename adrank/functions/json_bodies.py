@@ -9,9 +9,12 @@ trailing values, a stray closing bracket or a second array all change the
 number of top-level elements or break the parse, and a non-object element
 fails the record schema.  Bare ``NaN`` / ``Infinity`` tokens are numbers.
 
-Fields are typed by the record schema: a missing key, JSON ``null`` or a
-value of the wrong JSON type (such as a quoted number for a numeric field)
-becomes NULL in that field only.
+Fields are typed strictly by the record schema.  Each field is first read
+as a VARIANT, which keeps the JSON type of the value (bare ``NaN`` included),
+and then converted: a string field takes only JSON strings, an integer field
+only JSON integers that fit, a double field any JSON number.  A missing key,
+JSON ``null`` or a value of another JSON type (a quoted number, a number in a
+string field, a boolean) becomes NULL in that field only.
 
 The functions come in pairs: ``*_parse`` produces the raw parse (put it in
 a column of its own), and ``*_ok`` / ``*_records`` read that column, so each
@@ -25,12 +28,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
+_INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+_NUMBER_KINDS = [*_INTEGER_KINDS, "FLOAT", "DOUBLE"]
+
+
+def _wire(record: T.StructType) -> T.StructType:
+    """The record schema with every field read as a VARIANT."""
+    return T.StructType([T.StructField(f.name, T.VariantType()) for f in record.fields])
+
+
+def _typed_field(value: Column, data_type: T.DataType) -> Column:
+    kind = F.schema_of_variant(value)
+    if isinstance(data_type, T.StringType):
+        accepted = kind == "STRING"
+    elif isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        accepted = kind.isin(*_INTEGER_KINDS)
+    elif isinstance(data_type, (T.DoubleType, T.FloatType)):
+        accepted = kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
+    else:
+        accepted = F.lit(True)
+    return F.when(accepted, F.try_variant_get(value, "$", data_type.simpleString()))
+
+
+def typed_records(records: Column, record: T.StructType) -> Column:
+    """Convert parsed records (fields as VARIANT) to ``record`` with the strict type rule."""
+    return F.transform(records, lambda r: F.when(r.isNotNull(), F.struct(*[
+        _typed_field(r[f.name], f.dataType).alias(f.name) for f in record.fields
+    ])))
 
 
 def array_parse(body: Column, record: T.StructType) -> Column:
     """Raw parse of a body expected to be one JSON array of ``record`` objects."""
     wrapped = F.concat(F.lit("["), body, F.lit(",[]]"))
-    return F.from_json(wrapped, T.ArrayType(T.ArrayType(record)), _JSON_OPTIONS)
+    return F.from_json(wrapped, T.ArrayType(T.ArrayType(_wire(record))), _JSON_OPTIONS)
 
 
 def array_ok(parsed: Column) -> Column:
@@ -46,9 +76,9 @@ def array_ok(parsed: Column) -> Column:
     )
 
 
-def array_records(parsed: Column, ok: Column) -> Column:
-    """The records of an :func:`array_parse` result, NULL when not well formed."""
-    return F.when(ok, F.element_at(parsed, 1))
+def array_records(parsed: Column, ok: Column, record: T.StructType) -> Column:
+    """The typed records of an :func:`array_parse` result, NULL when not well formed."""
+    return F.when(ok, typed_records(F.element_at(parsed, 1), record))
 
 
 def lines_parse(body: Column, record: T.StructType) -> Column:
@@ -57,7 +87,7 @@ def lines_parse(body: Column, record: T.StructType) -> Column:
     return F.transform(
         lines,
         lambda line: F.from_json(
-            F.concat(F.lit("["), line, F.lit(",{}]")), T.ArrayType(record), _JSON_OPTIONS
+            F.concat(F.lit("["), line, F.lit(",{}]")), T.ArrayType(_wire(record)), _JSON_OPTIONS
         ),
     )
 
@@ -74,6 +104,6 @@ def lines_ok(parsed: Column) -> Column:
     )
 
 
-def lines_records(parsed: Column, ok: Column) -> Column:
-    """The objects of a :func:`lines_parse` result, NULL when not well formed."""
-    return F.when(ok, F.transform(parsed, lambda p: F.element_at(p, 1)))
+def lines_records(parsed: Column, ok: Column, record: T.StructType) -> Column:
+    """The typed objects of a :func:`lines_parse` result, NULL when not well formed."""
+    return F.when(ok, typed_records(F.transform(parsed, lambda p: F.element_at(p, 1)), record))

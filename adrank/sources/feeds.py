@@ -74,7 +74,7 @@ def parsed_files(files: DataFrame, record: T.StructType, allow_json_lines: bool
     parsed = parsed.withColumn("_ok", array_ok(F.col("_parsed")))
     parsed = parsed.select(
         *cols, F.col("_ok").alias("well_formed"),
-        array_records(F.col("_parsed"), F.col("_ok")).alias("records"),
+        array_records(F.col("_parsed"), F.col("_ok"), record).alias("records"),
     )
     if not allow_json_lines:
         return parsed
@@ -84,7 +84,7 @@ def parsed_files(files: DataFrame, record: T.StructType, allow_json_lines: bool
     return parsed.select(
         *cols,
         (F.col("well_formed") | F.col("_lines_ok")).alias("well_formed"),
-        F.coalesce(F.col("records"), lines_records(F.col("_lines"), F.col("_lines_ok"))).alias("records"),
+        F.coalesce(F.col("records"), lines_records(F.col("_lines"), F.col("_lines_ok"), record)).alias("records"),
     )
 
 
