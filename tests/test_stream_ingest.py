@@ -62,3 +62,17 @@ def test_stream_ingest_equals_batch_ingest(spark, scratch_dir):
     assert {r.id for r in tables.records().collect()} == {"b1", "b2"}
     assert {r.file_id for r in tables.quarantined().collect()} == {4, 5, 8}
     assert _rows(_run(spark, landing, root).records()) == _rows(tables.records())
+
+
+def test_replayed_ingest_batch_changes_nothing(spark, scratch_dir):
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ingest")
+    for i in range(3):
+        _land(spark, landing, i)
+    before = _rows(_run(spark, landing, root).records())
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    # Forget that the last batch finished, as after a crash before its commit.
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert _rows(_run(spark, landing, root).records()) == before

@@ -78,3 +78,24 @@ def test_stream_equals_batch_across_restarts(spark, scratch_dir):
 
     again = _run(spark, root, landing)
     assert _rows(again.current_rates()) == _rows(tables.current_rates())
+
+
+def test_replayed_batch_changes_nothing(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    root = os.path.join(scratch_dir, "stream")
+    for i in range(4):
+        _land(spark, os.path.join(landing, "impressions"), IMPRESSION_BATCHES[i], IMPRESSIONS, i)
+        _land(spark, os.path.join(landing, "clicks"), CLICK_BATCHES[i], CLICKS, i)
+    tables = _run(spark, root, landing)
+    before = _rows(tables.current_rates())
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    # Forget that the last batch finished, as after a crash before its commit.
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    replayed = _run(spark, root, landing)
+    assert _rows(replayed.current_rates()) == before
+    imps, clks = _static(spark, 4)
+    assert before == _rows(advertiser_rates(*clean_inputs(imps, clks)))
