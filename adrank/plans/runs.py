@@ -21,7 +21,7 @@ from adrank.plans import jobs
 from adrank.plans import recommend as rec
 from adrank.schemas import RECOMMENDATIONS, SEGMENT
 from adrank.sources import feeds, sinks, tables
-from adrank.storage import fresh_dir
+from adrank.storage import fresh_dir, session_setting
 
 RECOMMENDATIONS_CSV = T.StructType(
     [
@@ -253,18 +253,30 @@ def recommend_job(spark: SparkSession, base_dir: str, output: str | None = None,
     return jobs.run_feed_job(spark, tables.feed_files(spark, base_dir), output, n)
 
 
+def _run_to_end(spark: SparkSession, start) -> None:
+    """Run a process-what-is-there streaming query to its end.
+
+    A stateful query fixes its number of state partitions in its checkpoint
+    when it first starts; these runs always start a new checkpoint, so they
+    use one state partition per core instead of the session's shuffle
+    setting, which is sized for batch shuffles.
+    """
+    parallelism = str(spark.sparkContext.defaultParallelism)
+    with session_setting(spark, "spark.sql.shuffle.partitions", parallelism):
+        start().awaitTermination()
+
+
 def _stream_recommender(spark: SparkSession, base_dir: str, root: str | None, n: int):
     from adrank.schemas import CLICKS, IMPRESSIONS
     from adrank.streaming.rates import RateTables, start_rates_stream
     from adrank.streaming.sources import table_stream
 
     root = root or fresh_dir(spark, "stream-recommender")
-    query = start_rates_stream(
+    _run_to_end(spark, lambda: start_rates_stream(
         table_stream(spark, base_dir, "impressions", IMPRESSIONS),
         table_stream(spark, base_dir, "ad_clicks", CLICKS),
         root, n,
-    )
-    query.awaitTermination()
+    ))
     return RateTables(spark, root)
 
 
@@ -325,9 +337,9 @@ def stream_recommend_by_day_watermark(spark: SparkSession, base_dir: str, root:
     from adrank.streaming.sources import table_stream
 
     root = root or fresh_dir(spark, "stream-daily")
-    start_daily_stream(
+    _run_to_end(spark, lambda: start_daily_stream(
         table_stream(spark, base_dir, "impressions", IMPRESSIONS),
         table_stream(spark, base_dir, "ad_clicks", CLICKS),
         root, n, delay, grace,
-    ).awaitTermination()
+    ))
     return DailyTables(spark, root).final_days()

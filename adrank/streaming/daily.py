@@ -108,6 +108,15 @@ def start_daily_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # The batch (deltas per touched key) is read twice; keep it so the
+        # stateful step runs once per batch.
+        batch = batch.persist()
+        try:
+            _publish(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _publish(batch: DataFrame, batch_id: int) -> None:
         before = tables.clock.previous(batch_id).first()
         seen = batch.agg(F.max("max_event_ms")).first()[0]
         known = [v for v in (seen, before.max_event_ms if before is not None else None) if v is not None]
