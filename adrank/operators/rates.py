@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.columns import ratio, utc_day
@@ -65,3 +65,19 @@ def daily_advertiser_rates(impressions: DataFrame, clicks: DataFrame) -> DataFra
     served = impressions.withColumn("day", utc_day("event_time"))
     matched = matched_clicks(served, clicks, "day")
     return with_rate(revenue_totals(matched, ["day", *RATE_KEY], count_col="clicks"))
+
+
+def rate_trend(daily_rates: DataFrame) -> DataFrame:
+    """Each daily rate beside the rate of the key's previous day with pairs.
+
+    Columns: day, app_id, country_code, advertiser_id, rate, previous_day,
+    previous_rate and rate_change (``rate - previous_rate``); the three are
+    NULL on a key's first day.  The window is partitioned by the advertiser
+    key, so a partition holds at most one row per day.
+    """
+    by_key = Window.partitionBy(*RATE_KEY).orderBy("day")
+    return daily_rates.select(
+        "day", *RATE_KEY, "rate",
+        F.lag("day").over(by_key).alias("previous_day"),
+        F.lag("rate").over(by_key).alias("previous_rate"),
+    ).withColumn("rate_change", F.col("rate") - F.col("previous_rate"))

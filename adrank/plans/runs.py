@@ -343,3 +343,8 @@ def stream_recommend_by_day_watermark(spark: SparkSession, base_dir: str, root:
         root, n, delay, grace,
     ))
     return DailyTables(spark, root).final_days()
+
+
+def advertiser_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily revenue per click of every advertiser key beside its previous active day's."""
+    return rates.rate_trend(rates.daily_advertiser_rates(*_clean_logs(spark, base_dir)))
