@@ -49,3 +49,15 @@ def test_feed_job_quarantines_malformed_current_files(spark, sf001, scratch_dir)
     assert kept.columns == ["file_id", "feed", "path", "body"]
     listed = sorted(r.file_id for r in feeds.quarantine_feed_files(feed).collect())
     assert sorted(r.file_id for r in kept.collect()) == listed and listed
+
+
+def test_command_line_tables_job(spark, sf001, scratch_dir):
+    from adrank.__main__ import main
+
+    out = os.path.join(scratch_dir, "cli")
+    assert main(["tables", "--impressions", tables.table_path(sf001, "impressions"),
+                 "--clicks", tables.table_path(sf001, "ad_clicks"), "--output", out, "-n", "3"]) == 0
+    back = spark.read.schema("app_id long, country_code string, recommended_advertiser_ids array<long>") \
+        .json(jobs.lines_path(out))
+    expected = runs.recommend_advertisers(spark, sf001, n=3)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
