@@ -63,6 +63,11 @@ def matched_clicks(impressions: DataFrame, clicks: DataFrame, *extra: str) -> Da
 
 
 def orphan_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Click rows whose impression id matches no impression id (an anti-join)."""
-    ids = impressions.select(F.col("id").alias("_id"))
+    """Click rows whose impression id matches no impression id (an anti-join).
+
+    The ids are deduplicated first; the distinct shares the join's hash
+    partitioning on the id, so it costs no exchange, and its map-side part
+    keeps a heavily repeated id from flooding one join task.
+    """
+    ids = impressions.select(F.col("id").alias("_id")).distinct()
     return clicks.join(ids, clicks["impression_id"] == ids["_id"], "left_anti")
