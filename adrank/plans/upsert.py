@@ -2,8 +2,8 @@
 
 A :class:`RatesLedger` lives in one folder:
 
-* ``totals/batch=<k>`` - version ``k`` of the totals table (Parquet), with a
-  commit marker ``totals/_commits/<k>``;
+* ``totals/batch=<k>/attempt=<uuid>`` - version ``k`` of the totals table
+  (Parquet), with a commit marker ``totals/_commits/<k>`` naming it;
 * ``applied/<day>`` - a marker per day merged in, holding the version it
   produced.
 
@@ -14,14 +14,15 @@ day changes nothing; a day interrupted before its marker was written is
 redone from the version before it, so a restarted run resumes at the first
 unapplied day and never counts a day twice.
 
-The daily deltas are computed once for all days and written to the ledger
-folder partitioned by day; each merge then reads one day's partition, and
+The daily deltas are computed once per run and written to a new folder under
+the ledger, partitioned by day; each merge then reads one day's partition, and
 the lineage of the totals never grows beyond one merge.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,9 +81,9 @@ class RatesLedger:
 
 
 def stage_daily_deltas(daily_rates: DataFrame, folder: str) -> DataFrame:
-    """Write per-day deltas partitioned by ``day`` (replacing ``folder``) and read them back."""
+    """Write per-day deltas partitioned by ``day`` into the new ``folder`` and read them back."""
     daily_rates.select("day", *RATE_KEY, "impression_count", "total_revenue").write.mode(
-        "overwrite"
+        "errorifexists"
     ).partitionBy("day").parquet(folder)
     return daily_rates.sparkSession.read.parquet(folder)
 
@@ -94,7 +95,7 @@ def run_daily_upsert(ledger: RatesLedger, daily_rates: DataFrame, staging: str |
     :func:`adrank.operators.rates.daily_advertiser_rates`.  Returns the
     totals table after the last day.
     """
-    staged = stage_daily_deltas(daily_rates, staging or f"{ledger.root}/daily")
+    staged = stage_daily_deltas(daily_rates, staging or f"{ledger.root}/daily/run={uuid.uuid4().hex}")
     days = sorted(row.day for row in staged.select("day").distinct().collect())
     for day in days:
         if not ledger.is_applied(day):

@@ -1,24 +1,26 @@
 """Versioned snapshots written from ``foreachBatch``.
 
 A streaming query that publishes a whole table after every micro-batch writes
-it to ``<root>/batch=<id>`` and then drops a commit marker
-``<root>/_commits/<id>``.  Readers take the newest committed batch, so they
-never see a half-written table.  Writing batch ``id`` always starts from the
-newest snapshot committed *before* ``id``, so when Spark replays a batch
-after a failure the snapshot is rebuilt from the same input and the result
-is the same: the sink is idempotent per batch id, which together with the
-query's checkpoint gives exactly-once results.
+it to a new folder ``<root>/batch=<id>/attempt=<uuid>`` and then writes the
+commit marker ``<root>/_commits/<id>`` naming that folder.  Readers follow
+the markers, so they never see a half-written table, and nothing is ever
+deleted: a replayed batch writes a fresh attempt and moves the marker.
+Writing batch ``id`` always starts from the newest snapshot committed
+*before* ``id``, so a replay after a failure rebuilds the same snapshot
+from the same input: the sink is idempotent per batch id, which together
+with the query's checkpoint gives exactly-once results.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adrank.storage import list_dir, write_text_file
+from adrank.storage import list_dir, read_text_file, write_text_file
 
 
 class SnapshotStore:
@@ -39,7 +41,11 @@ class SnapshotStore:
         return ids[-1] if ids else None
 
     def path(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id}"
+        """Folder of the committed attempt of ``batch_id``."""
+        marker = read_text_file(self.spark, f"{self.root}/_commits/{batch_id}")
+        if marker is None:
+            raise FileNotFoundError(f"batch {batch_id} of {self.root} is not committed")
+        return marker.strip()
 
     def read(self, batch_id: int | None) -> DataFrame:
         """The snapshot of ``batch_id``; an empty table for ``None``."""
@@ -60,17 +66,18 @@ class SnapshotStore:
         ids = self._commits()
         if not ids:
             return self.read(None).withColumn("batch", F.lit(None).cast("long"))
-        log = self.spark.read.schema(
-            T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
-        ).option("basePath", self.root).parquet(*[self.path(i) for i in ids])
-        return log
+        with_ids = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType()),
+                                                      T.StructField("attempt", T.StringType())])
+        log = self.spark.read.schema(with_ids).option("basePath", self.root).parquet(
+            *[self.path(i) for i in ids]
+        )
+        return log.drop("attempt")
 
     def commit(self, batch_id: int, table: DataFrame) -> DataFrame:
         """Write ``table`` as the snapshot of ``batch_id``, mark it committed, return it read back."""
-        table.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            self.path(batch_id)
-        )
-        write_text_file(self.spark, f"{self.root}/_commits/{batch_id}", str(batch_id))
+        folder = f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        table.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(folder)
+        write_text_file(self.spark, f"{self.root}/_commits/{batch_id}", folder)
         return self.read(batch_id)
 
     def update(self, batch_id: int, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
