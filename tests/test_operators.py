@@ -119,3 +119,10 @@ def test_window_group_limit_is_planned(spark):
     ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("v"))))
     plan = top_n(ranked, 3)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_join_on_same_named_keys(spark):
+    left = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "id string, x int")
+    right = spark.createDataFrame([("a", 10), ("a", 11), (None, 12)], "id string, y int")
+    joined = join_on(left, right, "id", "id")
+    assert sorted((r.x, r.y) for r in joined.collect()) == [(1, 10), (1, 11)]
