@@ -27,7 +27,7 @@ from adrank.operators.rates import with_rate
 from adrank.plans.recommend import DEFAULT_N, recommend_from_rates
 from adrank.schemas import RATE_KEY, SEGMENT
 from adrank.streaming.pair_state import PAIR_DELTAS, PairCounter
-from adrank.streaming.rates import DEFAULT_BUCKETS, tag_events, use_rocksdb_state
+from adrank.streaming.rates import bucket_count, tag_events, use_rocksdb_state
 from adrank.streaming.snapshots import SnapshotStore
 
 DAY_MS = 86_400_000
@@ -92,7 +92,7 @@ def start_daily_stream(
     n: int = DEFAULT_N,
     delay: str = "1 hour",
     grace: str = "1 day",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the daily recommender; tables and checkpoint live under ``root``."""
@@ -100,6 +100,7 @@ def start_daily_stream(
     use_rocksdb_state(spark)
     delay_ms, grace_ms = _millis(delay), _millis(grace)
     tables = DailyTables(spark, root)
+    buckets = bucket_count(spark, root, buckets)
     events = watermarked_events(impressions, clicks, delay).withColumn(
         "bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))
     )

@@ -34,12 +34,14 @@ from adrank.operators.cleaning import clean_clicks, clean_impressions
 from adrank.operators.rates import with_rate
 from adrank.plans.recommend import DEFAULT_N, recommend_from_rates
 from adrank.schemas import RATE_KEY, RATES, RECOMMENDATIONS
+from adrank.storage import read_text_file, write_text_file
 from adrank.streaming.pair_state import PAIR_DELTAS, PairCounter
 from adrank.streaming.snapshots import SnapshotStore
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DEFAULT_BUCKETS = 4096
+BUCKETS_PER_PARTITION = 8
+MIN_BUCKETS = 64
 
 TOTALS = T.StructType(
     [
@@ -76,13 +78,33 @@ def tag_events(impressions: DataFrame, clicks: DataFrame, by_day: bool = False)
     return imps.unionByName(clks).withColumn("event_ms", F.unix_millis("event_time"))
 
 
+def bucket_count(spark: SparkSession, root: str, buckets: int | None = None) -> int:
+    """The number of id buckets of the stateful query under ``root``.
+
+    Buckets are part of the state key, so the count is chosen once, at the
+    first start (``BUCKETS_PER_PARTITION`` per state partition unless given),
+    recorded under ``root`` and reused by every restart.
+    """
+    marker = f"{root.rstrip('/')}/_buckets"
+    recorded = read_text_file(spark, marker)
+    if recorded is not None:
+        if buckets is not None and buckets != int(recorded):
+            raise ValueError(f"{root} was started with {recorded.strip()} buckets, not {buckets}")
+        return int(recorded)
+    if buckets is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(MIN_BUCKETS, BUCKETS_PER_PARTITION * partitions)
+    write_text_file(spark, marker, str(buckets))
+    return buckets
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keyed map state needs the RocksDB state store; select it when another is configured."""
     if spark.conf.get(STATE_PROVIDER_KEY, None) != ROCKSDB_PROVIDER:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
-def pair_deltas(impressions: DataFrame, clicks: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def pair_deltas(impressions: DataFrame, clicks: DataFrame, buckets: int) -> DataFrame:
     """Streaming (pairs, revenue) deltas per advertiser key from two raw log streams.
 
     Rows are grouped by ``pmod(xxhash64(id), buckets)``; each group keeps one
@@ -132,6 +154,7 @@ def start_rates_stream(
     n: int = DEFAULT_N,
     trigger: dict | None = None,
     query_name: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Start the streaming recommender; tables and checkpoint live under ``root``.
 
@@ -144,6 +167,7 @@ def start_rates_stream(
     spark = impressions.sparkSession
     use_rocksdb_state(spark)
     published = RateTables(spark, root)
+    buckets = bucket_count(spark, root, buckets)
 
     def publish(deltas: DataFrame, batch_id: int) -> None:
         totals = published.totals.update(batch_id, _fold(deltas))
@@ -151,7 +175,7 @@ def start_rates_stream(
         published.recommendations.commit(batch_id, recs)
 
     writer = (
-        pair_deltas(impressions, clicks).writeStream.foreachBatch(publish)
+        pair_deltas(impressions, clicks, buckets).writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
     )
