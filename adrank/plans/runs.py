@@ -19,9 +19,14 @@ from adrank.operators import approx, cleaning, matching, quality, rates, summari
 from adrank.operators.ranking import collect_ordered
 from adrank.plans import jobs
 from adrank.plans import recommend as rec
-from adrank.schemas import RECOMMENDATIONS, SEGMENT
+from adrank.plans.upsert import RatesLedger, run_daily_upsert
+from adrank.schemas import CLICKS, FEED_FILES, IMPRESSIONS, RECOMMENDATIONS, SEGMENT
 from adrank.sources import feeds, sinks, tables
 from adrank.storage import fresh_dir, session_setting
+from adrank.streaming.daily import DailyTables, start_daily_stream
+from adrank.streaming.ingest import IngestTables, start_ingest_stream
+from adrank.streaming.rates import RateTables, start_rates_stream
+from adrank.streaming.sources import table_stream
 
 RECOMMENDATIONS_CSV = T.StructType(
     [
@@ -257,9 +262,9 @@ def _run_to_end(spark: SparkSession, start) -> None:
     """Run a process-what-is-there streaming query to its end.
 
     A stateful query fixes its number of state partitions in its checkpoint
-    when it first starts; these runs always start a new checkpoint, so they
-    use one state partition per core instead of the session's shuffle
-    setting, which is sized for batch shuffles.
+    when it first starts.  A new checkpoint here gets one state partition per
+    core instead of the session's shuffle setting, which is sized for batch
+    shuffles; an existing checkpoint keeps the count it was started with.
     """
     parallelism = str(spark.sparkContext.defaultParallelism)
     with session_setting(spark, "spark.sql.shuffle.partitions", parallelism):
@@ -267,10 +272,6 @@ def _run_to_end(spark: SparkSession, start) -> None:
 
 
 def _stream_recommender(spark: SparkSession, base_dir: str, root: str | None, n: int):
-    from adrank.schemas import CLICKS, IMPRESSIONS
-    from adrank.streaming.rates import RateTables, start_rates_stream
-    from adrank.streaming.sources import table_stream
-
     root = root or fresh_dir(spark, "stream-recommender")
     _run_to_end(spark, lambda: start_rates_stream(
         table_stream(spark, base_dir, "impressions", IMPRESSIONS),
@@ -310,8 +311,6 @@ def sampled_recommendations(spark: SparkSession, base_dir: str, fraction: float
 
 def cumulative_rates_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Merge each UTC day's matched pairs into a running totals table; return the final table."""
-    from adrank.plans.upsert import RatesLedger, run_daily_upsert
-
     ledger = RatesLedger(spark, root or fresh_dir(spark, "cumulative-rates"))
     return run_daily_upsert(ledger, rates.daily_advertiser_rates(*_clean_logs(spark, base_dir)))
 
@@ -319,10 +318,6 @@ def cumulative_rates_upsert(spark: SparkSession, base_dir: str, root: str | None
 def stream_ingest_impression_files(spark: SparkSession, base_dir: str,
                                    root: str | None = None) -> DataFrame:
     """Ingest the delivered impression files as a stream; return the current record table."""
-    from adrank.schemas import FEED_FILES
-    from adrank.streaming.ingest import IngestTables, start_ingest_stream
-    from adrank.streaming.sources import table_stream
-
     root = root or fresh_dir(spark, "stream-ingest")
     start_ingest_stream(table_stream(spark, base_dir, "feed_files", FEED_FILES), root).awaitTermination()
     return IngestTables(spark, root).records()
@@ -332,10 +327,6 @@ def stream_recommend_by_day_watermark(spark: SparkSession, base_dir: str, root:
                                       n: int = rec.DEFAULT_N, delay: str = "1 hour",
                                       grace: str = "1 day") -> DataFrame:
     """Stream the logs with an event-time watermark; return the lists of the days made final."""
-    from adrank.schemas import CLICKS, IMPRESSIONS
-    from adrank.streaming.daily import DailyTables, start_daily_stream
-    from adrank.streaming.sources import table_stream
-
     root = root or fresh_dir(spark, "stream-daily")
     _run_to_end(spark, lambda: start_daily_stream(
         table_stream(spark, base_dir, "impressions", IMPRESSIONS),
