@@ -5,8 +5,8 @@ Each micro-batch of ``feed_files`` rows is parsed like the batch ingest
 file log under ``<root>/files``: one row per delivered file with its path,
 version time, whether it is well formed, its parsed records, and its body
 when it is malformed (so quarantined files stay available for inspection).
-Writing the entry of batch ``id`` replaces any earlier attempt of the same
-batch, so replays after a failure neither lose nor repeat files.
+A replayed batch writes a new attempt of its entry and the commit marker
+moves to it, so replays after a failure neither lose nor repeat files.
 
 The record table is merge-on-read: for every path only the version with the
 latest ``received_at`` (equal times: larger ``file_id``) counts, whichever
