@@ -64,8 +64,9 @@ def write_json_array(
     """Write ``df`` as ``num_files`` indented JSON arrays of objects.
 
     Every row lands in exactly one file, chosen by a hash of ``keys``;
-    inside a file the objects are sorted by ``keys``.  An empty input gives a
-    single file holding ``[]``.  Byte layout follows Spark's pretty printer.
+    inside a file the objects are sorted by ``keys``.  Only shards with rows
+    get a file; an empty input gives a single file holding ``[]``.  Byte
+    layout follows Spark's pretty printer.
     """
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
@@ -78,13 +79,18 @@ def write_json_array(
         *[F.col(k).alias(c) for k, c in zip(keys, key_cols)],
         F.to_json(F.struct(*df.columns), {"pretty": "true"}).alias("_json"),
     )
-    shards = body.select("shard").union(spark.range(1).select(F.lit(0).cast("long"))).distinct()
+    present = body.select("shard").distinct()
     nulls = [F.lit(None).cast(df.schema[k].dataType).alias(c) for k, c in zip(keys, key_cols)]
     brackets = [
-        shards.select("shard", F.lit(section).alias("section"), *nulls, F.lit(text).alias("_json"))
+        present.select("shard", F.lit(section).alias("section"), *nulls, F.lit(text).alias("_json"))
         for section, text in ((0, "["), (2, "]"))
     ]
-    rows = body.unionByName(brackets[0]).unionByName(brackets[1])
+    # A single "[]" in shard 0 when no row exists at all (a one-row anti-join).
+    anything = present.select(F.lit(0).cast("long").alias("shard")).distinct()
+    empty = spark.range(1).select(F.lit(0).cast("long").alias("shard")).join(
+        anything, "shard", "left_anti"
+    ).select("shard", F.lit(0).alias("section"), *nulls, F.lit("[]").alias("_json"))
+    rows = body.unionByName(brackets[0]).unionByName(brackets[1]).unionByName(empty)
     in_file = Window.partitionBy("shard").orderBy("section", *key_cols, "_json")
     comma = F.when(F.lead("section").over(in_file) == 1, F.lit(",")).otherwise(F.lit(""))
     text = F.when(F.col("section") == 1, F.concat(_indent(F.col("_json")), comma)).otherwise(

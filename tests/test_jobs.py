@@ -21,7 +21,7 @@ def test_tables_job_with_no_slots_writes_empty_outputs(spark, sf001, scratch_dir
                                tables.table_path(sf001, "ad_clicks"), out, n=0)
     assert back.count() == 0
     arrays = _data_files(jobs.array_path(out))
-    assert len(arrays) == 1 and json.load(open(arrays[0], encoding="utf-8")) == []
+    assert len(arrays) == 1 and open(arrays[0], encoding="utf-8").read().strip() == "[]"
     lines = [line for f in _data_files(jobs.lines_path(out)) for line in open(f, encoding="utf-8")]
     assert not [line for line in lines if line.strip()]
 
