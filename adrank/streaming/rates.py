@@ -16,9 +16,10 @@ new clicks pair with every impression seen so far; a batch that brings both
 counts each new pair once.  The state per id stays small whatever the number
 of repeats, and the stateful step sees only the new rows of a batch.
 
-A ``foreachBatch`` sink folds the deltas into a versioned totals snapshot
-(previous totals + deltas, grouped by key) and publishes the recommendation
-lists computed from it (see :mod:`adrank.streaming.snapshots`).  Progress and
+A ``foreachBatch`` sink appends each batch's deltas to a log, recomputes the
+lists of the segments the batch touched (compacted totals + deltas since,
+for those segments only) and compacts the log into full totals every few
+batches (see :mod:`adrank.streaming.snapshots`).  Progress and
 state live in the query's checkpoint; a restarted query resumes there and a
 replayed batch rebuilds the same snapshot.
 """
@@ -33,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adrank.operators.cleaning import clean_clicks, clean_impressions
 from adrank.operators.rates import with_rate
 from adrank.plans.recommend import DEFAULT_N, recommend_from_rates
-from adrank.schemas import RATE_KEY, RATES, RECOMMENDATIONS
+from adrank.schemas import RATE_KEY, RATES, RECOMMENDATIONS, SEGMENT
 from adrank.storage import read_text_file, write_text_file
 from adrank.streaming.pair_state import PAIR_DELTAS, PairCounter
 from adrank.streaming.snapshots import SnapshotStore
@@ -118,33 +119,74 @@ def pair_deltas(impressions: DataFrame, clicks: DataFrame, buckets: int) -> Data
     )
 
 
+DEFAULT_COMPACT_EVERY = 32
+
+
+def _sum_totals(df: DataFrame) -> DataFrame:
+    return df.groupBy(*RATE_KEY).agg(
+        F.sum("impression_count").alias("impression_count"),
+        F.sum("total_revenue").alias("total_revenue"),
+    )
+
+
 class RateTables:
-    """The published tables of one streaming rate query under ``root``."""
+    """The published tables of one streaming rate query under ``root``.
+
+    * ``deltas`` - per micro-batch, the pairs and revenue it added per key;
+    * ``totals`` - every ``compact_every`` batches, the full totals so far;
+    * ``recommendations`` - per micro-batch, the full list table.
+
+    Current totals are the newest compacted totals plus the deltas after it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.totals = SnapshotStore(spark, f"{root.rstrip('/')}/totals", TOTALS)
-        self.recommendations = SnapshotStore(
-            spark, f"{root.rstrip('/')}/recommendations", RECOMMENDATIONS
-        )
+        base = root.rstrip("/")
+        self.deltas = SnapshotStore(spark, f"{base}/deltas", TOTALS)
+        self.totals = SnapshotStore(spark, f"{base}/totals", TOTALS)
+        self.recommendations = SnapshotStore(spark, f"{base}/recommendations", RECOMMENDATIONS)
+
+    def totals_through(self, batch_id: int | None) -> tuple[DataFrame, int | None]:
+        """Totals after ``batch_id`` (default: the newest batch) and the compacted batch used."""
+        last = batch_id if batch_id is not None else self.deltas.latest_batch()
+        if last is None:
+            return self.totals.read(None), None
+        compacted = self.totals.latest_batch(before=last + 1)
+        since = self.deltas.committed(after=compacted, through=last).drop("batch")
+        return _sum_totals(self.totals.read(compacted).unionByName(since)), compacted
 
     def current_rates(self) -> DataFrame:
         """Rates after the newest committed batch (columns as :data:`adrank.schemas.RATES`)."""
-        return with_rate(self.totals.current()).select(*[f.name for f in RATES.fields])
+        totals, _ = self.totals_through(None)
+        return with_rate(totals).select(*[f.name for f in RATES.fields])
 
     def current_recommendations(self) -> DataFrame:
         return self.recommendations.current()
 
 
-def _fold(deltas: DataFrame):
-    def step(previous: DataFrame) -> DataFrame:
-        incoming = deltas.where(F.col("app_id").isNotNull()).select(
-            *RATE_KEY, F.col("pairs").alias("impression_count"), F.col("revenue").alias("total_revenue")
-        )
-        return previous.unionByName(incoming).groupBy(*RATE_KEY).agg(
-            F.sum("impression_count").alias("impression_count"),
-            F.sum("total_revenue").alias("total_revenue"),
-        )
-    return step
+def _publish_batch(tables: RateTables, deltas: DataFrame, batch_id: int, n: int,
+                   compact_every: int) -> None:
+    """Append a batch's deltas, refresh the lists of the segments it touched, compact now and then.
+
+    The work per batch is the batch's deltas, the deltas since the last
+    compaction, and the totals of the touched segments; the full totals are
+    rewritten only every ``compact_every`` batches.  Every step starts from
+    versions committed before ``batch_id``, so a replay rebuilds the same
+    tables.
+    """
+    incoming = _sum_totals(deltas.where(F.col("app_id").isNotNull()).select(
+        *RATE_KEY, F.col("pairs").alias("impression_count"), F.col("revenue").alias("total_revenue")
+    ))
+    added = tables.deltas.commit(batch_id, incoming)
+    compacted = tables.totals.latest_batch(before=batch_id)
+    since = tables.deltas.committed(after=compacted, through=batch_id).drop("batch")
+    everything = tables.totals.read(compacted).unionByName(since)
+    touched = added.select(*SEGMENT).distinct()
+    touched_totals = _sum_totals(everything.join(touched, SEGMENT, "left_semi"))
+    refreshed = recommend_from_rates(with_rate(touched_totals), n)
+    kept = tables.recommendations.previous(batch_id).join(touched, SEGMENT, "left_anti")
+    tables.recommendations.commit(batch_id, kept.unionByName(refreshed))
+    if batch_id - (compacted if compacted is not None else -1) >= compact_every:
+        tables.totals.commit(batch_id, _sum_totals(everything))
 
 
 def start_rates_stream(
@@ -155,6 +197,7 @@ def start_rates_stream(
     trigger: dict | None = None,
     query_name: str | None = None,
     buckets: int | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the streaming recommender; tables and checkpoint live under ``root``.
 
@@ -170,9 +213,7 @@ def start_rates_stream(
     buckets = bucket_count(spark, root, buckets)
 
     def publish(deltas: DataFrame, batch_id: int) -> None:
-        totals = published.totals.update(batch_id, _fold(deltas))
-        recs = recommend_from_rates(with_rate(totals), n)
-        published.recommendations.commit(batch_id, recs)
+        _publish_batch(published, deltas, batch_id, n, compact_every)
 
     writer = (
         pair_deltas(impressions, clicks, buckets).writeStream.foreachBatch(publish)

@@ -61,9 +61,13 @@ class SnapshotStore:
         """The snapshot a replay of ``batch_id`` must start from."""
         return self.read(self.latest_batch(before=batch_id))
 
-    def committed(self) -> DataFrame:
-        """All committed batches as one table, with their ``batch`` id (an append-only log)."""
-        ids = self._commits()
+    def committed(self, after: int | None = None, through: int | None = None) -> DataFrame:
+        """Committed batches as one table with their ``batch`` id (an append-only log).
+
+        ``after`` and ``through`` bound the batch ids read (exclusive, inclusive).
+        """
+        ids = [b for b in self._commits()
+               if (after is None or b > after) and (through is None or b <= through)]
         if not ids:
             return self.read(None).withColumn("batch", F.lit(None).cast("long"))
         with_ids = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType()),

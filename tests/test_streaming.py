@@ -35,12 +35,12 @@ def _land(spark, folder, rows, schema, i):
         os.path.join(folder, f"part={i:03d}"))
 
 
-def _run(spark, root, landing, n=5):
+def _run(spark, root, landing, n=5, compact_every=32):
     imps = folder_stream(spark, os.path.join(landing, "impressions"), IMPRESSIONS,
                          file_glob="*.parquet", max_files_per_trigger=1)
     clks = folder_stream(spark, os.path.join(landing, "clicks"), CLICKS,
                          file_glob="*.parquet", max_files_per_trigger=1)
-    start_rates_stream(imps, clks, root, n).awaitTermination()
+    start_rates_stream(imps, clks, root, n, compact_every=compact_every).awaitTermination()
     return RateTables(spark, root)
 
 
@@ -99,3 +99,16 @@ def test_replayed_batch_changes_nothing(spark, scratch_dir):
     assert _rows(replayed.current_rates()) == before
     imps, clks = _static(spark, 4)
     assert before == _rows(advertiser_rates(*clean_inputs(imps, clks)))
+
+
+def test_compacted_totals_give_the_same_result(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    root = os.path.join(scratch_dir, "stream")
+    for i in range(4):
+        _land(spark, os.path.join(landing, "impressions"), IMPRESSION_BATCHES[i], IMPRESSIONS, i)
+        _land(spark, os.path.join(landing, "clicks"), CLICK_BATCHES[i], CLICKS, i)
+    tables = _run(spark, root, landing, compact_every=2)
+    assert tables.totals.latest_batch() is not None
+    imps, clks = _static(spark, 4)
+    assert _rows(tables.current_rates()) == _rows(advertiser_rates(*clean_inputs(imps, clks)))
+    assert _lists(tables.current_recommendations()) == _lists(recommend(imps, clks))
