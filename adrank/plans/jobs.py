@@ -15,12 +15,14 @@ the interrupted attempt.  Jobs return the JSON-lines output read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adrank.operators.cleaning import clean_inputs
 from adrank.plans.recommend import DEFAULT_N, recommend
 from adrank.schemas import CLICKS, IMPRESSIONS, RECOMMENDATIONS, SEGMENT
 from adrank.sources import feeds, sinks
 from adrank.sources.tables import read_json, read_table
+from adrank.storage import fresh_dir
 
 
 def lines_path(output: str) -> str:
@@ -94,11 +96,29 @@ def run_feed_job(
     schemas); malformed or replaced files contribute nothing.  The quarantine
     table keeps each malformed current file with its body, replacing earlier
     content, at ``quarantine`` (default ``<output>/quarantine``).
+
+    Each feed's current files are parsed once and staged (records, and the
+    body of malformed files only) in a fresh folder under the checkpoint
+    folder; the quarantine and the records are both read from that stage.
     """
     quarantine = quarantine or f"{output.rstrip('/')}/quarantine"
-    sinks.write_table(feeds.quarantined_files(feed_files), quarantine)
-    impressions = feeds.ingest_impression_files(feed_files)
-    clicks = feeds.ingest_click_files(feed_files)
-    impressions, clicks = clean_inputs(impressions, clicks)
+    staging = fresh_dir(spark, "feed-job-parsed")
+    staged = {}
+    for feed in ("impressions", "clicks"):
+        sinks.write_table(feeds.parsed_current_files(feed_files, feed), f"{staging}/{feed}")
+        staged[feed] = spark.read.parquet(f"{staging}/{feed}")
+    listing = ["file_id", "feed", "path", "body"]
+    malformed = staged["impressions"].where(~F.col("well_formed")).select(*listing).unionByName(
+        staged["clicks"].where(~F.col("well_formed")).select(*listing)
+    )
+    current = feeds.current_file_ids(feed_files.select("path", "received_at", "file_id"))
+    sinks.write_table(
+        malformed.join(current, "file_id", "left_semi"),
+        quarantine,
+    )
+    impressions, clicks = clean_inputs(
+        feeds.records_of(staged["impressions"], "impressions"),
+        feeds.records_of(staged["clicks"], "clicks"),
+    )
     recs = recommend(impressions, clicks, n, clean=False)
     return write_recommendations(recs, output, num_files)

@@ -41,10 +41,7 @@ def current_files(feed_files: DataFrame, feed: str | None = None) -> DataFrame:
     With ``feed`` given, only that feed's files are considered.
     """
     files = feed_files if feed is None else feed_files.where(F.col("feed") == feed)
-    latest = files.groupBy("path").agg(F.max(latest_version()).alias("_v")).select(
-        F.col("_v.file_id").alias("file_id")
-    )
-    return files.join(broadcast_if_small(latest), "file_id", "left_semi")
+    return files.join(broadcast_if_small(current_file_ids(files)), "file_id", "left_semi")
 
 
 def _complete(record: T.StructType, feed: str):
@@ -92,6 +89,35 @@ def _feed_columns(feed_files: DataFrame) -> DataFrame:
     return feed_files.select("file_id", "feed", "path", "received_at", "body")
 
 
+def parsed_current_files(feed_files: DataFrame, feed: str, allow_json_lines: bool = False) -> DataFrame:
+    """The current files of ``feed`` parsed once: file_id, feed, path, well_formed, records, body.
+
+    ``body`` is kept only for malformed files (for quarantine); well-formed
+    files carry their typed ``records`` instead.
+    """
+    files = current_files(_feed_columns(feed_files), feed)
+    parsed = parsed_files(files, FEED_RECORDS[feed], allow_json_lines)
+    return parsed.select(
+        "file_id", "feed", "path", "well_formed", "records",
+        F.when(~F.col("well_formed"), F.col("body")).alias("body"),
+    )
+
+
+def records_of(parsed: DataFrame, feed: str) -> DataFrame:
+    """One row per record of the well-formed files of :func:`parsed_current_files` output."""
+    exploded = parsed.where("well_formed").select("file_id", F.explode("records").alias("_r"))
+    return exploded.select(
+        "file_id", *[F.col(f"_r.{f.name}").alias(f.name) for f in FEED_RECORDS[feed].fields]
+    )
+
+
+def current_file_ids(feed_files: DataFrame) -> DataFrame:
+    """``file_id`` of the current version of every path, across feeds (a narrow aggregate)."""
+    return feed_files.groupBy("path").agg(F.max(latest_version()).alias("_v")).select(
+        F.col("_v.file_id").alias("file_id")
+    )
+
+
 def ingest_records(
     feed_files: DataFrame, feed: str, allow_json_lines: bool = False
 ) -> DataFrame:
@@ -101,11 +127,7 @@ def ingest_records(
     fields.  Malformed and superseded files contribute nothing; repeated
     records are kept.
     """
-    record = FEED_RECORDS[feed]
-    files = current_files(_feed_columns(feed_files), feed)
-    parsed = parsed_files(files, record, allow_json_lines).where("well_formed")
-    exploded = parsed.select("file_id", F.explode("records").alias("_r"))
-    return exploded.select("file_id", *[F.col(f"_r.{f.name}").alias(f.name) for f in record.fields])
+    return records_of(parsed_current_files(feed_files, feed, allow_json_lines), feed)
 
 
 def ingest_impression_files(feed_files: DataFrame, allow_json_lines: bool = False) -> DataFrame:
