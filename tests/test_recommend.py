@@ -9,6 +9,9 @@ from adrank.plans.recommend import per_impression_rates, recommend
 from adrank.operators.rates import advertiser_rates
 from adrank.operators.cleaning import clean_inputs
 
+# A made-up, hand-worked case: a plain match, impressions without clicks, two
+# clicks on one impression, tied rates, a repeated impression id, empty and
+# NULL countries, a NULL revenue and an orphan click.
 IMPRESSIONS = [
     ("i1", 1, "US", 10), ("i2", 1, "US", 10), ("i3", 1, "US", 10),
     ("i4", 1, "US", 20), ("i5", 1, "US", 30), ("i6", 1, "US", 40),
