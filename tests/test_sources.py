@@ -26,6 +26,7 @@ def test_empty_array_with_schema_is_an_empty_table(spark, scratch_dir):
 
 
 def test_truncated_file_is_an_error(spark, scratch_dir):
+    # Made-up files; the second is deliberately cut off.
     _write(scratch_dir, "good.json", '[{"impression_id": "a", "revenue": 1.0}]')
     _write(scratch_dir, "bad.json", '[{"impression_id": "b", "rev')
     with pytest.raises(Exception):
