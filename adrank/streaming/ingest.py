@@ -40,19 +40,40 @@ FILE_LOG = T.StructType(
 )
 
 
+DEFAULT_COMPACT_EVERY = 32
+
+
+def _latest_per_path(log: DataFrame) -> DataFrame:
+    latest = log.groupBy("path").agg(F.max(latest_version()).alias("_v")).select(
+        F.col("_v.file_id").alias("file_id")
+    )
+    return log.join(latest, "file_id", "left_semi")
+
+
 class IngestTables:
-    """The file log of one ingest stream and the tables read from it."""
+    """The file log of one ingest stream and the tables read from it.
+
+    Every ``compact_every`` batches the latest version of each path is also
+    written as a compacted base, so reading the current files touches the
+    base and the log entries after it, not the whole history.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.files = SnapshotStore(spark, f"{root.rstrip('/')}/files", FILE_LOG)
+        self.compacted = SnapshotStore(spark, f"{root.rstrip('/')}/current", FILE_LOG)
+
+    def _versions(self, base: int | None, through: int | None) -> DataFrame:
+        since = self.files.committed(after=base, through=through).drop("batch")
+        return self.compacted.read(base).unionByName(since)
 
     def current_files(self) -> DataFrame:
         """The latest version of every path seen so far."""
-        log = self.files.committed()
-        latest = log.groupBy("path").agg(F.max(latest_version()).alias("_v")).select(
-            F.col("_v.file_id").alias("file_id")
-        )
-        return log.join(latest, "file_id", "left_semi")
+        return _latest_per_path(self._versions(self.compacted.latest_batch(), None))
+
+    def compact(self, batch_id: int) -> None:
+        """Write the latest version per path through ``batch_id`` as a compacted base."""
+        base = self.compacted.latest_batch(before=batch_id)
+        self.compacted.commit(batch_id, _latest_per_path(self._versions(base, batch_id)))
 
     def records(self) -> DataFrame:
         """Impression records of the current versions: file_id, id, app_id, country_code, advertiser_id."""
@@ -73,6 +94,7 @@ def start_ingest_stream(
     feed: str = "impressions",
     allow_json_lines: bool = False,
     trigger: dict | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start ingesting the ``feed`` files of a streaming ``feed_files`` DataFrame into ``root``."""
     tables = IngestTables(feed_files.sparkSession, root)
@@ -85,6 +107,9 @@ def start_ingest_stream(
         tables.files.commit(batch_id, parsed.withColumn(
             "body", F.when(~F.col("well_formed"), F.col("body"))
         ))
+        base = tables.compacted.latest_batch(before=batch_id)
+        if batch_id - (base if base is not None else -1) >= compact_every:
+            tables.compact(batch_id)
 
     return (
         feed_files.writeStream.foreachBatch(append)

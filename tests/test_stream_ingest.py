@@ -39,9 +39,9 @@ def _land(spark, folder, i):
         os.path.join(folder, f"part={i:03d}"))
 
 
-def _run(spark, landing, root):
+def _run(spark, landing, root, compact_every=32):
     stream = folder_stream(spark, landing, FEED_FILES, file_glob="*.parquet", max_files_per_trigger=1)
-    start_ingest_stream(stream, root).awaitTermination()
+    start_ingest_stream(stream, root, compact_every=compact_every).awaitTermination()
     return IngestTables(spark, root)
 
 
@@ -76,3 +76,13 @@ def test_replayed_ingest_batch_changes_nothing(spark, scratch_dir):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
     assert _rows(_run(spark, landing, root).records()) == before
+
+
+def test_compacted_ingest_gives_the_same_records(spark, scratch_dir):
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ingest")
+    for i in range(3):
+        _land(spark, landing, i)
+    tables = _run(spark, landing, root, compact_every=2)
+    assert tables.compacted.latest_batch() is not None
+    everything = spark.createDataFrame([r for batch in DELIVERIES for r in batch], FEED_FILES)
+    assert _rows(tables.records()) == _rows(ingest_impression_files(everything))
