@@ -82,6 +82,30 @@ def run_json_files_job(
     return write_recommendations(recommend(impressions, clicks, n), output, num_files)
 
 
+def run_ingest_job(
+    spark: SparkSession,
+    feed_files: DataFrame,
+    feed: str,
+    output: str,
+    allow_json_lines: bool = False,
+) -> DataFrame:
+    """Ingest one feed's delivered files into ``<output>/records``; quarantine the rest.
+
+    The current files of ``feed`` are parsed once into a stage; the typed
+    records go to the Parquet table ``<output>/records`` and every malformed
+    current file, with its body, to ``<output>/quarantine`` (both replaced).
+    Returns the records table read back.
+    """
+    staging = f"{fresh_dir(spark, 'ingest-parsed')}/{feed}"
+    sinks.write_table(feeds.parsed_current_files(feed_files, feed, allow_json_lines), staging)
+    parsed = spark.read.parquet(staging)
+    base = output.rstrip("/")
+    sinks.write_table(parsed.where(~F.col("well_formed")).select("file_id", "feed", "path", "body"),
+                      f"{base}/quarantine")
+    sinks.write_table(feeds.records_of(parsed, feed), f"{base}/records")
+    return spark.read.parquet(f"{base}/records")
+
+
 def run_feed_job(
     spark: SparkSession,
     feed_files: DataFrame,

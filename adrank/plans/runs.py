@@ -183,24 +183,32 @@ def feed_file_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.feed_file_versions(tables.feed_files(spark, base_dir))
 
 
-def quarantine_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current delivered files that are not a JSON array of objects."""
-    return feeds.quarantine_feed_files(tables.feed_files(spark, base_dir))
+def quarantine_feed_files(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the current delivered files that are not a JSON array of objects, bodies included,
+    as a table at ``output``; return their listing (file_id, feed, path) read back."""
+    output = output or fresh_dir(spark, "quarantine")
+    sinks.write_table(feeds.quarantined_files(tables.feed_files(spark, base_dir)), output)
+    return spark.read.parquet(output).drop("body")
 
 
-def ingest_impression_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed impression records of the current, well-formed impression files."""
-    return feeds.ingest_impression_files(tables.feed_files(spark, base_dir))
+def ingest_impression_files(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest the impression files into a records table (malformed ones quarantined); read it back."""
+    output = output or fresh_dir(spark, "ingest-impressions")
+    return jobs.run_ingest_job(spark, tables.feed_files(spark, base_dir), "impressions", output)
 
 
-def ingest_impression_files_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Impression records of files written either as a JSON array or as JSON lines."""
-    return feeds.ingest_impression_files(tables.feed_files(spark, base_dir), allow_json_lines=True)
+def ingest_impression_files_json_lines(spark: SparkSession, base_dir: str,
+                                       output: str | None = None) -> DataFrame:
+    """Ingest impression files written as a JSON array or as JSON lines; read the records back."""
+    output = output or fresh_dir(spark, "ingest-impressions-lines")
+    return jobs.run_ingest_job(spark, tables.feed_files(spark, base_dir), "impressions", output,
+                               allow_json_lines=True)
 
 
-def ingest_click_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed click records of the current, well-formed click files."""
-    return feeds.ingest_click_files(tables.feed_files(spark, base_dir))
+def ingest_click_files(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest the click files into a records table (malformed ones quarantined); read it back."""
+    output = output or fresh_dir(spark, "ingest-clicks")
+    return jobs.run_ingest_job(spark, tables.feed_files(spark, base_dir), "clicks", output)
 
 
 def export_recommendations_json_lines(spark: SparkSession, base_dir: str,

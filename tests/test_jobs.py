@@ -61,3 +61,15 @@ def test_command_line_tables_job(spark, sf001, scratch_dir):
         .json(jobs.lines_path(out))
     expected = runs.recommend_advertisers(spark, sf001, n=3)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_ingest_job_writes_records_and_quarantine(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "ingest")
+    feed = tables.feed_files(spark, sf001)
+    back = jobs.run_ingest_job(spark, feed, "impressions", out)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(
+        map(tuple, feeds.ingest_impression_files(feed).collect()), key=repr)
+    kept = spark.read.parquet(os.path.join(out, "quarantine"))
+    listed = feeds.quarantine_feed_files(feed).where("feed = 'impressions'")
+    assert sorted(r.file_id for r in kept.collect()) == sorted(r.file_id for r in listed.collect())
+    assert kept.columns == ["file_id", "feed", "path", "body"]
