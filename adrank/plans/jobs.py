@@ -88,12 +88,14 @@ def run_ingest_job(
     feed: str,
     output: str,
     allow_json_lines: bool = False,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Ingest one feed's delivered files into ``<output>/records``; quarantine the rest.
 
     The current files of ``feed`` are parsed once into a stage; the typed
     records go to the Parquet table ``<output>/records`` and every malformed
-    current file, with its body, to ``<output>/quarantine`` (both replaced).
+    current file, with its body, to ``<output>/quarantine``.  By default an
+    existing target is an error; pass ``mode="overwrite"`` to replace it.
     Returns the records table read back.
     """
     staging = f"{fresh_dir(spark, 'ingest-parsed')}/{feed}"
@@ -101,8 +103,8 @@ def run_ingest_job(
     parsed = spark.read.parquet(staging)
     base = output.rstrip("/")
     sinks.write_table(parsed.where(~F.col("well_formed")).select("file_id", "feed", "path", "body"),
-                      f"{base}/quarantine")
-    sinks.write_table(feeds.records_of(parsed, feed), f"{base}/records")
+                      f"{base}/quarantine", mode=mode)
+    sinks.write_table(feeds.records_of(parsed, feed), f"{base}/records", mode=mode)
     return spark.read.parquet(f"{base}/records")
 
 
