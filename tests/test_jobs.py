@@ -73,3 +73,25 @@ def test_ingest_job_writes_records_and_quarantine(spark, sf001, scratch_dir):
     listed = feeds.quarantine_feed_files(feed).where("feed = 'impressions'")
     assert sorted(r.file_id for r in kept.collect()) == sorted(r.file_id for r in listed.collect())
     assert kept.columns == ["file_id", "feed", "path", "body"]
+
+
+def test_command_line_feed_and_json_jobs(spark, sf001, scratch_dir):
+    from adrank.__main__ import main
+    from adrank.sources import sinks
+
+    feed_out = os.path.join(scratch_dir, "feed")
+    assert main(["feed", "--feed-files", tables.table_path(sf001, "feed_files"),
+                 "--output", feed_out]) == 0
+    assert os.path.isdir(os.path.join(feed_out, "quarantine"))
+    assert _data_files(jobs.array_path(feed_out))
+
+    folder = os.path.join(scratch_dir, "json-in")
+    sinks.write_json_array(tables.impressions(spark, sf001), os.path.join(folder, "impressions"), ["id"], 2)
+    sinks.write_json_array(tables.clicks(spark, sf001), os.path.join(folder, "clicks"), ["impression_id"], 2)
+    json_out = os.path.join(scratch_dir, "json-out")
+    assert main(["json", "--impressions", os.path.join(folder, "impressions"),
+                 "--clicks", os.path.join(folder, "clicks"), "--output", json_out]) == 0
+    back = spark.read.schema("app_id long, country_code string, recommended_advertiser_ids array<long>") \
+        .json(jobs.lines_path(json_out))
+    expected = runs.recommend_advertisers(spark, sf001)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
