@@ -64,3 +64,23 @@ def test_sampled_recommendations_query(spark, sf01):
     out = runs.sampled_recommendations(spark, sf01, fraction=0.5)
     assert out.columns == ["app_id", "country_code", "recommended_advertiser_ids"]
     assert out.count() > 0
+
+
+def _python_keeps(impression_id, fraction, seed):
+    """Spark's seeded xxhash64 of the id, reproduced with the xxhash package (standard XXH64)."""
+    import xxhash
+
+    seed_hash = xxhash.xxh64_intdigest(int(seed).to_bytes(4, "little", signed=True), seed=42)
+    bucket = xxhash.xxh64_intdigest(impression_id.encode("utf-8"), seed=seed_hash) % (1 << 20)
+    return bucket < round(fraction * (1 << 20))
+
+
+def test_sample_equals_python_selection(spark, sf01):
+    imps = clean_impressions(tables.impressions(spark, sf01))
+    clicks = tables.clicks(spark, sf01).where(F.col("impression_id").isNotNull())
+    s_imps, s_clicks = sample_by_impression(imps, clicks, 0.25, seed=3)
+    want_imps = sorted(r.id for r in imps.select("id").collect() if _python_keeps(r.id, 0.25, 3))
+    assert sorted(r.id for r in s_imps.select("id").collect()) == want_imps
+    want_clicks = sorted(r.impression_id for r in clicks.select("impression_id").collect()
+                         if _python_keeps(r.impression_id, 0.25, 3))
+    assert sorted(r.impression_id for r in s_clicks.select("impression_id").collect()) == want_clicks
