@@ -126,3 +126,21 @@ def test_join_on_same_named_keys(spark):
     right = spark.createDataFrame([("a", 10), ("a", 11), (None, 12)], "id string, y int")
     joined = join_on(left, right, "id", "id")
     assert sorted((r.x, r.y) for r in joined.collect()) == [(1, 10), (1, 11)]
+
+
+def test_rate_trend_uses_the_previous_active_day(spark):
+    import datetime as dt
+
+    from adrank.operators.rates import rate_trend
+
+    d = dt.date(2026, 3, 2)
+    # Made-up daily rates for two advertiser keys; key 1 skips a day.
+    daily = spark.createDataFrame(
+        [(d, 1, "US", 1, 2.0), (d + dt.timedelta(days=2), 1, "US", 1, 3.5), (d, 1, "US", 2, 1.0)],
+        "day date, app_id long, country_code string, advertiser_id long, rate double",
+    )
+    got = {(r.advertiser_id, r.day): (r.previous_day, r.previous_rate, r.rate_change)
+           for r in rate_trend(daily).collect()}
+    assert got[(1, d)] == (None, None, None)
+    assert got[(1, d + dt.timedelta(days=2))] == (d, 2.0, 1.5)
+    assert got[(2, d)] == (None, None, None)
