@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -44,6 +44,21 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/adrank/{name}-{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    This cuts the lineage: what follows reads finished files, so a lost
+    executor costs a re-read and not a recomputation, and the planner knows
+    the table's true size.  The folder is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    fs, jpath = _fs_and_path(spark, path)
+    fs.deleteOnExit(jpath)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
