@@ -33,6 +33,8 @@ BUCKET_SIZE = 400
 MAX_SPLITS = 3
 #: Texts of a dealt bucket that go to each of its parts.
 PIVOTS = 32
+#: Hash cells that mark the texts to compare; bounds the broadcast that carries them.
+CELLS = 1 << 20
 #: Cells of the shingle matrix that one comparison holds at a time.
 MATRIX_CELLS = 1 << 22
 
@@ -56,7 +58,7 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, id_col: str, text_col: str, width: int, draws: int) -> DataFrame:
-    """Per text with words: ``doc_id``, its ``shingles``, their ``digest`` and the ``drawn`` minimum hashes."""
+    """Per text: ``doc_id``, its ``shingles``, their ``digest`` and the ``drawn`` minimum hashes; null without words."""
     rng = np.random.default_rng(11)
     factors = rng.integers(1, 1 << 63, draws, dtype=np.uint64) | np.uint64(1)
     shifts = rng.integers(0, 1 << 63, draws, dtype=np.uint64)
@@ -65,21 +67,24 @@ def sketch(docs: DataFrame, id_col: str, text_col: str, width: int, draws: int)
         for batch in batches:
             words, ends = batch.column(1), np.cumsum(batch.column(1).value_lengths().to_numpy(zero_copy_only=False))
             flat = words.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            kept, sets, digests, drawn = [], [], [], []
-            for row, end in enumerate(ends):
-                shingles = shingle_set(flat[ends[row - 1] if row else 0 : end], width)
-                if len(shingles):
+            sets, digests, drawn = [], [], []
+            for first, end in zip([0, *ends[:-1]], ends, strict=True):
+                shingles = shingle_set(flat[first:end], width)
+                if not len(shingles):
+                    sets.append(None)
+                    digests.append(None)
+                    drawn.append(np.zeros(0, np.int32))
+                else:
                     mixed = [((shingles * f + s) >> np.uint64(32)).min() for f, s in zip(factors, shifts, strict=True)]
-                    kept.append(row)
                     sets.append(shingles.tobytes())
                     drawn.append(np.array(mixed, np.uint32).view(np.int32))
                     spread = (shingles + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
                     spread ^= spread >> np.uint64(32)
                     digests.append(np.array([spread.sum(), (spread * spread).sum()]).tobytes())
             values = pa.array(np.concatenate([np.zeros(0, np.int32), *drawn]))
-            offsets = pa.array(np.arange(len(kept) + 1, dtype=np.int32) * draws)
+            offsets = pa.array(np.cumsum([0, *map(len, drawn)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(kept, pa.int64())), pa.array(sets, pa.binary()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(offsets, values)],
+                [batch.column(0), pa.array(sets, pa.binary()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(offsets, values)],
                 ["doc_id", "shingles", "digest", "drawn"],
             )
 
@@ -161,9 +166,14 @@ def bucket_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataF
     groups = members.groupBy("node").agg(F.array_sort(F.collect_set("doc_id")).alias("ids"))
     # Runs mostly find the same small groups again; each is compared once.
     groups = groups.where(F.size("ids") > 1).select("ids").distinct().select(F.xxhash64("ids").alias("bucket"), "ids")
+    members = stage(groups, "buckets-groups").select("bucket", F.explode("ids").alias("doc_id"))
+    # Most texts are in no group.  A table of the members' hash cells, never more than
+    # CELLS rows, keeps the sets of nearly all of those out of the shuffle below, which is
+    # a merge join at every size because the members outgrow a broadcast.
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("cell")
+    near = sets.select("*", cell).join(F.broadcast(members.select(cell).distinct()), "cell", "left_semi")
     filled = (
-        stage(groups, "buckets-groups").select("bucket", F.explode("ids").alias("doc_id"))
-        .join(sets, "doc_id")
+        members.join(near.drop("cell").hint("merge"), "doc_id")
         .groupBy("bucket")
         .agg(F.sort_array(F.collect_set(F.struct("doc_id", "shingles"))).alias("texts"))
         .select("texts.doc_id", "texts.shingles")
@@ -217,12 +227,14 @@ def near_duplicates(
     draws = runs * FIRST_DRAWS
     sketches = stage(sketch(docs, id_col, text_col, width, draws), "shingles")
     copies = stage(
-        sketches.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "copies"
+        sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "copies"
     )
-    firsts = copies.where("first_id is not null").select("digest", F.col("first_id").alias("doc_id"))
-    once = sketches.join(firsts, ["digest", "doc_id"], "left_semi")
-    members = buckets(once.select("doc_id", "drawn"), runs, draws)
-    found = stage(bucket_links(members, once.select("doc_id", "shingles"), threshold), "links")
+    drawn = (
+        sketches.select("doc_id", "digest", "drawn")
+        .join(copies.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"], "left_semi")
+        .select("doc_id", "drawn")
+    )
+    found = stage(bucket_links(buckets(drawn, runs, draws), sketches.select("doc_id", "shingles"), threshold), "links")
     classes = components(found.select("doc_id", "linked"))
     degrees = found.groupBy("doc_id").agg(F.max("links").alias("links"))
     labels = stage(
@@ -231,14 +243,14 @@ def near_duplicates(
         ),
         "classes",
     )
-    texts = (
+    return (
         sketches.select("doc_id", "digest")
-        .join(copies, "digest")
+        .join(copies, "digest", "left")
         .join(labels, "first_id", "left")
-        .select("doc_id", F.coalesce("class_id", "first_id").alias("class_id"), "copies", F.coalesce("links", F.lit(0)).alias("links"))
-    )
-    wordless = docs.where(F.trim(F.regexp_replace(F.coalesce(text_col, F.lit("")), r"\s+", " ")) == "")
-    own = F.col(id_col)
-    return texts.union(
-        wordless.select(own, own, F.lit(1).cast("bigint"), F.lit(0).cast("bigint"))
+        .select(
+            "doc_id",
+            F.coalesce("class_id", "first_id", "doc_id").alias("class_id"),
+            F.coalesce("copies", F.lit(1).cast("bigint")).alias("copies"),
+            F.coalesce("links", F.lit(0).cast("bigint")).alias("links"),
+        )
     )
