@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrank.storage import stage
+
 #: Lengths up to this one are told apart exactly when boundaries are placed.
 EXACT_LENGTHS = 4096
 #: Documents that one task numbers at a time.
@@ -105,7 +107,7 @@ def pack(
     documents each.  Repeated rows and null ids are packed like any other row.
     Other columns are not read.  An empty table gives an empty result.
     """
-    sized = docs.select(F.col(id_col).alias("doc_id"), length.cast("bigint").alias("length"))
+    sized = stage(docs.select(F.col(id_col).alias("doc_id"), length.cast("bigint").alias("length")), "lengths")
     bins = (
         sized.groupBy(length_bin(F.col("length")).alias("bin"))
         .agg(F.max("length"), F.count(F.lit(1)), F.sum("length"))

@@ -43,8 +43,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that has not seen the held-out fold."""
     docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(FOLDS))
-    learned = docs.where(fold != 0).join(labels, "doc_id").select("text", F.col("toxic").alias("label"))
-    return score(docs, train(learned)).select(
+    return score(docs, train(docs, labels.where(fold != 0), label_col="toxic")).select(
         "doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 

@@ -55,9 +55,9 @@ def fit_machine(
     rows: np.ndarray,
     labels: np.ndarray,
     factors: int = 4,
-    steps: int = 400,
+    steps: int = 300,
     rate: float = 0.05,
-    decay: float = 1e-3,
+    decay: float = 1e-4,
 ) -> FactorizationMachine:
     """Minimise the mean log loss with Adam over all rows at once."""
     size = len(labels)
@@ -83,27 +83,41 @@ def fit_machine(
 
 
 def train(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 20_000,
+    features: int = 512,
+    min_rows: int = 5,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "label",
-    max_rows: int = 50_000,
-    features: int = 2048,
-    min_rows: int = 5,
 ) -> FactorizationMachine:
     """Fit a machine on at most ``max_rows`` labelled texts.
 
-    Above that many rows, the sample is drawn by a hash of the text.  Equal
-    texts count once, so that a text copied many times cannot make its words
-    look telling.  A feature is a bucket that at least ``min_rows`` texts of
-    the sample have and whose share is higher among texts with label 1.  Rows
-    without a label are left out; with no labelled row every text scores 0.5.
+    ``labels`` has ``id_col`` and ``label_col`` (1 or 0).  The sample is drawn
+    from it by a hash of the id, so it is small enough to be sent to the texts
+    instead of moving them.  Equal texts count once, so that a text copied many
+    times cannot make its words look telling.  A feature is a bucket that at
+    least ``min_rows`` texts of the sample have and whose share is higher among
+    texts with label 1.
+
+    Rows without an id or a label are left out; with no labelled text left,
+    every text scores 0.5.
     """
-    rows = (
-        labelled.where(F.col(label_col).isNotNull())
-        .select(F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("row"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-        .dropDuplicates(["row"])
+    drawn = (
+        labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
+        .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+        .orderBy(F.xxhash64("id"), "id", "label")
+        .limit(max_rows)
+    )
+    chosen = (
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        .join(F.broadcast(drawn), "id")
+        .select(F.xxhash64("text").alias("row"), "label", F.array_distinct(term_buckets(F.col("text"))).alias("terms"))
+        .groupBy("row")
+        .agg(F.max("label").alias("label"), F.first("terms").alias("terms"))
+        .persist()
     )
-    chosen = rows.orderBy("row").limit(max_rows).select("row", "label", F.array_distinct(term_buckets(F.col("text"))).alias("terms")).persist()
     try:
         total, positive = chosen.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
         counted = (

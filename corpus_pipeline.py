@@ -31,8 +31,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on all labelled ones, scores below 0.5."""
-    labels = table(spark, base_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = train(docs, table(spark, base_dir, "labels"), label_col="toxic")
     return without(docs, score(docs, model).where("score >= 0.5").select("doc_id"))
 
 
