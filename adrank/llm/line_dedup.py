@@ -27,7 +27,7 @@ def lines(text: Column) -> Column:
 
 def line_key(line: Column) -> Column:
     """128-bit hash of a line without surrounding blanks; null for blank lines, which are never boilerplate."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.btrim(line, F.lit(" \t\r\v\f"))
     return F.when(bare != "", F.unhex(F.md5(bare)))
 
 
@@ -73,18 +73,20 @@ def remove_shared_lines(
     gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(site_col).cast("string").alias("site"))
-    found = texts.select("doc_id", "site", F.explode(lines(F.col("text"))).alias("line")).select(
-        "doc_id", "site", line_key(F.col("line")).alias("line")
+    found = texts.select("doc_id", "site", F.explode(lines(F.col("text"))).alias("line"))
+    found = stage(
+        found.select("doc_id", "site", line_key(F.col("line")).alias("line")).where("line is not null"), "line-keys"
     )
-    shared = shared_lines(found.where("site is not null and line is not null").select("line", "site"), min_sites)
+    shared = shared_lines(found.where("site is not null").select("line", "site"), min_sites)
     affected = stage(
         found.select("doc_id", "line").join(shared, "line").groupBy("doc_id").agg(F.collect_set("line").alias("drop")),
         "affected-documents",
     ).withColumnRenamed("doc_id", "affected_id")
     every = F.coalesce(lines(F.col("text")), F.array().cast("array<string>"))
     kept = F.filter(every, lambda x: ~F.coalesce(F.array_contains("drop", line_key(x)), F.lit(False)))
+    # The lists of lines to drop outgrow a broadcast with the corpus, so this is a merge join at every size.
     return (
-        texts.join(affected, F.col("doc_id").eqNullSafe(F.col("affected_id")), "left")
+        texts.join(affected.hint("merge"), F.col("doc_id").eqNullSafe(F.col("affected_id")), "left")
         .select("doc_id", "text", "drop", every.alias("every"), F.when(F.col("drop").isNull(), every).otherwise(kept).alias("kept"))
         .select(
             "doc_id",
