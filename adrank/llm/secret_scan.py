@@ -21,7 +21,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = re.compile(r"[A-Za-z0-9_+/=-]{16,}")
+from adrank.storage import stage
+
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}")
 #: Characters of context kept on either side of a candidate.
 CONTEXT = 40
 #: Hash buckets for the words beside a candidate, per side, and for parts of its path.
@@ -121,7 +123,9 @@ def train_forest(labelled: DataFrame, dictionary: frozenset[str], max_rows: int
     ``label``: 1 for a secret, 0 for a false positive.
     """
     rows = labelled.where("label is not null").orderBy(F.xxhash64("value", "before", "after", "path"), "label").limit(max_rows)
-    data = with_features(rows, dictionary).select("features", F.col("label").cast("double").alias("label"))
+    data = stage(
+        with_features(rows, dictionary).select("features", F.col("label").cast("double").alias("label")), "secret-features"
+    )
     forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=5, featureSubsetStrategy="onethird")
     return forest.fit(data)
 
@@ -146,7 +150,7 @@ def scan(
     """
     dictionary = frequent_words(docs, text_col)
     forest = train_forest(labelled, dictionary)
-    found = with_features(candidates(docs, id_col, text_col, path_col), dictionary)
+    found = with_features(stage(candidates(docs, id_col, text_col, path_col), "secret-candidates"), dictionary)
     score = vector_to_array("probability")[1]
     return (
         forest.transform(found)
