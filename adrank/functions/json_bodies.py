@@ -7,7 +7,8 @@ accept ``[..] [..]`` or a JSON-lines file.  Wrapping the body as
 ``[<body>,[]]`` and parsing it as an array of record arrays closes that gap:
 trailing values, a stray closing bracket or a second array all change the
 number of top-level elements or break the parse, and a non-object element
-fails the record schema.  Bare ``NaN`` / ``Infinity`` tokens are numbers.
+fails the record schema.  Bare ``NaN`` / ``Infinity`` tokens are numbers;
+single quotes, ``INF`` and leading plus signs are not JSON.
 
 Fields are typed strictly by the record schema.  Each field is first read
 as a VARIANT, which keeps the JSON type of the value (bare ``NaN`` included),
@@ -27,7 +28,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+_STRINGS = r'"(?:[^"\\]++|\\.)*+"'
+_ODD_NUMBERS = r"INF|(?<![eE])\+"
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _NUMBER_KINDS = [*_INTEGER_KINDS, "FLOAT", "DOUBLE"]
 
@@ -37,6 +40,17 @@ def _wire(record: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.VariantType()) for f in record.fields])
 
 
+def _standard(text: Column) -> Column:
+    """``text``, or NULL if it has number tokens outside strings that only Spark's parser takes.
+
+    Those are ``INF`` and numbers with a leading plus sign.  The strings are
+    only taken out of texts that have such characters anywhere.
+    """
+    suspicious = text.contains("INF") | text.contains("+")
+    odd = suspicious & F.regexp_replace(text, _STRINGS, '""').rlike(_ODD_NUMBERS)
+    return F.when(~odd, text)
+
+
 def _typed_field(value: Column, data_type: T.DataType) -> Column:
     kind = F.schema_of_variant(value)
     if isinstance(data_type, T.StringType):
@@ -59,7 +73,7 @@ def typed_records(records: Column, record: T.StructType) -> Column:
 
 def array_parse(body: Column, record: T.StructType) -> Column:
     """Raw parse of a body expected to be one JSON array of ``record`` objects."""
-    wrapped = F.concat(F.lit("["), body, F.lit(",[]]"))
+    wrapped = F.concat(F.lit("["), _standard(body), F.lit(",[]]"))
     return F.from_json(wrapped, T.ArrayType(T.ArrayType(_wire(record))), _JSON_OPTIONS)
 
 
@@ -87,7 +101,7 @@ def lines_parse(body: Column, record: T.StructType) -> Column:
     return F.transform(
         lines,
         lambda line: F.from_json(
-            F.concat(F.lit("["), line, F.lit(",{}]")), T.ArrayType(_wire(record)), _JSON_OPTIONS
+            F.concat(F.lit("["), _standard(line), F.lit(",{}]")), T.ArrayType(_wire(record)), _JSON_OPTIONS
         ),
     )
 

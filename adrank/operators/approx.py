@@ -1,13 +1,8 @@
 """Cheap statistics over the full history: distinct counts, medians and samples.
 
-* :func:`approx_distinct_advertisers` uses HyperLogLog++ sketches, which are
+* :func:`approx_distinct_advertisers` uses HyperLogLog sketches, which are
   merged map-side, so each task ships one small sketch per app.
-* :func:`median_click_revenue` is exact yet never materialises
-  click-impression pairs and never orders a whole segment in one task: it
-  weights each (segment, revenue value) by its pairs, buckets the values
-  between approximate split points, finds the bucket holding the median by a
-  running sum over buckets, and orders only that bucket.  The result
-  satisfies any rank-error bound an approximate sketch would be held to.
+* :func:`median_click_revenue` uses percentile sketches over the matched pairs.
 * :func:`sample_by_impression` keeps a deterministic fraction of impression
   ids on *both* logs, so every pair of a kept id survives and per-advertiser
   rates stay unbiased (independent row samples would keep a pair only with
@@ -16,82 +11,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.schemas import SEGMENT
 
-HLL_RELATIVE_SD = 0.01
+#: Log2 of the sketch's registers; counts of a few hundred and fewer come out exact.
+SKETCH_PRECISION = 14
+#: Percentile accuracy: a rank is off by at most one in this many rows.
+MEDIAN_ACCURACY = 10_000
 _HASH_BUCKETS = 1 << 20
 
 
-def approx_distinct_advertisers(impressions: DataFrame, relative_sd: float = HLL_RELATIVE_SD) -> DataFrame:
-    """Per app: ``estimated_advertisers``, an HLL++ estimate of its distinct advertisers.
+def approx_distinct_advertisers(impressions: DataFrame, precision: int = SKETCH_PRECISION) -> DataFrame:
+    """Per app: ``estimated_advertisers``, a HyperLogLog estimate of its distinct advertisers.
 
-    The default relative standard deviation of 1 % keeps estimates well
-    within 5 % of the exact count.
+    The sketch holds few values as they are, so small apps, where one missed
+    advertiser would be a large error, are counted exactly.  Large ones are
+    off by about 0.7 % on average.  An app without any advertiser has 0.
     """
+    sketch = F.hll_sketch_agg("advertiser_id", precision)
     return impressions.groupBy("app_id").agg(
-        F.approx_count_distinct("advertiser_id", rsd=relative_sd).cast("double").alias(
-            "estimated_advertisers"
-        )
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("estimated_advertisers")
     )
 
 
-MEDIAN_SPLITS = 128
-
-
 def median_click_revenue(impressions: DataFrame, clicks: DataFrame,
-                         splits: int = MEDIAN_SPLITS) -> DataFrame:
+                         accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Per segment: ``click_rows`` (matched pairs) and ``median_revenue`` (lower median).
 
     The lower median is the value at position ``ceil(click_rows / 2)`` of the
-    segment's pair revenues in ascending order (+Infinity last).  It is found
-    without ever ordering a whole segment in one task:
-
-    1. pair weights per (segment, revenue value), from impression rows per id
-       and click rows per id and value;
-    2. about ``splits`` split points per segment from an approximate
-       percentile sketch of its values (any split points keep the answer exact);
-    3. weights per (segment, bucket between split points), and a running sum
-       over the buckets of each segment to find the bucket holding the median;
-    4. a running sum over the values of that one bucket only.
+    segment's pair revenues in ascending order (+Infinity last).  Percentile
+    sketches are merged map-side, so no task orders a segment; their rank
+    error is at most ``click_rows / accuracy``.
     """
-    shown = impressions.groupBy("id", *SEGMENT).agg(F.count(F.lit(1)).alias("_rows"))
-    values = clicks.groupBy("impression_id", "revenue").agg(F.count(F.lit(1)).alias("_clicks"))
-    weighted = shown.join(values, shown["id"] == values["impression_id"]).groupBy(
-        *SEGMENT, "revenue"
-    ).agg(F.sum(F.col("_rows") * F.col("_clicks")).alias("_pairs"))
-    levels = F.array(*[F.lit((i + 1) / (splits + 1)) for i in range(splits)])
-    cuts = weighted.groupBy(*SEGMENT).agg(
-        F.array_distinct(F.percentile_approx("revenue", levels, 1000)).alias("_cuts")
-    )
-    bucketed = weighted.join(cuts, SEGMENT).withColumn(
-        "_bucket", F.size(F.filter("_cuts", lambda c: c < F.col("revenue")))
-    ).drop("_cuts")
-    per_bucket = bucketed.groupBy(*SEGMENT, "_bucket").agg(F.sum("_pairs").alias("_w"))
-    upto = Window.partitionBy(*SEGMENT).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy(*SEGMENT)
-    located = per_bucket.select(
-        *SEGMENT, "_bucket",
-        (F.sum("_w").over(upto) - F.col("_w")).alias("_before"),
-        F.sum("_w").over(upto).alias("_through"),
-        F.sum("_w").over(whole).alias("click_rows"),
-    ).where(F.col("_through") >= F.ceil(F.col("click_rows") / 2))
-    target = located.groupBy(*SEGMENT).agg(F.min(F.struct("_bucket", "_before", "click_rows")).alias("_t"))
-    inside = bucketed.join(target, SEGMENT).where(F.col("_bucket") == F.col("_t._bucket"))
-    in_order = Window.partitionBy(*SEGMENT).orderBy("revenue").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = inside.select(
-        *SEGMENT, "revenue", F.col("_t.click_rows").alias("click_rows"),
-        (F.col("_t._before") + F.sum("_pairs").over(in_order)).alias("_position"),
-    )
-    return ranked.where(F.col("_position") >= F.ceil(F.col("click_rows") / 2)).groupBy(*SEGMENT).agg(
-        F.first("click_rows").cast("bigint").alias("click_rows"),
-        F.min("revenue").alias("median_revenue"),
+    left = impressions.select("id", *SEGMENT)
+    pairs = left.join(clicks.select("impression_id", "revenue"), F.col("id") == F.col("impression_id"))
+    return pairs.groupBy(*SEGMENT).agg(
+        F.count(F.lit(1)).alias("click_rows"),
+        F.percentile_approx("revenue", 0.5, accuracy).alias("median_revenue"),
     )
 
 

@@ -6,10 +6,11 @@ id with m impression rows and k click rows yields m x k pairs.
 
 Both inputs are fact tables, so the match is a shuffle join on the id and no
 side is broadcast.  For scoring, :func:`matched_clicks` first folds the clicks
-of each impression id into one row (count and revenue sum).  That partial
-aggregate is hash-partitioned on the id already, so it costs no extra
-exchange, shrinks the click side before the join, and keeps an id with very
-many clicks from multiplying rows inside a single join task.
+of each impression id into at most ``CLICK_PARTS`` rows (count and revenue
+sum), which keeps an id with very many clicks from multiplying rows inside the
+join.  The fold groups by more than the id, so either side of the join has a
+shuffle of its own, and adaptive execution can split an id with very many
+impressions over several tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rows that the clicks of one impression id are folded into at most.
+CLICK_PARTS = 8
+
+
 def join_on(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner"
 ) -> DataFrame:
@@ -56,8 +61,11 @@ def matched_clicks(impressions: DataFrame, clicks: DataFrame, *extra: str) -> Da
     of :func:`click_impression_join`.
     """
     left = impressions.select("id", "app_id", "country_code", "advertiser_id", *extra)
-    per_id = clicks_per_impression(clicks)
-    return join_on(left, per_id, "id", "impression_id").select(
+    part = F.pmod(F.xxhash64("revenue"), F.lit(CLICK_PARTS)).alias("_part")
+    folded = clicks.groupBy("impression_id", part).agg(
+        F.count(F.lit(1)).alias("clicks"), F.sum("revenue").alias("revenue")
+    )
+    return join_on(left, folded, "id", "impression_id").select(
         "app_id", "country_code", "advertiser_id", *extra, "clicks", "revenue"
     )
 
@@ -65,9 +73,8 @@ def matched_clicks(impressions: DataFrame, clicks: DataFrame, *extra: str) -> Da
 def orphan_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Click rows whose impression id matches no impression id (an anti-join).
 
-    The ids are deduplicated first; the distinct shares the join's hash
-    partitioning on the id, so it costs no exchange, and its map-side part
-    keeps a heavily repeated id from flooding one join task.
+    The ids are not deduplicated: an anti-join never multiplies rows, and
+    without an aggregate on the join's own shuffle Spark can split a hot id.
     """
-    ids = impressions.select(F.col("id").alias("_id")).distinct()
+    ids = impressions.select(F.col("id").alias("_id"))
     return clicks.join(ids, clicks["impression_id"] == ids["_id"], "left_anti")

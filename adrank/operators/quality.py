@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adrank.functions.columns import all_present, is_alpha2_code
 from adrank.operators.cleaning import clean_impressions as clean
+from adrank.operators.matching import orphan_clicks
 from adrank.schemas import CLICK_FIELDS, IMPRESSION_FIELDS
 
 
@@ -43,15 +44,13 @@ def click_quality_report(clicks: DataFrame, impressions: DataFrame) -> DataFrame
 
     ``unmatched_rows`` counts kept clicks whose impression id is not the id of
     any impression kept by cleaning (``impressions`` are the raw impressions).
+    They are counted by an anti-join of the kept clicks alone, so clicks
+    without an id never meet in a join task; the two one-row results are added.
     """
-    clean_impressions = clean(impressions)
-    ids = clean_impressions.select(F.col("id").alias("_id")).distinct()
-    rows = _distinct_rows(clicks)
-    flagged = rows.join(ids, rows["impression_id"] == ids["_id"], "left")
     revenue = F.col("revenue")
     kept = all_present(clicks, CLICK_FIELDS)
     infinite = revenue.isin(float("inf"), float("-inf"))
-    return flagged.agg(
+    counts = _distinct_rows(clicks).agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
         _count_where(F.col("impression_id").isNull()).alias("null_impression_id"),
         _count_where(revenue.isNull()).alias("null_revenue"),
@@ -61,8 +60,11 @@ def click_quality_report(clicks: DataFrame, impressions: DataFrame) -> DataFrame
         _count_where(revenue == 0).alias("zero_revenue"),
         (F.coalesce(F.sum("_rows"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
         _count_where(kept).alias("kept_rows"),
-        _count_where(kept & F.col("_id").isNull()).alias("unmatched_rows"),
+        F.lit(0).cast("bigint").alias("unmatched_rows"),
     )
+    unmatched = orphan_clicks(clean(impressions), clicks.where(kept)).agg(F.count(F.lit(1)).alias("unmatched_rows"))
+    both = counts.unionByName(unmatched, allowMissingColumns=True)
+    return both.agg(*[F.sum(c).alias(c) for c in counts.columns])
 
 
 def duplicate_impression_ids(impressions: DataFrame) -> DataFrame:

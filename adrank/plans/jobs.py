@@ -22,7 +22,7 @@ from adrank.plans.recommend import DEFAULT_N, recommend
 from adrank.schemas import CLICKS, IMPRESSIONS, RECOMMENDATIONS, SEGMENT
 from adrank.sources import feeds, sinks
 from adrank.sources.tables import read_json, read_table
-from adrank.storage import fresh_dir
+from adrank.storage import stage
 
 
 def lines_path(output: str) -> str:
@@ -88,19 +88,18 @@ def run_ingest_job(
     feed: str,
     output: str,
     allow_json_lines: bool = False,
-    mode: str = "errorifexists",
+    mode: str = "overwrite",
 ) -> DataFrame:
     """Ingest one feed's delivered files into ``<output>/records``; quarantine the rest.
 
     The current files of ``feed`` are parsed once into a stage; the typed
     records go to the Parquet table ``<output>/records`` and every malformed
-    current file, with its body, to ``<output>/quarantine``.  By default an
-    existing target is an error; pass ``mode="overwrite"`` to replace it.
+    current file, with its body, to ``<output>/quarantine``.  Existing
+    targets are replaced, so a job that stopped can run again; pass
+    ``mode="errorifexists"`` to refuse that.
     Returns the records table read back.
     """
-    staging = f"{fresh_dir(spark, 'ingest-parsed')}/{feed}"
-    sinks.write_table(feeds.parsed_current_files(feed_files, feed, allow_json_lines), staging)
-    parsed = spark.read.parquet(staging)
+    parsed = stage(feeds.parsed_current_files(feed_files, feed, allow_json_lines), "ingest-parsed")
     base = output.rstrip("/")
     sinks.write_table(parsed.where(~F.col("well_formed")).select("file_id", "feed", "path", "body"),
                       f"{base}/quarantine", mode=mode)
@@ -128,11 +127,10 @@ def run_feed_job(
     folder; the quarantine and the records are both read from that stage.
     """
     quarantine = quarantine or f"{output.rstrip('/')}/quarantine"
-    staging = fresh_dir(spark, "feed-job-parsed")
-    staged = {}
-    for feed in ("impressions", "clicks"):
-        sinks.write_table(feeds.parsed_current_files(feed_files, feed), f"{staging}/{feed}")
-        staged[feed] = spark.read.parquet(f"{staging}/{feed}")
+    staged = {
+        feed: stage(feeds.parsed_current_files(feed_files, feed), f"feed-job-{feed}")
+        for feed in ("impressions", "clicks")
+    }
     listing = ["file_id", "feed", "path", "body"]
     malformed = staged["impressions"].where(~F.col("well_formed")).select(*listing).unionByName(
         staged["clicks"].where(~F.col("well_formed")).select(*listing)

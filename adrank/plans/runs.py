@@ -19,7 +19,7 @@ from adrank.operators import approx, cleaning, matching, quality, rates, summari
 from adrank.operators.ranking import collect_ordered
 from adrank.plans import jobs
 from adrank.plans import recommend as rec
-from adrank.plans.upsert import RatesLedger, run_daily_upsert
+from adrank.plans.upsert import RatesLedger, not_yet_applied, run_daily_upsert
 from adrank.schemas import CLICKS, FEED_FILES, IMPRESSIONS, RECOMMENDATIONS, SEGMENT
 from adrank.sources import feeds, sinks, tables
 from adrank.storage import fresh_dir, session_setting
@@ -320,7 +320,11 @@ def sampled_recommendations(spark: SparkSession, base_dir: str, fraction: float
 def cumulative_rates_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Merge each UTC day's matched pairs into a running totals table; return the final table."""
     ledger = RatesLedger(spark, root or fresh_dir(spark, "cumulative-rates"))
-    return run_daily_upsert(ledger, rates.daily_advertiser_rates(*_clean_logs(spark, base_dir)))
+    impressions, clicks = _clean_logs(spark, base_dir)
+    new = not_yet_applied(ledger, impressions)
+    if new.isEmpty():
+        return ledger.current()
+    return run_daily_upsert(ledger, rates.daily_advertiser_rates(new, clicks))
 
 
 def stream_ingest_impression_files(spark: SparkSession, base_dir: str,

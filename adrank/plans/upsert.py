@@ -27,6 +27,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adrank.functions.columns import utc_day
 from adrank.operators.rates import with_rate
 from adrank.schemas import RATE_KEY, RATES
 from adrank.storage import list_dir, read_text_file, write_text_file
@@ -82,10 +83,17 @@ class RatesLedger:
 
 def stage_daily_deltas(daily_rates: DataFrame, folder: str) -> DataFrame:
     """Write per-day deltas partitioned by ``day`` into the new ``folder`` and read them back."""
-    daily_rates.select("day", *RATE_KEY, "impression_count", "total_revenue").write.mode(
-        "errorifexists"
-    ).partitionBy("day").parquet(folder)
-    return daily_rates.sparkSession.read.parquet(folder)
+    deltas = daily_rates.select("day", *RATE_KEY, "impression_count", "total_revenue")
+    deltas.write.mode("errorifexists").partitionBy("day").parquet(folder)
+    return daily_rates.sparkSession.read.schema(deltas.schema).parquet(folder)
+
+
+def not_yet_applied(ledger: RatesLedger, impressions: DataFrame) -> DataFrame:
+    """The impressions served on days that ``ledger`` has not merged, so that only they are joined."""
+    applied = ledger.applied_days()
+    if not applied:
+        return impressions
+    return impressions.where(~utc_day("event_time").isin(applied))
 
 
 def run_daily_upsert(ledger: RatesLedger, daily_rates: DataFrame, staging: str | None = None) -> DataFrame:

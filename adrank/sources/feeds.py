@@ -8,14 +8,14 @@ Files sharing a path are versions of one file and only the latest
 Everything here runs inside the JVM: the current version per path is a
 partial/final aggregate over three narrow columns, the bodies are parsed with
 ``from_json`` in the scan's tasks, and records come out through ``explode``.
-Bodies are never collected and never grouped; the only shuffle that sees the
-feed table is the semi-join that keeps current versions, and its small side
-is broadcast only after its row count has been checked.
+Bodies are never collected and never grouped; the only join that sees them is
+the anti-join that takes out superseded versions, the few files that were
+delivered again, which are broadcast only after their number has been checked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,8 @@ from adrank.operators.sizing import broadcast_if_small
 from adrank.schemas import CLICK_RECORD, IMPRESSION_RECORD
 
 FEED_RECORDS = {"impressions": IMPRESSION_RECORD, "clicks": CLICK_RECORD}
-_ANY_OBJECT = T.StructType([])
+#: The fields of both feeds, so that one parse serves either.
+_ANY_RECORD = T.StructType([field for record in FEED_RECORDS.values() for field in record.fields])
 
 
 def current_files(feed_files: DataFrame, feed: str | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def current_files(feed_files: DataFrame, feed: str | None = None) -> DataFrame:
     With ``feed`` given, only that feed's files are considered.
     """
     files = feed_files if feed is None else feed_files.where(F.col("feed") == feed)
-    return files.join(broadcast_if_small(current_file_ids(files)), "file_id", "left_semi")
+    return files.join(broadcast_if_small(superseded_file_ids(files)), "file_id", "left_anti")
 
 
 def _complete(record: T.StructType, feed: str):
@@ -111,6 +112,13 @@ def records_of(parsed: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def superseded_file_ids(feed_files: DataFrame) -> DataFrame:
+    """``file_id`` of every version that a later one of the same path replaces."""
+    newest_first = Window.partitionBy("path").orderBy(latest_version().desc())
+    versions = feed_files.select("path", "received_at", "file_id").withColumn("_age", F.row_number().over(newest_first))
+    return versions.where("_age > 1").select("file_id")
+
+
 def current_file_ids(feed_files: DataFrame) -> DataFrame:
     """``file_id`` of the current version of every path, across feeds (a narrow aggregate)."""
     return feed_files.groupBy("path").agg(F.max(latest_version()).alias("_v")).select(
@@ -146,26 +154,18 @@ def file_validation(feed_files: DataFrame) -> DataFrame:
     ``records`` counts array elements (0 when malformed); ``complete_records``
     counts those whose fields all parse to non-NULL values, with a non-empty
     country for impressions and a non-NaN revenue for clicks.  Files of any
-    other feed are only checked for being an array of objects.  Each feed is
-    parsed with its own schema in its own branch of a union, so every body is
-    parsed exactly once.
+    other feed are only checked for being an array of objects.  One schema has
+    the fields of both feeds, so a single pass parses every body once.
     """
-    files = current_files(_feed_columns(feed_files))
-    parts = []
-    for feed, record in [*FEED_RECORDS.items(), (None, _ANY_OBJECT)]:
-        if feed is None:
-            subset = files.where(~F.col("feed").isin(*FEED_RECORDS) | F.col("feed").isNull())
-            complete = F.lit(0)
-        else:
-            subset = files.where(F.col("feed") == feed)
-            complete = F.size(F.filter("records", _complete(record, feed)))
-        parsed = parsed_files(subset, record)
-        parts.append(parsed.select(
-            "file_id", "feed", "path", "body", "well_formed",
-            F.coalesce(F.size("records"), F.lit(0)).cast("bigint").alias("records"),
-            F.coalesce(complete, F.lit(0)).cast("bigint").alias("complete_records"),
-        ))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    parsed = parsed_files(current_files(_feed_columns(feed_files)), _ANY_RECORD)
+    complete = F.lit(0)
+    for feed, record in FEED_RECORDS.items():
+        complete = F.when(F.col("feed") == feed, F.size(F.filter("records", _complete(record, feed)))).otherwise(complete)
+    return parsed.select(
+        "file_id", "feed", "path", "body", "well_formed",
+        F.coalesce(F.size("records"), F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(complete, F.lit(0)).cast("bigint").alias("complete_records"),
+    )
 
 
 def feed_file_report(feed_files: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def write_table(
     partition_by: Sequence[str] | None = None,
 ) -> None:
     """Save ``df`` at ``path`` in format ``fmt`` (replacing it by default)."""
-    writer = df.write.format(fmt).mode(mode).options(**dict(options or {}))
+    writer = df.write.format(fmt).mode(mode).options(**{"partitionOverwriteMode": "static", **dict(options or {})})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -96,7 +96,10 @@ def write_json_array(
     text = F.when(F.col("section") == 1, F.concat(_indent(F.col("_json")), comma)).otherwise(
         F.col("_json")
     )
-    rows.select("shard", text.alias("value")).write.mode(mode).partitionBy("shard").text(path)
+    # Static: a session in dynamic mode would keep the shards that this run has no rows for.
+    rows.select("shard", text.alias("value")).write.mode(mode).option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("shard").text(path)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -140,22 +143,36 @@ CSV_WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
     "nullValue": "\\N",
 }
 
 
+def _each_text(df: DataFrame, change) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({name: change(F.col(name)) for name in texts})
+
+
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), num_files: int = 1,
               mode: str = "overwrite") -> None:
-    """One CSV file with a header line; blanks kept, NULL written as ``\\N``, arrays rejected."""
-    write_single_file(df, path, "csv", order_by, num_files, mode, CSV_WRITE_OPTIONS)
+    """One CSV file with a header line; blanks kept, quotes doubled, arrays rejected.
+
+    NULL is written as ``\\N``.  A text that is itself ``\\N``, with any number
+    of backslashes, gets one more, so no value can equal the mark.
+    """
+    marked = _each_text(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+    write_single_file(marked, path, "csv", order_by, num_files, mode, CSV_WRITE_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with a fixed schema."""
-    return (
+    written = (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("escape", '"')
         .option("nullValue", "\\N")
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return _each_text(written, lambda c: F.when(c.rlike(r"^\\\\+N$"), F.substr(c, F.lit(2))).otherwise(c))

@@ -84,3 +84,10 @@ def test_sample_equals_python_selection(spark, sf01):
     want_clicks = sorted(r.impression_id for r in clicks.select("impression_id").collect()
                          if _python_keeps(r.impression_id, 0.25, 3))
     assert sorted(r.impression_id for r in s_clicks.select("impression_id").collect()) == want_clicks
+
+
+def test_small_apps_are_counted_within_five_percent(spark):
+    shown = spark.range(60_000).select((F.col("id") % 3000).alias("app_id"), F.pmod(F.xxhash64("id"), F.lit(15)).alias("advertiser_id"))
+    exact = shown.groupBy("app_id").agg(F.countDistinct("advertiser_id").alias("exact"))
+    off = approx_distinct_advertisers(shown).join(exact, "app_id").where(F.abs(F.col("estimated_advertisers") - F.col("exact")) > 0.05 * F.col("exact"))
+    assert off.count() == 0

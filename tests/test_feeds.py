@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from adrank.schemas import FEED_FILES
 from adrank.sources import feeds
@@ -74,3 +75,14 @@ def test_report_counts_records_and_complete_ones(feed):
     assert report[3] == (True, 0, 0)
     assert report[9] == (False, 0, 0)
     assert report[21] == (True, 6, 2)
+
+
+def test_only_standard_json_is_well_formed(spark):
+    # Made-up bodies; the first five are damaged on purpose.
+    bad = ["[{'id': 'a'}]", '[{"revenue": +INF}]', '[{"revenue": INF}]', '[{"revenue": -INF}]', '[{"revenue": +1}]']
+    good = ['[{"revenue": NaN}]', '[{"revenue": -Infinity}]', '[{"revenue": 1e+2}]', '[{"id": "+INF \\" + \'x\'"}]', "[]"]
+    rows = [(i, "clicks", f"p{i}", body) for i, body in enumerate(bad + good)]
+    files = spark.createDataFrame(rows, "file_id long, feed string, path string, body string").withColumn(
+        "received_at", F.lit("2026-03-02 00:00:00").cast("timestamp"))
+    report = {r.file_id: r.well_formed for r in feeds.feed_file_report(files).collect()}
+    assert report == {i: i >= len(bad) for i in range(len(rows))}

@@ -95,3 +95,10 @@ def test_command_line_feed_and_json_jobs(spark, sf001, scratch_dir):
         .json(jobs.lines_path(json_out))
     expected = runs.recommend_advertisers(spark, sf001)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_ingest_job_runs_again_after_a_stop_between_its_writes(spark, sf001, scratch_dir):
+    feed, out = tables.feed_files(spark, sf001), os.path.join(scratch_dir, "again")
+    want = sorted(map(str, jobs.run_ingest_job(spark, feed, "clicks", os.path.join(scratch_dir, "once")).collect()))
+    spark.range(3).write.parquet(f"{out}/quarantine")
+    assert sorted(map(str, jobs.run_ingest_job(spark, feed, "clicks", out).collect())) == want

@@ -19,62 +19,42 @@ def test_missing_path_fails(spark, scratch_dir):
         read_json(spark, f"{scratch_dir}/no-such-folder")
 
 
-def test_drop_incomplete_drops_null_rows(spark):
-    df = spark.createDataFrame([(1,), (2,), (None,), (4,), (None,)], "numbers int")
-    assert drop_incomplete(df).count() == 3
+def test_incomplete_rows_lack_a_value_or_have_nan(spark):
+    rows = [("a", 0.0), ("b", None), (None, 3.5), ("c", float("nan")), ("", float("-inf"))]
+    df = spark.createDataFrame(rows, "name string, amount double")
+    assert sorted(r.name for r in drop_incomplete(df).collect()) == ["", "a"]
+    assert sorted(r.name for r in drop_incomplete(df, subset=["name"]).collect()) == ["", "a", "b", "c"]
 
 
-def test_drop_incomplete_drops_nan(spark):
-    df = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (float("inf"),)], "x double")
-    assert sorted(r.x for r in drop_incomplete(df).collect()) == [1.0, float("inf")]
+def test_join_multiplies_repeated_keys_and_skips_nulls(spark):
+    left = spark.createDataFrame([("k",), ("k",), ("K",), (None,)], "own string")
+    right = spark.createDataFrame([("k",), ("k",), ("k",), (None,), ("z",)], "other string")
+    assert [tuple(r) for r in join_on(left, right, "own", "other").collect()] == [("k", "k")] * 6
 
 
-def test_drop_incomplete_subset_ignores_sparse_column(spark):
-    df = spark.createDataFrame([(1, 1), (2, None)], "a int, x int")
-    assert drop_incomplete(df).count() == 1
-    assert drop_incomplete(df, subset=["a"]).count() == 2
+def test_top_n_follows_the_rank_column(spark):
+    df = spark.range(1, 8).withColumnRenamed("id", "rank")
+    assert [top_n(df, n).count() for n in (-1, 0, 3, 7, 50)] == [0, 0, 3, 7, 7]
 
 
-def test_join_keeps_both_key_columns(spark):
-    left = spark.createDataFrame([(1,), (2,), (None,), (4,), (None,)], "numbers int")
-    right = spark.createDataFrame([(1,), (2,), (None,), (4,), (None,)], "ids int")
-    joined = join_on(left, right, "numbers", "ids")
-    assert joined.columns == ["numbers", "ids"]
-    assert joined.count() == 3
+def test_lists_without_a_rank_are_in_id_order(spark):
+    rows = [(seg, "BR", adv) for seg in (8, 9) for adv in (70, 5, 600 + seg)]
+    df = spark.createDataFrame(rows, "app_id long, country_code string, advertiser_id long")
+    out = collect_ordered(df, ["app_id", "country_code"], "advertiser_id", alias="ids").collect()
+    assert {r.app_id: r.ids for r in out} == {8: [5, 70, 608], 9: [5, 70, 609]}
 
 
-def test_top_n_keeps_ranks_up_to_n(spark):
-    df = spark.createDataFrame([(1,), (12,), (22,), (4,), (55,)], "rank int")
-    assert top_n(df, 2).count() == 1
-    assert top_n(df, 4).count() == 2
-    assert top_n(df, 0).count() == 0
+def test_ranks_start_anew_in_every_group(spark):
+    df = spark.createDataFrame([("x", 0.5), ("x", 9.0), ("y", 2.0), ("x", 4.0)], "team string, points double")
+    ranked = {(r.team, r.points): r.rank for r in with_rank(df, ["team"], [F.desc("points")]).collect()}
+    assert ranked == {("x", 9.0): 1, ("x", 4.0): 2, ("x", 0.5): 3, ("y", 2.0): 1}
 
 
-def test_collect_without_rank_sorts_by_id(spark):
-    df = spark.createDataFrame([(1, "US", 4), (1, "US", 2), (1, "US", 3)],
-                               "app_id int, country_code string, advertiser_id int")
-    out = collect_ordered(df, ["app_id", "country_code"], "advertiser_id",
-                          alias="recommended_advertiser_ids").collect()
-    assert [tuple(r) for r in out] == [(1, "US", [2, 3, 4])]
-
-
-def test_rank_over_a_given_window(spark):
-    df = spark.createDataFrame([(1, 22), (1, 33), (12, 14)], "id int, price int")
-    ranked = with_rank(df, ["id"], [F.asc("price")])
-    assert sorted(tuple(r) for r in ranked.collect()) == [(1, 22, 1), (1, 33, 2), (12, 14, 1)]
-    assert dict(ranked.dtypes)["rank"] == "int"
-
-
-def test_rate_is_revenue_per_matched_row(spark):
-    df = spark.createDataFrame(
-        [(1, "US", 2, "asd", 2.0), (1, "US", 2, "xxx", 4.0), (1, "US", 4, "abc", 10.0)],
-        "app_id int, country_code string, advertiser_id int, impression_id string, revenue double",
-    )
-    rates = with_rate(revenue_totals(df))
-    assert rates.columns == ["app_id", "country_code", "advertiser_id",
-                             "impression_count", "total_revenue", "rate"]
-    got = sorted(tuple(r) for r in rates.select("app_id", "country_code", "advertiser_id", "rate").collect())
-    assert got == [(1, "US", 2, 3.0), (1, "US", 4, 10.0)]
+def test_rate_is_total_revenue_over_pairs(spark):
+    rows = [(3, "FR", 11, r) for r in (0.25, 0.25, 1.0)] + [(3, "FR", 12, -0.5)]
+    df = spark.createDataFrame(rows, "app_id long, country_code string, advertiser_id long, revenue double")
+    rates = {r.advertiser_id: (r.impression_count, r.total_revenue, r.rate) for r in with_rate(revenue_totals(df)).collect()}
+    assert rates == {11: (3, 1.5, 0.5), 12: (1, -0.5, -0.5)}
 
 
 def test_rate_of_zero_count_is_null(spark):

@@ -115,4 +115,4 @@ def test_flagship_plan_shape(spark, sf01):
     plan = recs._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
-    assert plan.count("Exchange hashpartitioning") <= 4
+    assert plan.count("Exchange hashpartitioning") <= 5

@@ -9,6 +9,24 @@ from adrank.plans.reference_sql import available, reference_sql
 from compare import assert_same
 
 
+#: Jobs whose result is that of another query, written somewhere and read back.
+SAME_RESULT = {
+    "export_recommendations_json_lines": "recommend_advertisers",
+    "export_recommendations_json_array": "recommend_advertisers",
+    "recommend_tables_job": "recommend_advertisers",
+    "stream_recommend_advertisers": "recommend_advertisers",
+    "write_rates_table": "advertiser_rates",
+    "stream_advertiser_rates": "advertiser_rates",
+    "cumulative_rates_upsert": "advertiser_rates",
+    "stream_ingest_impression_files": "ingest_impression_files",
+}
+
+
+@pytest.mark.parametrize("name", SAME_RESULT)
+def test_job_returns_the_result_of_its_query(spark, sf01, name):
+    assert_same(getattr(runs, name)(spark, sf01), sf01, reference_sql(SAME_RESULT[name]))
+
+
 @pytest.mark.parametrize("name", [n for n in available() if hasattr(runs, n)])
 def test_query_matches_sql(spark, sf01, name):
     assert_same(getattr(runs, name)(spark, sf01), sf01, reference_sql(name))
