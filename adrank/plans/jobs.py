@@ -14,15 +14,18 @@ the interrupted attempt.  Jobs return the JSON-lines output read back.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adrank.functions.columns import utc_day
 from adrank.operators.cleaning import clean_inputs
 from adrank.plans.recommend import DEFAULT_N, recommend
 from adrank.schemas import CLICKS, IMPRESSIONS, RECOMMENDATIONS, SEGMENT
 from adrank.sources import feeds, sinks
 from adrank.sources.tables import read_json, read_table
-from adrank.storage import stage
+from adrank.storage import staged
 
 
 def lines_path(output: str) -> str:
@@ -99,14 +102,41 @@ def run_ingest_job(
     ``mode="errorifexists"`` to refuse that.
     Returns the records table read back.
     """
-    parsed = stage(feeds.parsed_current_files(feed_files, feed, allow_json_lines), "ingest-parsed")
     base = output.rstrip("/")
-    sinks.write_table(parsed.where(~F.col("well_formed")).select("file_id", "feed", "path", "body"),
-                      f"{base}/quarantine", mode=mode)
-    sinks.write_table(feeds.records_of(parsed, feed), f"{base}/records", mode=mode)
+    with staged(feeds.parsed_current_files(feed_files, feed, allow_json_lines), "ingest-parsed") as parsed:
+        malformed = parsed.where(~F.col("well_formed")).select("file_id", "feed", "path", "body")
+        sinks.write_table(malformed, f"{base}/quarantine", mode=mode)
+        sinks.write_table(feeds.records_of(parsed, feed), f"{base}/records", mode=mode)
     return spark.read.parquet(f"{base}/records")
 
 
+def run_ingest_feeds_job(spark: SparkSession, feed_files: DataFrame, output: str) -> DataFrame:
+    """Ingest both feeds below ``output`` and report what each day brought.
+
+    Each feed gets the record and quarantine tables of :func:`run_ingest_job`
+    in a folder of its own.  Returns one row per feed and UTC day on which
+    current files were received, counted from the written tables:
+    ``loaded_files``, ``quarantined_files`` and ``records``.  Every table is
+    replaced as a whole, so running the job again gives the same result.
+    """
+    reports = []
+    for feed in feeds.FEED_RECORDS:
+        base = f"{output.rstrip('/')}/{feed}"
+        records = run_ingest_job(spark, feed_files, feed, base).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+        quarantined = spark.read.parquet(f"{base}/quarantine").select("file_id", F.lit(1).alias("bad"))
+        files = feeds.current_files(feed_files.select("file_id", "feed", "path", "received_at"), feed)
+        reports.append(
+            files.join(records, "file_id", "left").join(quarantined, "file_id", "left")
+            .groupBy("feed", utc_day("received_at").alias("day"))
+            .agg(
+                F.count_if(F.col("bad").isNull()).alias("loaded_files"),
+                F.count("bad").alias("quarantined_files"),
+                F.coalesce(F.sum("rows"), F.lit(0).cast("bigint")).alias("records"),
+            )
+        )
+    return reports[0].unionByName(reports[1])
+
+
 def run_feed_job(
     spark: SparkSession,
     feed_files: DataFrame,
@@ -127,22 +157,23 @@ def run_feed_job(
     folder; the quarantine and the records are both read from that stage.
     """
     quarantine = quarantine or f"{output.rstrip('/')}/quarantine"
-    staged = {
-        feed: stage(feeds.parsed_current_files(feed_files, feed), f"feed-job-{feed}")
-        for feed in ("impressions", "clicks")
-    }
-    listing = ["file_id", "feed", "path", "body"]
-    malformed = staged["impressions"].where(~F.col("well_formed")).select(*listing).unionByName(
-        staged["clicks"].where(~F.col("well_formed")).select(*listing)
-    )
-    current = feeds.current_file_ids(feed_files.select("path", "received_at", "file_id"))
-    sinks.write_table(
-        malformed.join(current, "file_id", "left_semi"),
-        quarantine,
-    )
-    impressions, clicks = clean_inputs(
-        feeds.records_of(staged["impressions"], "impressions"),
-        feeds.records_of(staged["clicks"], "clicks"),
-    )
-    recs = recommend(impressions, clicks, n, clean=False)
-    return write_recommendations(recs, output, num_files)
+    with ExitStack() as stack:
+        parsed = {
+            feed: stack.enter_context(staged(feeds.parsed_current_files(feed_files, feed), f"feed-job-{feed}"))
+            for feed in ("impressions", "clicks")
+        }
+        listing = ["file_id", "feed", "path", "body"]
+        malformed = parsed["impressions"].where(~F.col("well_formed")).select(*listing).unionByName(
+            parsed["clicks"].where(~F.col("well_formed")).select(*listing)
+        )
+        current = feeds.current_file_ids(feed_files.select("path", "received_at", "file_id"))
+        sinks.write_table(
+            malformed.join(current, "file_id", "left_semi"),
+            quarantine,
+        )
+        impressions, clicks = clean_inputs(
+            feeds.records_of(parsed["impressions"], "impressions"),
+            feeds.records_of(parsed["clicks"], "clicks"),
+        )
+        recs = recommend(impressions, clicks, n, clean=False)
+        return write_recommendations(recs, output, num_files)

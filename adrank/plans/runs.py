@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from adrank.operators import approx, cleaning, matching, quality, rates, summaries
 from adrank.operators.ranking import collect_ordered
-from adrank.plans import jobs
+from adrank.plans import history, jobs
 from adrank.plans import recommend as rec
 from adrank.plans.upsert import RatesLedger, not_yet_applied, run_daily_upsert
 from adrank.schemas import CLICKS, FEED_FILES, IMPRESSIONS, RECOMMENDATIONS, SEGMENT
@@ -351,3 +351,19 @@ def stream_recommend_by_day_watermark(spark: SparkSession, base_dir: str, root:
 def advertiser_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily revenue per click of every advertiser key beside its previous active day's."""
     return rates.rate_trend(rates.daily_advertiser_rates(*_clean_logs(spark, base_dir)))
+
+
+def backtest_recommendations(spark: SparkSession, base_dir: str, n: int = rec.DEFAULT_N) -> DataFrame:
+    """Each day's clicks and revenue, and the part that the lists known before it would have caught."""
+    return history.backtest(*_clean_logs(spark, base_dir), n)
+
+
+def predict_next_day_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted and actual revenue per click of every advertiser key on the latest day."""
+    return history.predict_next_day(*_clean_logs(spark, base_dir))
+
+
+def ingest_feeds_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Load both feeds into record and quarantine tables; report files and records per day."""
+    output = output or fresh_dir(spark, "ingest-feeds")
+    return jobs.run_ingest_feeds_job(spark, tables.feed_files(spark, base_dir), output)
