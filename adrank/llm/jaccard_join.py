@@ -203,7 +203,7 @@ def near_duplicates(
     docs: DataFrame,
     threshold: float = 0.8,
     width: int = 5,
-    recall: float = 0.999,
+    recall: float = 0.9999,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
