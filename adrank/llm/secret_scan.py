@@ -116,16 +116,18 @@ def with_features(found: DataFrame, dictionary: frozenset[str]) -> DataFrame:
     return found.withColumn("features", array_to_vector(computed(*texts)))
 
 
-def train_forest(labelled: DataFrame, dictionary: frozenset[str], max_rows: int = 20_000, trees: int = 30) -> RandomForestClassificationModel:
+def train_forest(labelled: DataFrame, dictionary: frozenset[str], max_rows: int = 20_000, trees: int = 30) -> RandomForestClassificationModel | None:
     """Fit the forest on at most ``max_rows`` labelled findings, drawn by a hash above that.
 
     ``labelled`` has the columns of ``candidates`` except ``doc_id``, and
-    ``label``: 1 for a secret, 0 for a false positive.
+    ``label``: 1 for a secret, 0 for a false positive.  None without labelled rows.
     """
     rows = labelled.where("label is not null").orderBy(F.xxhash64("value", "before", "after", "path"), "label").limit(max_rows)
     data = stage(
         with_features(rows, dictionary).select("features", F.col("label").cast("double").alias("label")), "secret-features"
     )
+    if data.isEmpty():
+        return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=5, featureSubsetStrategy="onethird")
     return forest.fit(data)
 
@@ -140,9 +142,9 @@ def scan(
 ) -> DataFrame:
     """Secrets in all texts: ``doc_id``, ``start``, ``length``, ``secret`` and ``score``.
 
-    The forest learns from ``labelled`` (see ``train_forest``), which needs at
-    least one row of either label.  Findings that it scores below
-    ``threshold`` are removed as false positives.
+    The forest learns from ``labelled`` (see ``train_forest``).  Findings that
+    it scores below ``threshold`` are removed as false positives.  Without a
+    labelled secret to learn from, every candidate scores 0.
 
     Null and empty texts have no findings; a null path is an empty one.
     Repeated rows and null ids report their findings each.  Other columns are
@@ -151,9 +153,10 @@ def scan(
     dictionary = frequent_words(docs, text_col)
     forest = train_forest(labelled, dictionary)
     found = with_features(stage(candidates(docs, id_col, text_col, path_col), "secret-candidates"), dictionary)
-    score = vector_to_array("probability")[1]
+    scored = forest.transform(found) if forest else found
+    score = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)) if forest else F.lit(0.0)
     return (
-        forest.transform(found)
+        scored
         .select("doc_id", "start", F.length("value").alias("length"), F.col("value").alias("secret"), score.alias("score"))
         .where(F.col("score") >= threshold)
     )

@@ -46,3 +46,9 @@ def test_odd_rows(spark):
     got = sorted(str(r.doc_id) for r in scan(documents(spark, odd), labelled).collect())
     assert got == ["3", "4", "4", "None"]
     assert scan(documents(spark, odd).limit(0), labelled).collect() == []
+
+
+def test_without_labelled_secrets_nothing_is_found(spark):
+    docs, labelled = documents(spark, [(1, "0f" * 16)]), findings(spark, 1, 50)
+    assert scan(docs, labelled.where("label = 0")).collect() == []
+    assert scan(docs, labelled.limit(0)).collect() == []
