@@ -4,11 +4,16 @@ This is a chosen-path join.  Every text's set of shingles is summarised by
 minimum hashes, each of which is one shingle drawn at random from the set, and
 two sets draw the same one with a probability equal to their similarity.
 Texts are split recursively by the shingles they draw: texts that draw the
-same ones share a path and stay in one bucket.  Buckets that are small enough
-are compared pair by pair on the full sets.  One run can separate a similar
+same ones share a path and stay in one bucket.  One run can separate a similar
 pair, so several runs with other draws are made, as many as the wanted recall
 takes.
 
+The runs find most similar texts again and again.  Buckets are therefore
+compared by the short lists of draws first, which joins likely partners into
+groups, and the full sets are compared pair by pair once per group.  Groups
+that are too large for that are dealt into parts; afterwards only those of
+their buckets are compared whose texts are not yet in one class.
+
 Texts with one and the same set of shingles take part once.
 """
 
@@ -94,14 +99,26 @@ def sketch(docs: DataFrame, id_col: str, text_col: str, width: int, draws: int)
     )
 
 
+def deal(large: DataFrame) -> DataFrame:
+    """Cut nodes (``node``, ``doc_id`` and the node's ``size``) into parts of bounded size: ``node``, ``doc_id``.
+
+    Texts are dealt at random, and the same few pivots join every part, so that
+    texts of different parts meet through a pivot.
+    """
+    parts = F.ceil(F.col("size") / (BUCKET_SIZE // 2))
+    pivot = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(F.col("size") / PIVOTS)) == 0
+    own = F.array(F.pmod(F.xxhash64("doc_id", "node"), parts))
+    dealt = F.when(pivot, F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(own)
+    return large.select("node", "doc_id", F.explode(dealt).alias("part")).select(F.xxhash64("node", "part").alias("node"), "doc_id")
+
+
 def buckets(drawn: DataFrame, runs: int, draws: int) -> DataFrame:
     """Split texts by the shingles they draw: rows of ``node`` and ``doc_id``, two texts a node or more.
 
     A node with more than BUCKET_SIZE texts is split again by two further
     draws, each of which gives a child node.  Texts that still share a larger
-    node after MAX_SPLITS splits are very alike.  They are dealt into parts at
-    random, and the same few pivots join every part, so that texts of
-    different parts meet through a pivot.
+    node after MAX_SPLITS splits are very alike, and are dealt into parts.
+    Buckets with the same texts are given once.
     """
     starts = [
         F.xxhash64(F.lit(run), *(F.col("drawn")[run * FIRST_DRAWS + i] for i in range(FIRST_DRAWS))) for run in range(runs)
@@ -117,15 +134,7 @@ def buckets(drawn: DataFrame, runs: int, draws: int) -> DataFrame:
         if sizes.where(F.col("size") > BUCKET_SIZE).isEmpty():
             break
         if split == MAX_SPLITS:
-            parts = F.ceil(F.col("size") / (BUCKET_SIZE // 2))
-            pivot = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(F.col("size") / PIVOTS)) == 0
-            own = F.array(F.pmod(F.xxhash64("doc_id", "node"), parts))
-            dealt = F.when(pivot, F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(own)
-            done.append(
-                large.select("node", "doc_id", F.explode(dealt).alias("part")).select(
-                    F.xxhash64("node", "part").alias("node"), "doc_id"
-                )
-            )
+            done.append(deal(large))
         else:
             choice = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(draws)).cast("int") for i in range(2)]
             child = [F.xxhash64("node", c, F.get("drawn", c)) for c in choice]
@@ -133,7 +142,49 @@ def buckets(drawn: DataFrame, runs: int, draws: int) -> DataFrame:
     joined = done[0]
     for more in done[1:]:
         joined = joined.union(more)
-    return joined
+    groups = joined.groupBy("node").agg(F.array_sort(F.collect_set("doc_id")).alias("ids"))
+    groups = stage(groups.where(F.size("ids") > 1).select("ids").distinct(), "buckets-groups")
+    return groups.select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("doc_id"))
+
+
+def first_connected(similar: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that links lead to."""
+    label = np.arange(len(similar))
+    while True:
+        after = np.where(similar, label, len(similar)).min(axis=1)
+        after = after[after]
+        if (after == label).all():
+            return label
+        label = after
+
+
+def likely_links(members: DataFrame, drawn: DataFrame, draws: int, threshold: float) -> DataFrame:
+    """Pairs ``doc_id``, ``linked`` that join the texts of each bucket which draw enough shingles in common.
+
+    A pair at the threshold shares ``threshold * draws`` draws on average.
+    Half of that is asked for, which it misses less than once in 10,000 times.
+    """
+    groups = members.join(drawn, "doc_id").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("doc_id", "drawn"))).alias("texts"))
+    least = math.ceil(threshold * draws / 2)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, linked = [], []
+            for row in range(len(batch)):
+                own = batch.column(0)[row].values
+                values = batch.column(1)[row].values.flatten().to_numpy(zero_copy_only=False).reshape(len(own), draws)
+                common = np.zeros((len(own), len(own)), np.int16)
+                for draw in values.T:
+                    common += draw[:, None] == draw
+                first = first_connected(common >= least)
+                found = np.flatnonzero(first != np.arange(len(own)))
+                ids.append(own.take(pa.array(found)))
+                linked.append(own.take(pa.array(first[found])))
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(linked)], ["doc_id", "linked"])
+
+    kind = drawn.schema["doc_id"].dataType.simpleString()
+    return groups.select("texts.doc_id", "texts.drawn").mapInArrow(run, f"doc_id {kind}, linked {kind}")
 
 
 def compare(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -152,21 +203,11 @@ def compare(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.nd
         common += cells @ cells.T
     similar = common >= threshold * (sizes[:, None] + sizes - common) - 1e-6
     np.fill_diagonal(similar, True)
-    label = np.arange(count)
-    while True:
-        after = np.where(similar, label, count).min(axis=1)
-        after = after[after]
-        if (after == label).all():
-            return label, similar.sum(axis=1) - 1
-        label = after
+    return first_connected(similar), similar.sum(axis=1) - 1
 
 
 def bucket_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Compare each bucket's texts: ``doc_id``, the smallest ``linked`` one it is connected to, its ``links`` there."""
-    groups = members.groupBy("node").agg(F.array_sort(F.collect_set("doc_id")).alias("ids"))
-    # Runs mostly find the same small groups again; each is compared once.
-    groups = groups.where(F.size("ids") > 1).select("ids").distinct().select(F.xxhash64("ids").alias("bucket"), "ids")
-    members = stage(groups, "buckets-groups").select("bucket", F.explode("ids").alias("doc_id"))
     # Most texts are in no group.  A table of the members' hash cells, never more than
     # CELLS rows, keeps the sets of nearly all of those out of the shuffle below, which is
     # a merge join at every size because the members outgrow a broadcast.
@@ -174,7 +215,7 @@ def bucket_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataF
     near = sets.select("*", cell).join(F.broadcast(members.select(cell).distinct()), "cell", "left_semi")
     filled = (
         members.join(near.drop("cell").hint("merge"), "doc_id")
-        .groupBy("bucket")
+        .groupBy("node")
         .agg(F.sort_array(F.collect_set(F.struct("doc_id", "shingles"))).alias("texts"))
         .select("texts.doc_id", "texts.shingles")
     )
@@ -199,6 +240,28 @@ def bucket_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataF
     return filled.mapInArrow(run, f"doc_id {kind}, linked {kind}, links bigint")
 
 
+def class_links(drawn: DataFrame, sets: DataFrame, runs: int, draws: int, threshold: float) -> DataFrame:
+    """Links between similar texts, as ``bucket_links`` gives them, that join every class of near duplicates."""
+    members = buckets(drawn, runs, draws)
+    likely = stage(components(likely_links(members, drawn, draws, threshold)), "likely-groups")
+    grouped = likely.union(likely.select("component", "component").distinct()).toDF("doc_id", "first")
+    sizes = stage(likely.groupBy(F.col("component").alias("first")).agg((F.count(F.lit(1)) + 1).alias("size")), "likely-sizes")
+    sized = stage(grouped.join(sizes, "first").select(F.xxhash64("first").alias("node"), "doc_id", "size"), "likely-members")
+    large = sized.where(F.col("size") > BUCKET_SIZE)
+    once = sized.where(F.col("size") <= BUCKET_SIZE).select("node", "doc_id").union(deal(large))
+    found = stage(bucket_links(stage(once, "groups-once"), sets, threshold), "links")
+    if large.isEmpty():
+        return found
+
+    # Parts of a large group can leave similar texts apart.  Its buckets tell which, where they hold several classes.
+    classes = components(found.join(large, "doc_id", "left_semi").select("doc_id", "linked")).toDF("doc_id", "class")
+    labelled = stage(large.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class")), "large-classes")
+    inside = members.join(labelled, "doc_id")
+    apart = stage(inside.groupBy("node").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("node"), "open-buckets")
+    again = stage(inside.select("node", "doc_id").join(apart, "node", "left_semi"), "open-members")
+    return stage(found.union(bucket_links(again, sets, threshold)), "links-all")
+
+
 def near_duplicates(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -214,8 +277,8 @@ def near_duplicates(
     white space.  Returns ``doc_id``, ``class_id`` (the smallest id that links
     lead to), ``copies`` (documents with the same set of shingles, itself
     included) and ``links``: texts with another set that are similar to it.
-    ``links`` is counted inside buckets, so for classes of more than
-    BUCKET_SIZE different texts it is a lower bound, while the class is whole.
+    ``links`` is counted inside groups, so for groups of more than BUCKET_SIZE
+    different texts it is a lower bound, while the class is whole.
 
     A text of fewer words than ``width`` has one shingle, all its words.  Texts
     without words, null ones included, are classes of their own.  Rows that
@@ -234,7 +297,7 @@ def near_duplicates(
         .join(copies.select("digest", F.col("first_id").alias("doc_id")), ["digest", "doc_id"], "left_semi")
         .select("doc_id", "drawn")
     )
-    found = stage(bucket_links(buckets(drawn, runs, draws), sketches.select("doc_id", "shingles"), threshold), "links")
+    found = class_links(stage(drawn, "drawn"), sketches.select("doc_id", "shingles"), runs, draws, threshold)
     classes = components(found.select("doc_id", "linked"))
     degrees = found.groupBy("doc_id").agg(F.max("links").alias("links"))
     labels = stage(
