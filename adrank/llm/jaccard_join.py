@@ -99,6 +99,16 @@ def sketch(docs: DataFrame, id_col: str, text_col: str, width: int, draws: int)
     )
 
 
+def near(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``texts`` without nearly all of those that are not among ``members``, ready to be joined to them.
+
+    Most texts are in no group.  A table of the members' hash cells, never more
+    than CELLS rows, keeps them out of the join's shuffle.
+    """
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("cell")
+    return texts.select("*", cell).join(F.broadcast(members.select(cell).distinct()), "cell", "left_semi").drop("cell")
+
+
 def deal(large: DataFrame) -> DataFrame:
     """Cut nodes (``node``, ``doc_id`` and the node's ``size``) into parts of bounded size: ``node``, ``doc_id``.
 
@@ -126,19 +136,19 @@ def buckets(drawn: DataFrame, runs: int, draws: int) -> DataFrame:
     nodes = drawn.select("doc_id", F.explode(F.array(*starts)).alias("node"))
     done = []
     for split in range(MAX_SPLITS + 1):
-        nodes = stage(nodes, "buckets-nodes")
         sizes = stage(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "buckets-sizes")
-        sized = nodes.join(sizes, "node")
+        sized = stage(nodes.join(sizes, "node"), "buckets-nodes")
         done.append(sized.where(F.col("size") <= BUCKET_SIZE).select("node", "doc_id"))
         large = sized.where(F.col("size") > BUCKET_SIZE)
-        if sizes.where(F.col("size") > BUCKET_SIZE).isEmpty():
+        if large.isEmpty():
             break
         if split == MAX_SPLITS:
             done.append(deal(large))
         else:
             choice = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(draws)).cast("int") for i in range(2)]
             child = [F.xxhash64("node", c, F.get("drawn", c)) for c in choice]
-            nodes = large.join(drawn, "doc_id").select("doc_id", F.explode(F.array_distinct(F.array(*child))).alias("node"))
+            split_up = large.join(near(drawn, large), "doc_id")
+            nodes = stage(split_up.select("doc_id", F.explode(F.array_distinct(F.array(*child))).alias("node")), "buckets-children")
     joined = done[0]
     for more in done[1:]:
         joined = joined.union(more)
@@ -164,7 +174,7 @@ def likely_links(members: DataFrame, drawn: DataFrame, draws: int, threshold: fl
     A pair at the threshold shares ``threshold * draws`` draws on average.
     Half of that is asked for, which it misses less than once in 10,000 times.
     """
-    groups = members.join(drawn, "doc_id").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("doc_id", "drawn"))).alias("texts"))
+    groups = members.join(near(drawn, members), "doc_id").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("doc_id", "drawn"))).alias("texts"))
     least = math.ceil(threshold * draws / 2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,13 +218,9 @@ def compare(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.nd
 
 def bucket_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Compare each bucket's texts: ``doc_id``, the smallest ``linked`` one it is connected to, its ``links`` there."""
-    # Most texts are in no group.  A table of the members' hash cells, never more than
-    # CELLS rows, keeps the sets of nearly all of those out of the shuffle below, which is
-    # a merge join at every size because the members outgrow a broadcast.
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("cell")
-    near = sets.select("*", cell).join(F.broadcast(members.select(cell).distinct()), "cell", "left_semi")
+    # A merge join at every size, because the members outgrow a broadcast.
     filled = (
-        members.join(near.drop("cell").hint("merge"), "doc_id")
+        members.join(near(sets, members).hint("merge"), "doc_id")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set(F.struct("doc_id", "shingles"))).alias("texts"))
         .select("texts.doc_id", "texts.shingles")
@@ -259,6 +265,8 @@ def class_links(drawn: DataFrame, sets: DataFrame, runs: int, draws: int, thresh
     inside = members.join(labelled, "doc_id")
     apart = stage(inside.groupBy("node").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("node"), "open-buckets")
     again = stage(inside.select("node", "doc_id").join(apart, "node", "left_semi"), "open-members")
+    if again.isEmpty():
+        return found
     return stage(found.union(bucket_links(again, sets, threshold)), "links-all")
 
 
