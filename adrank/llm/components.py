@@ -18,6 +18,12 @@ def _to_smallest(links: DataFrame, name: str) -> DataFrame:
     return links.join(least, "a").withColumn("least", F.least("a", "least"))
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every a of ``links`` (a, b) has a single b, which is not an a itself."""
+    ends = links.union(links.select("b", "b")).groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("most"))
+    return ends.where("least < most").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest vertex of each vertex's component: columns ``vertex`` and ``component``.
 
@@ -28,8 +34,7 @@ def components(links: DataFrame) -> DataFrame:
     first, second = links.columns
     now = links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
     now = stage(now.where(F.col(first) != F.col(second)).distinct(), "components")
-    before = None
-    while True:
+    while not _all_stars(now):
         # Large star: neighbours above a vertex move to the smallest vertex it knows.
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_smallest(both, "components-large").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -38,7 +43,4 @@ def components(links: DataFrame) -> DataFrame:
         small = _to_smallest(large, "components-small")
         moved = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         now = stage(moved.where("a != b").distinct(), "components")
-        state = now.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
-            return now.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
-        before = state
+    return now.select(F.col("a").alias("vertex"), F.col("b").alias("component"))

@@ -265,6 +265,7 @@ def class_links(drawn: DataFrame, sets: DataFrame, runs: int, draws: int, thresh
     inside = members.join(labelled, "doc_id")
     apart = stage(inside.groupBy("node").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("node"), "open-buckets")
     again = stage(inside.select("node", "doc_id").join(apart, "node", "left_semi"), "open-members")
+    found = found.join(labelled, "doc_id", "left").select("doc_id", F.coalesce("class", "linked").alias("linked"), "links")
     if again.isEmpty():
         return found
     return stage(found.union(bucket_links(again, sets, threshold)), "links-all")
