@@ -36,6 +36,8 @@ FIRST_DRAWS = 2
 BUCKET_SIZE = 400
 #: Further splits of a larger bucket before it is dealt into parts.
 MAX_SPLITS = 3
+#: Share of a bucket's texts in one child from which they are too alike to split.
+ALIKE = 0.8
 #: Texts of a dealt bucket that go to each of its parts.
 PIVOTS = 32
 #: Hash cells that mark the texts to compare; bounds the broadcast that carries them.
@@ -115,7 +117,7 @@ def deal(large: DataFrame) -> DataFrame:
     Texts are dealt at random, and the same few pivots join every part, so that
     texts of different parts meet through a pivot.
     """
-    parts = F.ceil(F.col("size") / (BUCKET_SIZE // 2))
+    parts = F.ceil(F.col("size") / BUCKET_SIZE)
     pivot = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(F.col("size") / PIVOTS)) == 0
     own = F.array(F.pmod(F.xxhash64("doc_id", "node"), parts))
     dealt = F.when(pivot, F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(own)
@@ -126,29 +128,31 @@ def buckets(drawn: DataFrame, runs: int, draws: int) -> DataFrame:
     """Split texts by the shingles they draw: rows of ``node`` and ``doc_id``, two texts a node or more.
 
     A node with more than BUCKET_SIZE texts is split again by two further
-    draws, each of which gives a child node.  Texts that still share a larger
-    node after MAX_SPLITS splits are very alike, and are dealt into parts.
-    Buckets with the same texts are given once.
+    draws, each of which gives a child node.  A child that is still large and
+    holds the share ALIKE of its parent's texts shows that these are very
+    alike, so that more splits would only repeat it.  It is dealt into parts,
+    as is any node that is still large after MAX_SPLITS splits.  Buckets with
+    the same texts are given once.
     """
     starts = [
         F.xxhash64(F.lit(run), *(F.col("drawn")[run * FIRST_DRAWS + i] for i in range(FIRST_DRAWS))) for run in range(runs)
     ]
-    nodes = drawn.select("doc_id", F.explode(F.array(*starts)).alias("node"))
+    nodes = drawn.select("doc_id", F.explode(F.array(*starts)).alias("node"), F.lit(None).cast("bigint").alias("parent_size"))
     done = []
     for split in range(MAX_SPLITS + 1):
         sizes = stage(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "buckets-sizes")
         sized = stage(nodes.join(sizes, "node"), "buckets-nodes")
         done.append(sized.where(F.col("size") <= BUCKET_SIZE).select("node", "doc_id"))
         large = sized.where(F.col("size") > BUCKET_SIZE)
+        alike = F.lit(split == MAX_SPLITS) | F.coalesce(F.col("size") >= F.col("parent_size") * ALIKE, F.lit(False))
+        done.append(deal(large.where(alike)))
+        large = large.where(~alike)
         if large.isEmpty():
             break
-        if split == MAX_SPLITS:
-            done.append(deal(large))
-        else:
-            choice = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(draws)).cast("int") for i in range(2)]
-            child = [F.xxhash64("node", c, F.get("drawn", c)) for c in choice]
-            split_up = large.join(near(drawn, large), "doc_id")
-            nodes = stage(split_up.select("doc_id", F.explode(F.array_distinct(F.array(*child))).alias("node")), "buckets-children")
+        choice = [F.pmod(F.xxhash64("node", F.lit(i)), F.lit(draws)).cast("int") for i in range(2)]
+        child = [F.xxhash64("node", c, F.get("drawn", c)) for c in choice]
+        split_up = large.join(near(drawn, large), "doc_id")
+        nodes = stage(split_up.select("doc_id", F.explode(F.array_distinct(F.array(*child))).alias("node"), F.col("size").alias("parent_size")), "buckets-children")
     joined = done[0]
     for more in done[1:]:
         joined = joined.union(more)
@@ -262,7 +266,7 @@ def class_links(drawn: DataFrame, sets: DataFrame, runs: int, draws: int, thresh
     # Parts of a large group can leave similar texts apart.  Its buckets tell which, where they hold several classes.
     classes = components(found.join(large, "doc_id", "left_semi").select("doc_id", "linked")).toDF("doc_id", "class")
     labelled = stage(large.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class")), "large-classes")
-    inside = members.join(labelled, "doc_id")
+    inside = stage(members.join(labelled, "doc_id"), "large-members")
     apart = stage(inside.groupBy("node").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("node"), "open-buckets")
     again = stage(inside.select("node", "doc_id").join(apart, "node", "left_semi"), "open-members")
     found = found.join(labelled, "doc_id", "left").select("doc_id", F.coalesce("class", "linked").alias("linked"), "links")
