@@ -291,7 +291,9 @@ def near_duplicates(
     lead to), ``copies`` (documents with the same set of shingles, itself
     included) and ``links``: texts with another set that are similar to it.
     ``links`` is counted inside groups, so for groups of more than BUCKET_SIZE
-    different texts it is a lower bound, while the class is whole.
+    different texts it is a lower bound.  ``recall`` is the share of pairs at
+    the threshold that are met.  Beside a large group of very alike texts, one
+    that is similar to a single other text can be missed more often.
 
     A text of fewer words than ``width`` has one shingle, all its words.  Texts
     without words, null ones included, are classes of their own.  Rows that
