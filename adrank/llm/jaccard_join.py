@@ -10,9 +10,9 @@ takes.
 
 The runs find most similar texts again and again.  Buckets are therefore
 compared by the short lists of draws first, which joins likely partners into
-groups, and the full sets are compared pair by pair once per group.  Groups
-that are too large for that are dealt into parts; afterwards only those of
-their buckets are compared whose texts are not yet in one class.
+groups, and the full sets are compared pair by pair once per group.  What is
+too large for one task, bucket or group, is cut into blocks, and every pair of
+blocks is compared by a task of its own.
 
 Texts with one and the same set of shingles take part once.
 """
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,12 @@ from adrank.storage import stage
 
 #: Draws that every run's paths start with.
 FIRST_DRAWS = 2
-#: Texts up to which a bucket is compared pair by pair.
+#: Texts up to which a bucket is compared in one piece, and of a block on average.
 BUCKET_SIZE = 400
-#: Further splits of a larger bucket before it is dealt into parts.
+#: Further splits of a larger bucket before it is cut into blocks.
 MAX_SPLITS = 3
 #: Share of a bucket's texts in one child from which they are too alike to split.
 ALIKE = 0.8
-#: Texts of a dealt bucket that go to each of its parts.
-PIVOTS = 32
 #: Hash cells that mark the texts to compare; bounds the broadcast that carries them.
 CELLS = 1 << 20
 #: Cells of the shingle matrix that one comparison holds at a time.
@@ -111,41 +110,55 @@ def near(texts: DataFrame, members: DataFrame) -> DataFrame:
     return texts.select("*", cell).join(F.broadcast(members.select(cell).distinct()), "cell", "left_semi").drop("cell")
 
 
-def deal(large: DataFrame) -> DataFrame:
-    """Cut nodes (``node``, ``doc_id`` and the node's ``size``) into parts of bounded size: ``node``, ``doc_id``.
+def comparisons(members: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    """What to compare at once so that all texts of a node meet: ``doc_id`` and ``column`` as arrays, and ``cut``.
 
-    Texts are dealt at random, and the same few pivots join every part, so that
-    texts of different parts meet through a pivot.
+    ``members`` has ``node``, ``doc_id`` and the node's ``size``.  With ``cut``
+    0 all texts of the arrays are compared with one another.  Otherwise the
+    first ``cut`` texts are one block of a large node and the others another
+    one, and only pairs across the cut are meant.  So every pair of a node's
+    texts is compared once.
     """
+    # A merge join at every size, because the members outgrow a broadcast.
+    filled = lambda some: some.join(near(texts, some).hint("merge"), "doc_id")
+    gathered = F.sort_array(F.collect_set(F.struct("doc_id", column))).alias("texts")
+    whole = filled(members.where(F.col("size") <= BUCKET_SIZE)).groupBy("node").agg(gathered).select("texts", F.lit(0).alias("cut"))
+
     parts = F.ceil(F.col("size") / BUCKET_SIZE)
-    pivot = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(F.col("size") / PIVOTS)) == 0
-    own = F.array(F.pmod(F.xxhash64("doc_id", "node"), parts))
-    dealt = F.when(pivot, F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(own)
-    return large.select("node", "doc_id", F.explode(dealt).alias("part")).select(F.xxhash64("node", "part").alias("node"), "doc_id")
+    dealt = members.where(F.col("size") > BUCKET_SIZE).select("node", "doc_id", parts.alias("parts"), F.pmod(F.xxhash64("doc_id", "node"), parts).alias("part"))
+    blocks = filled(dealt).groupBy("node", "parts", "part").agg(gathered)
+    met = blocks.select("node", "part", "texts", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
+    pairs = (
+        met.groupBy("node", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .agg(F.collect_list("texts").alias("blocks"))
+        .where((F.col("low") == F.col("high")) | (F.size("blocks") == 2))
+        .select(F.flatten("blocks").alias("texts"), F.when(F.col("low") == F.col("high"), 0).otherwise(F.size(F.col("blocks")[0])).alias("cut"))
+    )
+    return whole.union(pairs).select("texts.doc_id", f"texts.{column}", "cut")
 
 
 def buckets(drawn: DataFrame, runs: int, draws: int) -> DataFrame:
-    """Split texts by the shingles they draw: rows of ``node`` and ``doc_id``, two texts a node or more.
+    """Split texts by the shingles they draw: rows of ``node``, ``doc_id`` and the node's ``size``, which is 2 or more.
 
     A node with more than BUCKET_SIZE texts is split again by two further
     draws, each of which gives a child node.  A child that is still large and
     holds the share ALIKE of its parent's texts shows that these are very
-    alike, so that more splits would only repeat it.  It is dealt into parts,
-    as is any node that is still large after MAX_SPLITS splits.  Buckets with
-    the same texts are given once.
+    alike, so that more splits would only repeat it.  It stays a large bucket,
+    as does any node that is still large after MAX_SPLITS splits.  Other
+    buckets with the same texts are given once.
     """
     starts = [
         F.xxhash64(F.lit(run), *(F.col("drawn")[run * FIRST_DRAWS + i] for i in range(FIRST_DRAWS))) for run in range(runs)
     ]
     nodes = drawn.select("doc_id", F.explode(F.array(*starts)).alias("node"), F.lit(None).cast("bigint").alias("parent_size"))
-    done = []
+    small, kept = [], []
     for split in range(MAX_SPLITS + 1):
         sizes = stage(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "buckets-sizes")
         sized = stage(nodes.join(sizes, "node"), "buckets-nodes")
-        done.append(sized.where(F.col("size") <= BUCKET_SIZE).select("node", "doc_id"))
+        small.append(sized.where(F.col("size") <= BUCKET_SIZE).select("node", "doc_id"))
         large = sized.where(F.col("size") > BUCKET_SIZE)
         alike = F.lit(split == MAX_SPLITS) | F.coalesce(F.col("size") >= F.col("parent_size") * ALIKE, F.lit(False))
-        done.append(deal(large.where(alike)))
+        kept.append(large.where(alike).select("node", "doc_id", "size"))
         large = large.where(~alike)
         if large.isEmpty():
             break
@@ -153,19 +166,19 @@ def buckets(drawn: DataFrame, runs: int, draws: int) -> DataFrame:
         child = [F.xxhash64("node", c, F.get("drawn", c)) for c in choice]
         split_up = large.join(near(drawn, large), "doc_id")
         nodes = stage(split_up.select("doc_id", F.explode(F.array_distinct(F.array(*child))).alias("node"), F.col("size").alias("parent_size")), "buckets-children")
-    joined = done[0]
-    for more in done[1:]:
-        joined = joined.union(more)
-    groups = joined.groupBy("node").agg(F.array_sort(F.collect_set("doc_id")).alias("ids"))
+    groups = reduce(DataFrame.union, small).groupBy("node").agg(F.array_sort(F.collect_set("doc_id")).alias("ids"))
     groups = stage(groups.where(F.size("ids") > 1).select("ids").distinct(), "buckets-groups")
-    return groups.select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("doc_id"))
+    distinct = groups.select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("doc_id"), F.size("ids").cast("bigint").alias("size"))
+    return reduce(DataFrame.union, kept, distinct)
 
 
 def first_connected(similar: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row that links lead to."""
-    label = np.arange(len(similar))
+    """For each row and then each column of a matrix of links, the first of them all that links lead to."""
+    rows, total = len(similar), sum(similar.shape)
+    label = np.arange(total)
     while True:
-        after = np.where(similar, label, len(similar)).min(axis=1)
+        below = np.minimum(label[rows:], np.where(similar, label[:rows, None], total).min(axis=0))
+        after = np.concatenate([np.minimum(label[:rows], np.where(similar, below, total).min(axis=1)), below])
         after = after[after]
         if (after == label).all():
             return label
@@ -178,7 +191,6 @@ def likely_links(members: DataFrame, drawn: DataFrame, draws: int, threshold: fl
     A pair at the threshold shares ``threshold * draws`` draws on average.
     Half of that is asked for, which it misses less than once in 10,000 times.
     """
-    groups = members.join(near(drawn, members), "doc_id").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("doc_id", "drawn"))).alias("texts"))
     least = math.ceil(threshold * draws / 2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,10 +199,12 @@ def likely_links(members: DataFrame, drawn: DataFrame, draws: int, threshold: fl
             for row in range(len(batch)):
                 own = batch.column(0)[row].values
                 values = batch.column(1)[row].values.flatten().to_numpy(zero_copy_only=False).reshape(len(own), draws)
-                common = np.zeros((len(own), len(own)), np.int16)
-                for draw in values.T:
-                    common += draw[:, None] == draw
-                first = first_connected(common >= least)
+                cut = batch.column(2)[row].as_py()
+                above, beside = values[: cut or None].T, values[cut:].T
+                common = np.zeros((above.shape[1], beside.shape[1]), np.int16)
+                for one, other in zip(above, beside, strict=True):
+                    common += one[:, None] == other
+                first = first_connected(common >= least)[: len(own)]
                 found = np.flatnonzero(first != np.arange(len(own)))
                 ids.append(own.take(pa.array(found)))
                 linked.append(own.take(pa.array(first[found])))
@@ -198,14 +212,17 @@ def likely_links(members: DataFrame, drawn: DataFrame, draws: int, threshold: fl
                 yield pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(linked)], ["doc_id", "linked"])
 
     kind = drawn.schema["doc_id"].dataType.simpleString()
-    return groups.select("texts.doc_id", "texts.drawn").mapInArrow(run, f"doc_id {kind}, linked {kind}")
+    return comparisons(members, drawn, "drawn").mapInArrow(run, f"doc_id {kind}, linked {kind}")
+
 
+def compare(sets: list[np.ndarray], threshold: float, cut: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, the first one it is connected to by similar pairs, and how many sets are similar to it.
 
-def compare(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each set, the first one it is connected to by similar pairs, and how many sets are similar to it."""
+    With a ``cut``, only pairs of one of the first ``cut`` sets and one of the others count.
+    """
     count, sizes = len(sets), np.array([len(s) for s in sets], float)
     values, places, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = np.zeros((count, count))
+    common = np.zeros((cut or count, count - cut))
     owner = np.repeat(np.arange(count), sizes.astype(int))
     column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[places]
     owner, column = owner[column >= 0], column[column >= 0]
@@ -214,28 +231,24 @@ def compare(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.nd
         here = (column >= first) & (column < first + width)
         cells = np.zeros((count, min(width, int(column.max()) + 1 - first)), np.float32)
         cells[owner[here], column[here] - first] = 1
-        common += cells @ cells.T
-    similar = common >= threshold * (sizes[:, None] + sizes - common) - 1e-6
+        common += cells[: cut or None] @ cells[cut:].T
+    similar = common >= threshold * (sizes[: cut or None, None] + sizes[cut:] - common) - 1e-6
+    if cut:
+        return first_connected(similar), np.concatenate([similar.sum(axis=1), similar.sum(axis=0)])
     np.fill_diagonal(similar, True)
-    return first_connected(similar), similar.sum(axis=1) - 1
+    return first_connected(similar)[:count], similar.sum(axis=1) - 1
 
 
-def bucket_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Compare each bucket's texts: ``doc_id``, the smallest ``linked`` one it is connected to, its ``links`` there."""
-    # A merge join at every size, because the members outgrow a broadcast.
-    filled = (
-        members.join(near(sets, members).hint("merge"), "doc_id")
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_set(F.struct("doc_id", "shingles"))).alias("texts"))
-        .select("texts.doc_id", "texts.shingles")
-    )
+def group_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Compare each group's texts: ``doc_id``, a ``linked`` one it is connected to, and its ``links`` there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, linked, links = [], [], []
             for row in range(len(batch)):
                 own = batch.column(0)[row].values
-                first, degree = compare([np.frombuffer(s.as_buffer(), np.uint32) for s in batch.column(1)[row].values], threshold)
+                texts = [np.frombuffer(s.as_buffer(), np.uint32) for s in batch.column(1)[row].values]
+                first, degree = compare(texts, threshold, batch.column(2)[row].as_py())
                 found = np.flatnonzero(degree > 0)
                 ids.append(own.take(pa.array(found)))
                 linked.append(own.take(pa.array(first[found])))
@@ -247,32 +260,16 @@ def bucket_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataF
                 )
 
     kind = sets.schema["doc_id"].dataType.simpleString()
-    return filled.mapInArrow(run, f"doc_id {kind}, linked {kind}, links bigint")
+    return comparisons(members, sets, "shingles").mapInArrow(run, f"doc_id {kind}, linked {kind}, links bigint")
 
 
 def class_links(drawn: DataFrame, sets: DataFrame, runs: int, draws: int, threshold: float) -> DataFrame:
-    """Links between similar texts, as ``bucket_links`` gives them, that join every class of near duplicates."""
-    members = buckets(drawn, runs, draws)
-    likely = stage(components(likely_links(members, drawn, draws, threshold)), "likely-groups")
+    """Links between similar texts, as ``group_links`` gives them, that join every class of near duplicates."""
+    likely = stage(components(likely_links(buckets(drawn, runs, draws), drawn, draws, threshold)), "likely-groups")
     grouped = likely.union(likely.select("component", "component").distinct()).toDF("doc_id", "first")
     sizes = stage(likely.groupBy(F.col("component").alias("first")).agg((F.count(F.lit(1)) + 1).alias("size")), "likely-sizes")
-    sized = stage(grouped.join(sizes, "first").select(F.xxhash64("first").alias("node"), "doc_id", "size"), "likely-members")
-    large = sized.where(F.col("size") > BUCKET_SIZE)
-    once = sized.where(F.col("size") <= BUCKET_SIZE).select("node", "doc_id").union(deal(large))
-    found = stage(bucket_links(stage(once, "groups-once"), sets, threshold), "links")
-    if large.isEmpty():
-        return found
-
-    # Parts of a large group can leave similar texts apart.  Its buckets tell which, where they hold several classes.
-    classes = components(found.join(large, "doc_id", "left_semi").select("doc_id", "linked")).toDF("doc_id", "class")
-    labelled = stage(large.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class")), "large-classes")
-    inside = stage(members.join(labelled, "doc_id"), "large-members")
-    apart = stage(inside.groupBy("node").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most").select("node"), "open-buckets")
-    again = stage(inside.select("node", "doc_id").join(apart, "node", "left_semi"), "open-members")
-    found = found.join(labelled, "doc_id", "left").select("doc_id", F.coalesce("class", "linked").alias("linked"), "links")
-    if again.isEmpty():
-        return found
-    return stage(found.union(bucket_links(again, sets, threshold)), "links-all")
+    members = stage(grouped.join(sizes, "first").select(F.xxhash64("first").alias("node"), "doc_id", "size"), "likely-members")
+    return stage(group_links(members, sets, threshold), "links")
 
 
 def near_duplicates(
@@ -290,15 +287,13 @@ def near_duplicates(
     white space.  Returns ``doc_id``, ``class_id`` (the smallest id that links
     lead to), ``copies`` (documents with the same set of shingles, itself
     included) and ``links``: texts with another set that are similar to it.
-    ``links`` is counted inside groups, so for groups of more than BUCKET_SIZE
+    ``links`` is counted inside blocks, so for groups of more than BUCKET_SIZE
     different texts it is a lower bound.  ``recall`` is the share of pairs at
-    the threshold that are met.  Beside a large group of very alike texts, one
-    that is similar to a single other text can be missed more often.
+    the threshold that are met.
 
     A text of fewer words than ``width`` has one shingle, all its words.  Texts
     without words, null ones included, are classes of their own.  Rows that
-    repeat an id count as one document with several texts.  A row without an
-    id takes the class of its text's copies, or else null.  Other columns are
+    repeat an id count as one document with several texts.  A row without an id takes the class of its text's copies, or else null.  Other columns are
     not read.  An empty table gives an empty result.
     """
     runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**FIRST_DRAWS))

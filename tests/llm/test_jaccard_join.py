@@ -52,9 +52,8 @@ def test_classes_and_links_equal_brute_force(spark):
     assert all(r.links <= links[r.doc_id] for r in got)
 
 
-def test_large_groups_are_split_and_dealt(spark, monkeypatch):
+def test_large_groups_are_split_and_cut(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BUCKET_SIZE", 12)
-    monkeypatch.setattr(jaccard_join, "PIVOTS", 4)
     rng = random.Random(5)
     words = vocabulary(rng, 3000)
     base = sentence(rng, words, 300)
@@ -64,6 +63,25 @@ def test_large_groups_are_split_and_dealt(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in near_duplicates(documents(spark, rows)).collect()} == label
 
 
+def test_every_pair_of_a_large_group_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BUCKET_SIZE", 12)
+    rng = random.Random(6)
+    words = vocabulary(rng, 3000)
+    # A star: each copy is similar to the original, but hardly any to another copy.
+    base = sentence(rng, words, 300)
+    rows = [(0, base)] + [(i, edited(rng, words, base, 6)) for i in range(1, 120)]
+    # A template whose texts are about 0.7 alike, some of them with one near copy.
+    template = sentence(rng, words, 250)
+    for i in range(1000, 1120):
+        rows.append((i, f"{template} {sentence(rng, words, 45)}"))
+        if i % 4 == 0:
+            rows.append((i + 1000, edited(rng, words, rows[-1][1], 2)))
+    label, _ = brute_force(rows)
+    assert sum(label[i] == 0 for i in range(120)) > 100 and len(set(label.values())) > 80
+    got = near_duplicates(documents(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in got} == label
+
+
 def test_missing_and_repeated_ids_and_empty_table(spark):
     text = "a b c d e f g"
     docs = documents(spark, [(None, text), (7, text), (7, text), (None, "other words here"), (8, None), (None, None)])
