@@ -240,7 +240,7 @@ def compare(sets: list[np.ndarray], threshold: float, cut: int = 0) -> tuple[np.
 
 
 def group_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Compare each group's texts: ``doc_id``, a ``linked`` one it is connected to, and its ``links`` there."""
+    """Compare each group's texts: ``doc_id``, a ``linked`` one it is connected to, and its ``links``, to be added up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -287,13 +287,12 @@ def near_duplicates(
     white space.  Returns ``doc_id``, ``class_id`` (the smallest id that links
     lead to), ``copies`` (documents with the same set of shingles, itself
     included) and ``links``: texts with another set that are similar to it.
-    ``links`` is counted inside blocks, so for groups of more than BUCKET_SIZE
-    different texts it is a lower bound.  ``recall`` is the share of pairs at
-    the threshold that are met.
+    ``recall`` is the share of pairs at the threshold that are met.
 
     A text of fewer words than ``width`` has one shingle, all its words.  Texts
     without words, null ones included, are classes of their own.  Rows that
-    repeat an id count as one document with several texts.  A row without an id takes the class of its text's copies, or else null.  Other columns are
+    repeat an id count as one document with several texts, whose links are
+    added up.  A row without an id takes the class of its text's copies, or else null.  Other columns are
     not read.  An empty table gives an empty result.
     """
     runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**FIRST_DRAWS))
@@ -309,7 +308,7 @@ def near_duplicates(
     )
     found = class_links(stage(drawn, "drawn"), sketches.select("doc_id", "shingles"), runs, draws, threshold)
     classes = components(found.select("doc_id", "linked"))
-    degrees = found.groupBy("doc_id").agg(F.max("links").alias("links"))
+    degrees = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
     labels = stage(
         degrees.join(classes, degrees["doc_id"] == classes["vertex"], "left").select(
             F.col("doc_id").alias("first_id"), F.coalesce("component", "doc_id").alias("class_id"), "links"

@@ -76,10 +76,10 @@ def test_every_pair_of_a_large_group_is_compared(spark, monkeypatch):
         rows.append((i, f"{template} {sentence(rng, words, 45)}"))
         if i % 4 == 0:
             rows.append((i + 1000, edited(rng, words, rows[-1][1], 2)))
-    label, _ = brute_force(rows)
+    label, links = brute_force(rows)
     assert sum(label[i] == 0 for i in range(120)) > 100 and len(set(label.values())) > 80
     got = near_duplicates(documents(spark, rows)).collect()
-    assert {r.doc_id: r.class_id for r in got} == label
+    assert {r.doc_id: (r.class_id, r.links) for r in got} == {i: (label[i], links[i]) for i in label}
 
 
 def test_missing_and_repeated_ids_and_empty_table(spark):
