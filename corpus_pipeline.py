@@ -5,8 +5,9 @@ keeps, with their columns; the last one returns the training batches.  ``run``
 writes every stage's result and reads it again for the next one, so a lost
 executor never takes the pipeline back further than the stage it is in.
 
-Rows without a doc_id are kept or dropped by the same rules as all others.
-Rows that repeat a doc_id share one decision.
+The first stage gives every row a key of its own, which the next ones decide
+by and the last one leaves out.  So each row is kept or dropped by its own text,
+also when it has no doc_id or repeats one.  Of copies, the first row stays.
 """
 
 from __future__ import annotations
@@ -23,31 +24,36 @@ from adrank.llm.toxicity import score, train
 from adrank.storage import stage
 
 
+#: Column with each row's own key.
+KEY = "row_key"
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in the single column of ``dropped``."""
-    names = dropped.toDF("dropped_id")
-    return docs.join(stage(names, "dropped-documents"), docs["doc_id"].eqNullSafe(F.col("dropped_id")), "left_anti")
+    """``docs`` without the rows whose key is in the single column of ``dropped``."""
+    return docs.join(stage(dropped.toDF("dropped_key"), "dropped-documents"), docs[KEY] == F.col("dropped_key"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that the toxicity model, trained on all labelled ones, scores below 0.5."""
+    """Documents that the toxicity model, trained on all labelled ones, scores below 0.5, with their keys."""
+    # Written once, because the keys would change with the way the table is read.
+    docs = stage(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed-documents")
     model = train(docs, table(spark, base_dir, "labels"), label_col="toxic")
-    return without(docs, score(docs, model).where("score >= 0.5").select("doc_id"))
+    return without(docs, score(docs, model, id_col=KEY).where("score >= 0.5").select("doc_id"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of every group of equal texts."""
-    return without(docs, exact_duplicates(docs).where("not kept").select("doc_id"))
+    return without(docs, exact_duplicates(docs, id_col=KEY).where("not kept").select("doc_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of every class of near duplicates."""
-    return without(docs, near_duplicates(docs).where("doc_id != class_id").select("doc_id"))
+    return without(docs, near_duplicates(docs, id_col=KEY).where("doc_id != class_id").select("doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without a passage of ten words from the benchmark."""
-    return without(docs, find_passages(docs, table(spark, base_dir, "benchmark")).select("doc_id"))
+    return without(docs, find_passages(docs, table(spark, base_dir, "benchmark"), id_col=KEY).select("doc_id"))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
