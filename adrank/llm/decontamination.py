@@ -56,9 +56,9 @@ def passages(items: DataFrame, id_col: str, text_col: str, length: int) -> DataF
 
 
 def postings(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every position (from 0) at which a document has one of ``terms``."""
+    """Every position (from 0) at which a document has one of ``terms``; ``text_hash`` tells rows with one id apart."""
     found = docs.select(
-        F.col(id_col).alias("doc_id"), F.posexplode(words(F.lower(F.col(text_col)))).alias("position", "term")
+        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(words(F.lower(F.col(text_col)))).alias("position", "term")
     )
     return found.join(broadcast_if_small(terms, BROADCAST_ROWS), "term")
 
@@ -75,7 +75,7 @@ def rarest_terms(terms: DataFrame, frequencies: DataFrame, keep: int) -> DataFra
 def candidate_starts(index: DataFrame, anchors: DataFrame, slack: int) -> DataFrame:
     """Intersect the shifted posting lists of each passage's rarest terms.
 
-    Returns ``doc_id``, ``passage`` and ``start``.  With ``slack`` above 0,
+    Returns ``doc_id``, ``text_hash``, ``passage`` and ``start``.  With ``slack`` above 0,
     starts are cells of ``slack + 1`` words, and each posting enters its own
     cell and the next, so that shifts differing by up to ``slack`` meet.
     """
@@ -89,36 +89,28 @@ def candidate_starts(index: DataFrame, anchors: DataFrame, slack: int) -> DataFr
     else:
         shifted = shifted.where("start >= 0")
     return (
-        shifted.groupBy("doc_id", "passage", "start")
+        shifted.groupBy("doc_id", "text_hash", "passage", "start")
         .agg(F.max("needed").alias("needed"), F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("rank"))).alias("seen"))
         .where(F.bit_count("seen") == F.col("needed"))
-        .select("doc_id", "passage", "start")
+        .select("doc_id", "text_hash", "passage", "start")
     )
 
 
-def find_passages(
+def checked_documents(
     docs: DataFrame,
     items: DataFrame,
-    length: int = 10,
-    slack: int = 0,
-    anchors: int = 2,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    item_id_col: str = "item_id",
-    item_text_col: str = "text",
+    length: int,
+    slack: int,
+    anchors: int,
+    id_col: str,
+    text_col: str,
+    item_id_col: str,
+    item_text_col: str,
+    how: str,
 ) -> DataFrame:
-    """Documents that contain a passage of an item.
+    """Each document's ``doc_id``, ``n_words``, ``n_hit`` and ``item_ids``, by its own text.
 
-    Returns one row per such document: ``doc_id``, ``n_hit`` (words inside any
-    match) and ``item_ids`` (items with a match, distinct).  With ``slack`` 0 a
-    match is the exact phrase.  Otherwise it is a stretch of ``length + 2 *
-    slack`` words or fewer around a place where the rarest terms keep their
-    order up to ``slack`` words, and that has every term of the passage.
-
-    Null texts have no words, so they match nothing and are never found; items
-    without words are left out.  Matches of an item without an id count in
-    ``n_hit`` only.  Rows that repeat an id are found or not each by its own
-    text.  Other columns are not read.
+    ``how`` is "left" for all documents, or "inner" for those with a candidate.
     """
     wanted = stage(passages(items, item_id_col, item_text_col, length), "passages")
     terms = wanted.select("passage", F.posexplode("terms").alias("offset", "term")).distinct()
@@ -133,7 +125,7 @@ def find_passages(
     candidates = stage(
         candidate_starts(index, starts_from, slack)
         .join(broadcast_if_small(phrases, BROADCAST_ROWS), "passage")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(F.collect_list(F.struct("start", "length", "phrase", "terms", "item_ids")).alias("candidates")),
         "passage-candidates",
     )
@@ -147,44 +139,69 @@ def find_passages(
         matches = lambda c, w: F.translate(
             F.array_join(F.slice(w, c["start"] + 1, c["length"]), " "), UPPER, LOWER
         ) == c["phrase"]
+    own = docs.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("own_text"), F.xxhash64(text_col).alias("own_hash"))
     found = (
-        docs.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("own_text"))
-        .join(candidates, F.col("own_id").eqNullSafe(F.col("doc_id")))
-        .select("doc_id", "candidates", words(F.col("own_text")).alias("own_words"))
+        own.join(candidates, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")), how)
+        .select("own_id", "candidates", words(F.col("own_text")).alias("own_words"))
         .select(
-            "doc_id",
-            F.size("own_words").alias("n_words"),
-            F.filter("candidates", lambda c: matches(c, F.col("own_words"))).alias("matches"),
+            F.col("own_id").alias("doc_id"),
+            F.size("own_words").cast("bigint").alias("n_words"),
+            F.coalesce(F.filter("candidates", lambda c: matches(c, F.col("own_words"))), F.array()).alias("matches"),
         )
-        .where(F.size("matches") > 0)
     )
     covered = F.transform(
-        "matches", lambda m: F.sequence(first(m), F.least(first(m) + span(m), F.col("n_words")) - 1)
+        "matches", lambda m: F.sequence(first(m), F.least(first(m) + span(m), F.col("n_words").cast("int")) - 1)
     )
     return found.select(
         "doc_id",
+        "n_words",
         F.size(F.array_distinct(F.flatten(covered))).cast("bigint").alias("n_hit"),
         F.array_distinct(F.flatten(F.transform("matches", lambda m: m["item_ids"]))).alias("item_ids"),
     )
 
 
+def find_passages(
+    docs: DataFrame,
+    items: DataFrame,
+    length: int = 10,
+    slack: int = 0,
+    anchors: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_id_col: str = "item_id",
+    item_text_col: str = "text",
+) -> DataFrame:
+    """Documents that contain a passage of an item.
+
+    Returns one row per such document: ``doc_id``, ``n_hit`` (words inside any
+    match) and ``item_ids`` (items with a match, distinct).  With ``slack`` 0 a
+    match is the exact phrase.  Otherwise it is a stretch of ``length + 2 *
+    slack`` words or fewer around a place where the rarest terms keep their
+    order up to ``slack`` words, and that has every term of the passage.
+
+    Null texts have no words, so they match nothing and are never found; items
+    without words are left out.  Matches of an item without an id count in
+    ``n_hit`` only.  Rows that repeat an id are found or not each by its own
+    text.  Other columns are not read.
+    """
+    found = checked_documents(docs, items, length, slack, anchors, id_col, text_col, item_id_col, item_text_col, "inner")
+    return found.where("n_hit > 0").select("doc_id", "n_hit", "item_ids")
+
+
 def contamination_report(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
     """One row per document: how much of it is benchmark text, and of which items.
 
     ``items_sha256`` is the SHA-256 of the found items' ids, sorted as strings
-    and joined by commas.  A document without words has no hits.
+    and joined by commas.  A document without words has no hits.  Rows that
+    repeat an id or have none are reported each by its own text.
     """
-    found = stage(find_passages(docs, items, length), "contaminated").withColumnRenamed("doc_id", "found_id")
-    ids = F.array_sort(F.transform(F.coalesce("item_ids", F.array().cast("array<bigint>")), lambda i: i.cast("string")))
-    return (
-        docs.select("doc_id", F.size(words(F.col("text"))).cast("bigint").alias("n_words"))
-        .join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-        .select(
-            "doc_id",
-            "n_words",
-            F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
-            F.size(ids).cast("bigint").alias("n_items"),
-            F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
-            F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated"),
-        )
+    found = checked_documents(docs, items, length, 0, 2, "doc_id", "text", "item_id", "text", "left")
+    ids = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(ids).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
     )

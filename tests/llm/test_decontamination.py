@@ -64,6 +64,14 @@ def test_repeated_and_missing_ids(spark):
     assert {r.doc_id for r in find_passages(docs, benchmark).collect()} == {5, 6, None}
 
 
+def test_report_judges_every_row_by_its_own_text(spark):
+    benchmark = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id bigint, text string")
+    texts = ["x a b c d e f g h i j", "a b c d e f g h i j", "nothing", None]
+    docs = documents(spark, [(i, text) for i in (5, None) for text in texts])
+    got = sorted((str(r.doc_id), r.n_words, r.n_hit, r.contaminated) for r in contamination_report(docs, benchmark).collect())
+    assert got == [(i, *row) for i in ("5", "None") for row in [(0, 0, False), (1, 0, False), (10, 10, True), (11, 10, True)]]
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "a b")], "item_id bigint, text string")
     docs = documents(spark, [(5, "a b")])
