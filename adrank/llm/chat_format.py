@@ -24,18 +24,22 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
 
     The hash is the exclusive or of one hash per turn, taken over the turn's
     number, role and text, so it grows with a running window and needs no
-    array of turns.  Two such hashes with different seeds make 128 bits.
+    array of turns.  Two such hashes with different seeds make 128 bits.  A
+    turn without a ``conv_id`` is the only one of its conversation.
     """
+    one = [F.xxhash64(F.lit(seed), "place", "role", "text") for seed in (1, 2)]
+    single = turns.where("conv_id is null").withColumn("place", F.lit(1)).select(
+        "conv_id", "place", "role", "text", *(h.alias(f"prefix{i}") for i, h in enumerate(one)), F.lit(1).alias("turns")
+    )
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    placed = turns.withColumn("place", F.row_number().over(order))
+    placed = turns.where("conv_id is not null").withColumn("place", F.row_number().over(order))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    one = [F.xxhash64(F.lit(seed), "place", "role", "text") for seed in (1, 2)]
     longest = F.max("place").over(Window.partitionBy("conv_id"))
     return placed.select(
         "conv_id", "place", "role", "text",
         *(F.bit_xor(h).over(running).alias(f"prefix{i}") for i, h in enumerate(one)),
         longest.alias("turns"),
-    )
+    ).union(single)
 
 
 def rendered_turn(role: Column, text: Column, template: tuple[str, str, str] = TEMPLATE) -> Column:
@@ -59,9 +63,10 @@ def maximal_conversations(
 
     Exact repeats of a turn's row count once.  Different rows with one turn
     number are kept in order of role and text.  A null role or text is an empty
-    one, a null turn number comes first, and rows without a ``conv_id`` form
-    one conversation, which comes last among equal ones.  Other columns are not
-    read.  An empty table gives an empty result.
+    one, and a null turn number comes first.  Nothing tells which rows without a
+    ``conv_id`` belong together, so each is a conversation of one turn; it comes
+    last among equal ones.  Other columns are not read.  An empty table gives an
+    empty result.
     """
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
@@ -69,16 +74,23 @@ def maximal_conversations(
     prefixes = stage(turn_prefixes(turns), "turn-prefixes")
     whole = prefixes.where("place = turns")
     begun = prefixes.where("place < turns").select("place", "prefix0", "prefix1").distinct()
-    maximal = (
+    maximal = stage(
         whole.join(begun, ["place", "prefix0", "prefix1"], "left_anti")
         .groupBy("place", "prefix0", "prefix1")
         .agg(F.min("conv_id").alias("kept_id"), F.count(F.lit(1)).alias("snapshots"))
-        .select("kept_id", F.col("place").alias("turns"), "snapshots")
+        .select("kept_id", F.col("place").alias("turns"), "snapshots", "prefix0", "prefix1"),
+        "maximal-conversations",
     )
+    rendered = rendered_turn(F.col("role"), F.col("text"), template).alias("text")
     texts = (
-        prefixes.select("conv_id", "place", rendered_turn(F.col("role"), F.col("text"), template).alias("text"))
-        .join(maximal, F.col("conv_id").eqNullSafe(F.col("kept_id")))
+        prefixes.select("conv_id", "place", rendered)
+        .join(maximal.select("kept_id", "turns", "snapshots"), F.col("conv_id") == F.col("kept_id"))
         .groupBy("conv_id", "turns", "snapshots")
         .agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("parts"))
+        .select("conv_id", "turns", "snapshots", F.array_join("parts.text", "").alias("text"))
+    )
+    single = prefixes.where("conv_id is null").groupBy("prefix0", "prefix1").agg(F.first("role").alias("role"), F.first("text").alias("text"))
+    without_id = single.join(maximal.where("kept_id is null"), ["prefix0", "prefix1"]).select(
+        F.col("kept_id").alias("conv_id"), "turns", "snapshots", rendered
     )
-    return texts.select("conv_id", F.col("turns").cast("bigint"), "snapshots", F.array_join("parts.text", "").alias("text"))
+    return texts.union(without_id).withColumn("turns", F.col("turns").cast("bigint"))

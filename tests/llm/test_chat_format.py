@@ -44,3 +44,12 @@ def test_missing_values_ties_and_empty_table(spark):
     a = "<|turn|>user\na<|end|>\n"
     assert got == {1: (3, 1, "<|turn|>\nfirst<|end|>\n" + a + a.replace("\na", "\nb")), 2: (1, 2, a)}
     assert maximal_conversations(table(spark, rows).limit(0)).collect() == []
+
+
+def test_turns_without_an_id_are_not_merged(spark):
+    # Made-up turns; "a" begins a longer conversation, "b" was logged twice.
+    rows = [(None, 1, "user", "a"), (None, 1, "user", "b"), (None, 2, "user", "b"), (None, 2, "assistant", "c")]
+    rows += [(1, 1, "user", "a"), (1, 2, "assistant", "c")]
+    got = {(r.conv_id, r.turns, r.snapshots, r.text) for r in maximal_conversations(table(spark, rows)).collect()}
+    b, c = "<|turn|>user\nb<|end|>\n", "<|turn|>assistant\nc<|end|>\n"
+    assert got == {(1, 2, 1, b.replace("b", "a") + c), (None, 1, 2, b), (None, 1, 1, c)}
