@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrank.llm.chat_format import maximal_conversations
+from adrank.llm.collocations import collocations
 from adrank.llm.decontamination import contamination_report
 from adrank.llm.exact_dedup import exact_duplicates
 from adrank.llm.jaccard_join import near_duplicates
 from adrank.llm.line_dedup import remove_shared_lines
 from adrank.llm.packing import pack, word_count
+from adrank.llm.substring_dedup import remove_repeated_passages
+from adrank.llm.token_alignment import align_tokenizers
 from adrank.llm.token_counts import prefix_counts, token_count
 from adrank.llm.toxicity import score, train
 from adrank.sources.tables import table_path
@@ -79,3 +82,26 @@ def training_chats(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's group of equal texts and whether it is the one that stays."""
     return exact_duplicates(table(spark, base_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's size and digest without passages of 13 words that an earlier one has."""
+    kept = remove_repeated_passages(table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, base_dir: str, byte_tokenizer: str = "byte_bpe_50k.json", piece_tokenizer: str = "piece_bpe_32k.model"
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document.
+
+    Both are files in the folder that TOKENIZER_DIR names, or paths.
+    """
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    with open(os.path.join(folder, byte_tokenizer), encoding="utf-8") as a, open(os.path.join(folder, piece_tokenizer), "rb") as b:
+        return align_tokenizers(table(spark, base_dir, "documents"), a.read(), b.read())[1]
+
+
+def language_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in every language."""
+    return collocations(table(spark, base_dir, "documents"))
