@@ -31,6 +31,8 @@ from adrank.storage import stage
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Most words of a phrase.
 DEPTH = 4
+#: Texts whose words are counted together, which bounds a worker's memory.
+COUNTED_ROWS = 1000
 #: Stands between two pieces of a text; no word has this character.
 BREAK = "."
 #: Parts that a language's phrases are ranked in before the last ranking.
@@ -62,7 +64,7 @@ def word_and_pair_counts(texts: DataFrame, least: int) -> DataFrame:
     names = ["lang", "length", "key", "word", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, COUNTED_ROWS) for whole in batches for at in range(0, len(whole), COUNTED_ROWS)):
             hashes, rows = flat_lists(batch.column(2))
             langs, strings = batch.column(0), batch.column(1).flatten()
             real = np.flatnonzero(hashes)
@@ -93,7 +95,7 @@ def suffixes(texts: DataFrame, pairs: np.ndarray) -> DataFrame:
     columns = [f"w{i + 1}" for i in range(DEPTH)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, COUNTED_ROWS) for whole in batches for at in range(0, len(whole), COUNTED_ROWS)):
             hashes, rows = flat_lists(batch.column(0))
             at = neighbours(hashes, rows)
             at = at[passes(shared.value, mixed(hashes[at], hashes[at + 1]))]

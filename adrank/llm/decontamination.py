@@ -58,8 +58,10 @@ def passages(items: DataFrame, id_col: str, text_col: str, length: int) -> DataF
 def postings(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every position (from 0) at which a document has one of ``terms``; ``text_hash`` tells rows with one id apart."""
     found = docs.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(words(F.lower(F.col(text_col)))).alias("position", "term")
+        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode(words(F.col(text_col))).alias("position", "term")
     )
+    # Word by word, because some letters are lower-cased by what stands next to them.
+    found = found.withColumn("term", F.lower("term"))
     return found.join(broadcast_if_small(terms, BROADCAST_ROWS), "term")
 
 
@@ -182,7 +184,8 @@ def find_passages(
     Null texts have no words, so they match nothing and are never found; items
     without words are left out.  Matches of an item without an id count in
     ``n_hit`` only.  Rows that repeat an id are found or not each by its own
-    text.  Other columns are not read.
+    text.  Other columns are not read.  An empty table on either side gives an
+    empty result.
     """
     found = checked_documents(docs, items, length, slack, anchors, id_col, text_col, item_id_col, item_text_col, "inner")
     return found.where("n_hit > 0").select("doc_id", "n_hit", "item_ids")
@@ -193,7 +196,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, length: int = 10) ->
 
     ``items_sha256`` is the SHA-256 of the found items' ids, sorted as strings
     and joined by commas.  A document without words has no hits.  Rows that
-    repeat an id or have none are reported each by its own text.
+    repeat an id or have none are reported each by its own text.  An empty
+    table of documents gives an empty report.
     """
     found = checked_documents(docs, items, length, 0, 2, "doc_id", "text", "item_id", "text", "left")
     ids = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))

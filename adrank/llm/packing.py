@@ -107,7 +107,9 @@ def pack(
     documents each.  Repeated rows and null ids are packed like any other row.
     Other columns are not read.  An empty table gives an empty result.
     """
-    sized = stage(docs.select(F.col(id_col).alias("doc_id"), length.cast("bigint").alias("length")), "lengths")
+    sized = docs.select(F.col(id_col).alias("doc_id"), length.cast("bigint").alias("length"))
+    # Written once with a key for each row, so that rows that share an id are dealt apart.
+    sized = stage(sized.withColumn("row", F.monotonically_increasing_id()), "lengths")
     bins = (
         sized.groupBy(length_bin(F.col("length")).alias("bin"))
         .agg(F.max("length"), F.count(F.lit(1)), F.sum("length"))
@@ -127,9 +129,9 @@ def pack(
     room = F.greatest(F.lit(1), F.floor(F.lit(budget) / F.greatest(F.col("padded_length"), F.lit(1)))).cast("bigint")
     # A bucket may hold a large share of all documents, so it is dealt into parts of bounded size.
     dealt = sized.withColumn("padded_length", padded).withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", "length"), deals)
+        "part", F.pmod(F.xxhash64("row"), deals)
     )
-    order = Window.partitionBy("padded_length", "part").orderBy(F.xxhash64("doc_id"), "doc_id", "length")
+    order = Window.partitionBy("padded_length", "part").orderBy(F.xxhash64("row"))
     return (
         dealt.withColumn("place", F.row_number().over(order) - 1)
         .select(

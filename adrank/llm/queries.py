@@ -17,10 +17,10 @@ from adrank.llm.decontamination import contamination_report
 from adrank.llm.exact_dedup import exact_duplicates
 from adrank.llm.jaccard_join import near_duplicates
 from adrank.llm.line_dedup import remove_shared_lines
-from adrank.llm.packing import pack, word_count
+from adrank.llm.packing import pack
 from adrank.llm.substring_dedup import remove_repeated_passages
 from adrank.llm.token_alignment import align_tokenizers
-from adrank.llm.token_counts import prefix_counts, token_count
+from adrank.llm.token_counts import prefix_counts, token_count, token_length
 from adrank.llm.toxicity import score, train
 from adrank.sources.tables import table_path
 
@@ -32,6 +32,12 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def tokenizer_file(name: str) -> str:
+    """Content of a tokenizer's file: a path, or a name in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ.get("TOKENIZER_DIR", ""), name), encoding="utf-8") as file:
+        return file.read()
+
+
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's class of near duplicates and number of links."""
     return near_duplicates(table(spark, base_dir, "documents"))
@@ -52,8 +58,8 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's training batch, with lengths in words."""
-    return pack(table(spark, base_dir, "documents"), word_count(F.col("text")))
+    """Every document's training batch of 16,384 tokens or fewer."""
+    return pack(table(spark, base_dir, "documents"), token_length(F.col("text"), tokenizer_file("byte_bpe_50k.json")))
 
 
 def lines_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,12 +70,8 @@ def lines_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_token_counts(
     spark: SparkSession, base_dir: str, tokenizer: str = "byte_bpe_50k.json", limit: int = 1024
 ) -> DataFrame:
-    """Tokens of every document and whether they exceed ``limit``.
-
-    ``tokenizer`` is a file in the folder that TOKENIZER_DIR names, or a path.
-    """
-    with open(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer), encoding="utf-8") as file:
-        tables = prefix_counts(table(spark, base_dir, "documents"), file.read())
+    """Tokens of every document and whether they exceed ``limit``."""
+    tables = prefix_counts(table(spark, base_dir, "documents"), tokenizer_file(tokenizer), inside=False)
     counted = tables.select("doc_id", "n_bytes", token_count(F.col("tokens")).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
@@ -93,13 +95,9 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def tokenizer_alignment(
     spark: SparkSession, base_dir: str, byte_tokenizer: str = "byte_bpe_50k.json", piece_tokenizer: str = "piece_bpe_32k.model"
 ) -> DataFrame:
-    """How the tokens of two tokenizers line up in every document.
-
-    Both are files in the folder that TOKENIZER_DIR names, or paths.
-    """
-    folder = os.environ.get("TOKENIZER_DIR", "")
-    with open(os.path.join(folder, byte_tokenizer), encoding="utf-8") as a, open(os.path.join(folder, piece_tokenizer), "rb") as b:
-        return align_tokenizers(table(spark, base_dir, "documents"), a.read(), b.read())[1]
+    """How the tokens of two tokenizers line up in every document."""
+    with open(os.path.join(os.environ.get("TOKENIZER_DIR", ""), piece_tokenizer), "rb") as file:
+        return align_tokenizers(table(spark, base_dir, "documents"), tokenizer_file(byte_tokenizer), file.read())[1]
 
 
 def language_collocations(spark: SparkSession, base_dir: str) -> DataFrame:

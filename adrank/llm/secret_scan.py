@@ -21,9 +21,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adrank.llm.sampling import bounded_sample
 from adrank.storage import stage
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}")
+#: "=" only counts as padding at the end, so that NAME=value is two candidates.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}(?:={1,2}(?![A-Za-z0-9_+/=-]))?")
 #: Characters of context kept on either side of a candidate.
 CONTEXT = 40
 #: Hash buckets for the words beside a candidate, per side, and for parts of its path.
@@ -122,7 +124,8 @@ def train_forest(labelled: DataFrame, dictionary: frozenset[str], max_rows: int
     ``labelled`` has the columns of ``candidates`` except ``doc_id``, and
     ``label``: 1 for a secret, 0 for a false positive.  None without labelled rows.
     """
-    rows = labelled.where("label is not null").orderBy(F.xxhash64("value", "before", "after", "path"), "label").limit(max_rows)
+    known = labelled.where("label is not null")
+    rows = bounded_sample(known, F.xxhash64("value", "before", "after", "path"), max_rows, "label")
     data = stage(
         with_features(rows, dictionary).select("features", F.col("label").cast("double").alias("label")), "secret-features"
     )

@@ -1,6 +1,6 @@
 """Removing passages that an earlier document already has, with suffix automata.
 
-Every window of ``length`` words has an anchor: the three words in it whose
+Every window of ``length`` words has an anchor: the five words in it whose
 hash is smallest.  Equal windows have equal anchors, so a repeat of a window
 can only be found among the places that share its anchor.
 
@@ -32,7 +32,9 @@ from adrank.llm.ngram_filter import flat_lists, hash_filter, mixed, passes
 from adrank.storage import stage
 
 #: Words of an anchor.
-ANCHOR_WORDS = 3
+ANCHOR_WORDS = 5
+#: Bytes of a word's hash that a shard gets; they only tell apart words around one anchor.
+WORD_BYTES = 5
 #: Places of one anchor that a shard takes at most.
 SHARD_PLACES = 5_000
 #: The order of rows without an id: after all others.
@@ -44,6 +46,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
+def symbols(held: bytes) -> list[bytes]:
+    """The words of a stretch, each as the bytes of its hash."""
+    return [held[i : i + WORD_BYTES] for i in range(0, len(held), WORD_BYTES)]
+
+
 class SuffixAutomaton:
     """All substrings of the sequences added so far, each state with its transitions, link and length."""
 
@@ -108,8 +115,10 @@ def stretches(hashes: np.ndarray, rows: np.ndarray, length: int) -> tuple[np.nda
     windows = len(hashes) - length + 1
     if windows < 1:
         return (np.zeros(0, np.int64),) * 3
-    anchors = mixed(mixed(hashes[:-2], hashes[1:-1]), hashes[2:])
     span = length - ANCHOR_WORDS + 1
+    anchors = hashes[: windows + span - 1]
+    for i in range(1, ANCHOR_WORDS):
+        anchors = mixed(anchors, hashes[i : windows + span - 1 + i])
     place = np.lib.stride_tricks.sliding_window_view(anchors, span).argmin(axis=1) + np.arange(windows)
     whole = np.flatnonzero(rows[:windows] == rows[length - 1 :])
     if not len(whole):
@@ -148,7 +157,8 @@ def shared_stretches(texts: DataFrame, length: int, shared: np.ndarray, crowded:
             many = passes(filters.value[1], anchors)
             row_starts = np.searchsorted(rows, rows[first])
             few = ~many
-            held = [hashes[a : b + length].tobytes() for a, b in zip(first[few], last[few], strict=True)]
+            short = np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
+            held = [short[a * WORD_BYTES : (b + length) * WORD_BYTES] for a, b in zip(first[few].tolist(), last[few].tolist(), strict=True)]
             counts = (last - first + 1)[many]
             within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             single = np.repeat(first[many], counts) + within
@@ -190,11 +200,11 @@ def repeated_windows(found: DataFrame, length: int) -> DataFrame:
                     anchor, automaton, seen, waiting = key, SuffixAutomaton(), {}, deque()
                 earlier = seen.setdefault(held, place)
                 if earlier < place:
-                    out.append((row, start, start + len(held) // 8 - 1))
+                    out.append((row, start, start + len(held) // WORD_BYTES - 1))
                     continue
                 while waiting and waiting[0][0] < place:
-                    automaton.add(np.frombuffer(waiting.popleft()[1], np.int64).tolist())
-                for end, matched in enumerate(automaton.matching_statistics(np.frombuffer(held, np.int64).tolist())):
+                    automaton.add(symbols(waiting.popleft()[1]))
+                for end, matched in enumerate(automaton.matching_statistics(symbols(held))):
                     if matched >= length:
                         out.append((row, start + end - length + 1, start + end))
                 waiting.append((place, held))

@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adrank.llm.token_counts import byte_alphabet
 from adrank.storage import stage
 
 #: Where a text is cut: before a blank that follows something other than white space.
@@ -43,13 +44,6 @@ SHARED_PAIRS = 1 << 20
 PAIR = 1 << 32
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The characters that byte-level BPE writes bytes as: printable ones stand for themselves, others follow from 256."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(plain)]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Aligned(NamedTuple):
     """One stretch: token and group counts, the groups' ids as text, same-bytes links by A's id, and other links."""
 

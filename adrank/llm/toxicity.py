@@ -7,7 +7,8 @@ additive weights cannot express.
 
 Terms are hashed to a fixed number of buckets.  Most buckets say nothing about
 the label, and in a long text they would drown the few that do, so training
-keeps those with the strongest association (chi-squared) as features.
+keeps as features those with the strongest association (chi-squared), alone or
+beside another telling term.
 """
 
 from __future__ import annotations
@@ -17,11 +18,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrank.llm.sampling import bounded_sample
+
 #: Buckets that terms are hashed to.
 BUCKETS = 1 << 22
+#: Most telling terms whose partners are looked at.
+LEADS = 64
 
 
 def term_buckets(text: Column, buckets: int = BUCKETS) -> Column:
@@ -82,6 +87,31 @@ def fit_machine(
     return model
 
 
+def association(rate: Column) -> Column:
+    """How far the share of label 1 among ``n`` texts with ``hits`` is from ``rate``, in either direction (chi-squared)."""
+    expected = F.col("n") * rate
+    return (F.col("hits") - expected) ** 2 / F.greatest(expected * (1 - rate), F.lit(1e-9))
+
+
+def telling_terms(chosen: DataFrame, size: int, min_rows: int) -> list[int]:
+    """The ``size`` terms whose texts differ most from all texts in their share of label 1, strongest first."""
+    total, positive = chosen.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    counted = chosen.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("hits"))
+    ranked = counted.where(F.col("n") >= min_rows).orderBy(association(F.lit(positive / max(total, 1))).desc(), "term")
+    return [r.term for r in ranked.select("term").limit(size).collect()]
+
+
+def telling_partners(chosen: DataFrame, leads: list[int], size: int, min_rows: int) -> list[int]:
+    """The ``size`` terms that change most what one of ``leads`` says about a text, such as a group named beside an insult."""
+    led = chosen.select("label", "terms", F.explode(F.array_intersect("terms", F.lit(leads).cast("array<int>"))).alias("lead"))
+    pairs = led.select("label", "lead", F.explode("terms").alias("term")).groupBy("lead", "term").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("hits")
+    )
+    own = F.max(F.when(F.col("term") == F.col("lead"), F.col("hits") / F.col("n"))).over(Window.partitionBy("lead"))
+    strongest = pairs.withColumn("own", own).where(F.col("n") >= min_rows).groupBy("term").agg(F.max(association(F.col("own"))).alias("change"))
+    return [r.term for r in strongest.orderBy(F.desc("change"), "term").select("term").limit(size).collect()]
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -97,19 +127,18 @@ def train(
     ``labels`` has ``id_col`` and ``label_col`` (1 or 0).  The sample is drawn
     from it by a hash of the id, so it is small enough to be sent to the texts
     instead of moving them.  Equal texts count once, so that a text copied many
-    times cannot make its words look telling.  A feature is a bucket that at
-    least ``min_rows`` texts of the sample have and whose share is higher among
-    texts with label 1.
+    times cannot make its words look telling.  Half of the ``features`` are the
+    buckets that say most about the label, whichever way; the others change
+    most what one of those says.  Each is in ``min_rows`` texts of the sample at
+    least.
 
     Rows without an id or a label are left out; with no labelled text left,
     every text scores 0.5.
     """
-    drawn = (
-        labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-        .orderBy(F.xxhash64("id"), "id", "label")
-        .limit(max_rows)
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")
     )
+    drawn = bounded_sample(known, F.xxhash64("id"), max_rows, "id", "label")
     chosen = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .join(F.broadcast(drawn), "id")
@@ -119,20 +148,8 @@ def train(
         .persist()
     )
     try:
-        total, positive = chosen.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
-        counted = (
-            chosen.select("label", F.explode("terms").alias("term"))
-            .groupBy("term")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("hits"))
-            .where(F.col("n") >= min_rows)
-        )
-        expected = F.col("n") * F.lit(positive / max(total, 1))
-        telling = (
-            counted.where(F.col("hits") > expected)
-            .orderBy(((F.col("hits") - expected) ** 2 / expected).desc(), "term")
-            .limit(features)
-        )
-        known = np.sort(np.array([r.term for r in telling.select("term").collect()], dtype=np.int64))
+        alone = telling_terms(chosen, features // 2, min_rows)
+        known = np.union1d(alone, telling_partners(chosen, alone[:LEADS], features - len(alone), min_rows)).astype(np.int64)
         held = chosen.select(
             "label", F.array_intersect("terms", F.lit(known.tolist()).cast("array<int>")).alias("terms")
         ).toPandas()
@@ -148,6 +165,7 @@ def score(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id",
 
     Null, empty and unknown-word texts get the score of a text without any
     telling term.  Repeated rows are scored each.  Other columns are not read.
+    An empty table gives an empty result.
     """
     place = np.full(BUCKETS, -1, np.int16)
     place[model.features] = np.arange(len(model.features))

@@ -21,7 +21,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK_TARGET = r"(?i)<a\s[^>]*?href\s*=\s*[\"']?\s*((?:https?:)?//[^\s\"'<>]+)"
 #: Iterations between two written tables, which keep plans short.
-STAGE_EVERY = 4
+STAGE_EVERY = 8
 
 
 class Rule(NamedTuple):
@@ -60,10 +60,12 @@ def page_links(pages: DataFrame) -> DataFrame:
     return linked.select("source", F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).otherwise(F.col("target")).alias("target"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float, iterations: int) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float, precision: float) -> DataFrame:
     """Personalised PageRank: ``host``, ``trust`` and ``distrust``.
 
-    ``edges`` has ``source``, ``target`` and ``links``; ``seeds`` has ``host``,
+    Scores are passed on until no new host is reached and all of them together
+    change by less than ``precision``.  The change shrinks by ``damping`` at
+    least in every iteration, so this ends.  ``edges`` has ``source``, ``target`` and ``links``; ``seeds`` has ``host``,
     ``trust`` and ``distrust``, each summing to 1 or, without seeds, to 0.
     """
     shares = edges.join(edges.groupBy("source").agg(F.sum("links").alias("all_out")), "source").join(
@@ -81,25 +83,47 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float, iterations: in
         "link-paths",
     )
     fixed = seeds.select("host", (F.col("trust") * (1 - damping)).alias("trust"), (F.col("distrust") * (1 - damping)).alias("distrust"))
-    ranks = seeds
-    for iteration in range(1, iterations + 1):
-        moved = paths.join(ranks, "host").select(
-            F.col("to").alias("host"),
-            (F.col("trust") * F.col("of_trust") * damping).alias("trust"),
-            (F.col("distrust") * F.col("of_distrust") * damping).alias("distrust"),
-        )
-        ranks = moved.union(fixed).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if iteration % STAGE_EVERY == 0 or iteration == iterations:
-            ranks = stage(ranks, "link-ranks")
+    ranks, settled = seeds, False
+    while not settled:
+        before = ranks
+        for _ in range(STAGE_EVERY):
+            ranks = passed_on(paths, ranks, fixed, damping)
+        ranks = stage(ranks, "link-ranks")
+        settled = settled_scores(before, ranks, precision)
     return ranks
 
 
+def passed_on(paths: DataFrame, ranks: DataFrame, fixed: DataFrame, damping: float) -> DataFrame:
+    """One iteration: every host's scores go along its paths, and the seeds get their fixed part."""
+    moved = paths.join(ranks, "host").select(
+        F.col("to").alias("host"),
+        (F.col("trust") * F.col("of_trust") * damping).alias("trust"),
+        (F.col("distrust") * F.col("of_distrust") * damping).alias("distrust"),
+    )
+    return moved.union(fixed).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+
+
+def settled_scores(before: DataFrame, after: DataFrame, precision: float) -> bool:
+    """Whether no host has got its first trust or distrust, and the scores' summed change is below ``precision``."""
+    both = before.select("host", (-F.col("trust")).alias("trust"), (-F.col("distrust")).alias("distrust"), F.lit(1).alias("old")).union(
+        after.select("host", "trust", "distrust", F.lit(0))
+    )
+    hosts = both.groupBy("host").agg(
+        (F.abs(F.sum("trust")) + F.abs(F.sum("distrust"))).alias("change"),
+        *[(F.max(c) > 0).alias(f"has_{c}") for c in ("trust", "distrust")],
+        *[(F.min(c) < 0).alias(f"had_{c}") for c in ("trust", "distrust")],
+    )
+    new = (F.col("has_trust") & ~F.col("had_trust")) | (F.col("has_distrust") & ~F.col("had_distrust"))
+    change, reached = hosts.agg(F.sum("change"), F.count_if(new)).first()
+    return (change or 0.0) < precision and not reached
+
+
 def judge_urls(
     pages: DataFrame,
     links: DataFrame,
     rules: Sequence[Rule],
     damping: float = 0.85,
-    iterations: int = 8,
+    precision: float = 1e-6,
     tolerance: float = 1.0,
 ) -> DataFrame:
     """A verdict for every page's URL.
@@ -109,13 +133,16 @@ def judge_urls(
     rule that decided, else null), ``verdict`` and the host's ``trust`` and
     ``distrust``.
 
-    Where no rule fits, a host is blocked when its distrust exceeds
-    ``tolerance`` times its trust.  Hosts that no score reaches are allowed.
+    Scores spread until they change by less than ``precision`` in total, however
+    long the chains of links are.  Where no rule fits, a host is blocked when its
+    distrust exceeds ``tolerance`` times its trust.  Hosts that no score reaches
+    are allowed.
     Scores start at hosts in proportion to the pages that rules allow or block.
 
     URLs that are null or have no ``://`` have an empty host and path and are
     allowed.  Links without a host on either side and links within a host carry
-    nothing.  Repeated rows are judged each; other columns are not read.
+    nothing.  Repeated rows are judged each; other columns are not read.  An
+    empty table of pages gives an empty result.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
@@ -134,15 +161,16 @@ def judge_urls(
         .agg(F.count(F.lit(1)).alias("links")),
         "host-links",
     )
-    ranks = propagate(edges, seeds, damping, iterations)
-    # Sums in another order may differ in their last digits, which must not decide.
-    trust, distrust = (F.round(F.coalesce(c, F.lit(0.0)), 12) for c in ("trust", "distrust"))
+    ranks = propagate(edges, seeds, damping, precision)
+    trust, distrust = (F.coalesce(c, F.lit(0.0)) for c in ("trust", "distrust"))
+    # Sums in another order differ in their last digits, which must not decide.
+    blocked_host = distrust > trust * tolerance * (1 + 1e-6)
     return ruled.join(ranks, "host", "left").select(
         "page_id",
         "host",
         "path",
         F.col("found.rule").alias("rule"),
-        F.coalesce(F.col("found.verdict"), F.when(distrust > trust * tolerance, "block").otherwise("allow")).alias("verdict"),
+        F.coalesce(F.col("found.verdict"), F.when(blocked_host, "block").otherwise("allow")).alias("verdict"),
         trust.alias("trust"),
         distrust.alias("distrust"),
     )

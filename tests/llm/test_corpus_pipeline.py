@@ -2,6 +2,7 @@ import os
 import random
 
 from corpora import documents, sentence, vocabulary
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -24,5 +25,7 @@ def test_rows_with_missing_and_repeated_ids_are_judged_one_by_one(spark, scratch
     for name, table in tables.items():
         table.write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
     got = corpus_pipeline.run(spark, scratch_dir).where("doc_id is null or doc_id < 100").collect()
-    want = [(None, 60), (None, 61), (5, 62), (5, 63), (6, 64), (None, 65)]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = Tokenizer.from_str(file.read())
+    want = [(i, len(tokenizer.encode(text).ids)) for i, text in zip([None, None, 5, 5, 6, None], clean)]
     assert sorted((str(r.doc_id), r.length) for r in got) == sorted((str(i), n) for i, n in want)

@@ -38,7 +38,9 @@ def made_up():
     vocab = vocabulary(rng, 40) + ["É", "é", "straße", "x1", "K", "K"]
     items = [(i, sentence(rng, vocab, rng.randint(8, 25))) for i in range(12)]
     items += [(20, "solo"), (21, None), (22, "--- !"), (23, "É a Solo"), (24, items[0][1]), (25, "the the the " * 4)]
-    texts = [None, "", "!?", "Solo", "é a solo", "É A SOLO.", "É a solo", "the " * 30, "k K"]
+    # Capital sigma has another lower case at the end of a word, whatever punctuation follows.
+    items += [(30, "ΟΔΟΣ'ΑΒ one two three four five six seven eight nine"), (31, "ΟΔΟΣ.ΑΒ one two three four five six seven eight"), (32, "ΣΑΣ:Σ")]
+    texts = [items[-3][1], items[-2][1], "x ΣΑΣ:Σ", "ΟΔΟΣ ΑΒ ONE two three four five six seven eight nine", None, "", "!?", "Solo", "é a solo", "É A SOLO.", "É a solo", "the " * 30, "k K"]
     for _ in range(120):
         own = items[rng.randrange(12)][1].split()
         cut = rng.randint(0, len(own) - 1)

@@ -2,7 +2,7 @@ import random
 
 from corpora import documents, sentence, vocabulary
 
-from adrank.llm.secret_scan import scan
+from adrank.llm.secret_scan import candidates, scan
 
 HEX = "0123456789abcdef"
 
@@ -39,6 +39,13 @@ def test_held_out_findings(spark):
     assert all(cases[i][0][r.start : r.start + r.length] == r.secret for i, r in found.items())
 
 
+def test_name_and_value_are_two_candidates(spark):
+    # Made-up credentials.
+    text = "export AWS_SECRET_ACCESS_KEY=wJalrXUtnFEMIK7MDENGbPxRfi and c2VjcmV0LXZhbHVlLWhlcmU== end"
+    found = {r.value: r.start for r in candidates(documents(spark, [(1, text)])).collect()}
+    assert found == {v: text.index(v) for v in ("AWS_SECRET_ACCESS_KEY", "wJalrXUtnFEMIK7MDENGbPxRfi", "c2VjcmV0LXZhbHVlLWhlcmU==")}
+
+
 def test_odd_rows(spark):
     secret = 'api_key = "{}"'.format("0f" * 16)
     odd = [(None, secret, None), (1, None), (2, ""), (3, "word " * 100_000 + secret), (4, secret), (4, secret)]

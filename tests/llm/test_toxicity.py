@@ -31,6 +31,26 @@ def test_learns_pairs_on_held_out_texts(spark):
     assert sum(held) / len(held) >= 0.95
 
 
+def test_learns_a_group_named_beside_an_insult(spark):
+    """Made-up texts: "grum" names a group and is more common in clean texts, "blot" is an insult that only then is toxic."""
+    rng = random.Random(11)
+    words = vocabulary(rng, 400)
+    rows, labels = [], []
+    for i in range(3000):
+        insult = rng.random() < 0.4
+        group = rng.random() < (0.3 if insult else 0.6)
+        text = sentence(rng, words, rng.randint(3, 60)).split() + ["blot"] * insult + ["grum"] * group
+        rng.shuffle(text)
+        rows.append((i, " ".join(text)))
+        labels.append((i, int(insult and group)))
+    assert sum(y for i, y in labels if "grum" in rows[i][1]) < 0.4 * sum("grum" in t for _, t in rows)
+    docs = documents(spark, rows)
+    model = train(docs, spark.createDataFrame([x for x in labels if x[0] % 5], "doc_id bigint, label int"), max_rows=2000)
+    got = {r.doc_id: r.score >= 0.5 for r in score(docs, model).collect()}
+    held = [got[i] == bool(y) for i, y in labels if i % 5 == 0 and "blot" in rows[i][1]]
+    assert sum(held) / len(held) >= 0.9
+
+
 def test_interactions_are_the_sum_over_pairs():
     rng = np.random.default_rng(1)
     model = fit_machine(np.arange(6), np.zeros(0, int), np.zeros(0, int), np.zeros(0))

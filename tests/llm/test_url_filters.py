@@ -22,7 +22,7 @@ def ruled(host, path):
     return max(fits, key=lambda r: len(r.host + r.path), default=None)
 
 
-def rank(links, seeds, damping=0.85, iterations=8):
+def rank(links, seeds, damping=0.85, iterations=200):
     out, total = Counter(a for a, _ in links), sum(seeds.values()) or 1
     start = {h: n / total for h, n in seeds.items()}
     now = dict(start)
@@ -50,10 +50,17 @@ def test_verdicts_equal_brute_force(spark):
         host, path = split(urls[r.page_id])
         rule = ruled(host, path)
         assert (r.host, r.path, r.rule) == (host, path, rule and rule.host + rule.path)
-        assert abs(r.trust - trust.get(host, 0)) < 1e-9 and abs(r.distrust - distrust.get(host, 0)) < 1e-9
+        assert abs(r.trust - trust.get(host, 0)) < 1e-5 and abs(r.distrust - distrust.get(host, 0)) < 1e-5
         assert r.verdict == (rule.verdict if rule else "block" if r.distrust > r.trust else "allow")
 
 
+def test_distrust_follows_long_chains(spark):
+    urls = [f"http://h{i}.net/" for i in range(30)] + ["http://bad.org/", "http://apart.net/"]
+    links = spark.createDataFrame(list(zip(urls[:30], urls[1:31])), "source string, target string")
+    got = {r.host: r.verdict for r in judge_urls(pages(spark, urls), links, RULES).collect()}
+    assert got.pop("apart.net") == "allow" and set(got.values()) == {"block"}
+
+
 def test_links_in_html_and_empty_tables(spark):
     rows = [("http://a.org/", '<A class="x" HREF="https://b.org/1">b</a> <a href=//c.org>c</a> <a href="/own"> <link href="http://d.org">'), ("http://e.org", None)]
     df = spark.createDataFrame(rows, "url string, html string")
