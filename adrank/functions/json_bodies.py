@@ -3,11 +3,12 @@
 A delivered body is well formed when, ignoring surrounding white space, it is
 exactly one JSON array whose elements are all objects.  Spark's ``from_json``
 stops after the first JSON value and ignores the rest, so on its own it would
-accept ``[..] [..]`` or a JSON-lines file.  Wrapping the body as
-``[<body>,[]]`` and parsing it as an array of record arrays closes that gap:
-trailing values, a stray closing bracket or a second array all change the
-number of top-level elements or break the parse, and a non-object element
-fails the record schema.  Bare ``NaN`` / ``Infinity`` tokens are numbers;
+accept ``[..] [..]`` or a JSON-lines file.  The body is therefore wrapped as
+``[<body>,[<end mark>]]`` and parsed as an array of record arrays.  The end mark is
+an object with a random text that no body can hold.  Whatever stands after
+the body's array, be it another value, a bracket that closes the wrapper or
+plain garbage, keeps the mark from being the second and last element.  An
+element that is not an object fails the record schema.  Bare ``NaN`` / ``Infinity`` tokens are numbers;
 single quotes, ``INF`` and leading plus signs are not JSON.
 
 Fields are typed strictly by the record schema.  Each field is first read
@@ -24,6 +25,8 @@ body is parsed once however many values are derived from it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,13 +34,17 @@ from pyspark.sql import types as T
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 _STRINGS = r'"(?:[^"\\]++|\\.)*+"'
 _ODD_NUMBERS = r"INF|(?<![eE])\+"
+#: Field and text of the object that has to follow a body.
+_END_FIELD, _END_TEXT = "_end_of_body", uuid.uuid4().hex
+_END = f'{{"{_END_FIELD}":"{_END_TEXT}"}}'
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _NUMBER_KINDS = [*_INTEGER_KINDS, "FLOAT", "DOUBLE"]
 
 
 def _wire(record: T.StructType) -> T.StructType:
-    """The record schema with every field read as a VARIANT."""
-    return T.StructType([T.StructField(f.name, T.VariantType()) for f in record.fields])
+    """The record schema with every field read as a VARIANT, and the end mark's field."""
+    fields = [T.StructField(f.name, T.VariantType()) for f in record.fields]
+    return T.StructType([*fields, T.StructField(_END_FIELD, T.StringType())])
 
 
 def _standard(text: Column) -> Column:
@@ -73,7 +80,7 @@ def typed_records(records: Column, record: T.StructType) -> Column:
 
 def array_parse(body: Column, record: T.StructType) -> Column:
     """Raw parse of a body expected to be one JSON array of ``record`` objects."""
-    wrapped = F.concat(F.lit("["), _standard(body), F.lit(",[]]"))
+    wrapped = F.concat(F.lit("["), _standard(body), F.lit(f",[{_END}]]"))
     return F.from_json(wrapped, T.ArrayType(T.ArrayType(_wire(record))), _JSON_OPTIONS)
 
 
@@ -83,7 +90,7 @@ def array_ok(parsed: Column) -> Column:
     return F.coalesce(
         parsed.isNotNull()
         & (F.size(parsed) == 2)
-        & (F.size(F.element_at(parsed, 2)) == 0)
+        & (F.get(F.get(parsed, F.lit(1)), F.lit(0))[_END_FIELD] == _END_TEXT)
         & first.isNotNull()
         & F.forall(first, lambda r: r.isNotNull()),
         F.lit(False),
@@ -101,7 +108,7 @@ def lines_parse(body: Column, record: T.StructType) -> Column:
     return F.transform(
         lines,
         lambda line: F.from_json(
-            F.concat(F.lit("["), _standard(line), F.lit(",{}]")), T.ArrayType(_wire(record)), _JSON_OPTIONS
+            F.concat(F.lit("["), _standard(line), F.lit(f",{_END}]")), T.ArrayType(_wire(record)), _JSON_OPTIONS
         ),
     )
 
@@ -112,7 +119,7 @@ def lines_ok(parsed: Column) -> Column:
         (F.size(parsed) > 0)
         & F.forall(
             parsed,
-            lambda p: p.isNotNull() & (F.size(p) == 2) & F.element_at(p, 1).isNotNull(),
+            lambda p: p.isNotNull() & (F.size(p) == 2) & F.element_at(p, 1).isNotNull() & (F.get(p, F.lit(1))[_END_FIELD] == _END_TEXT),
         ),
         F.lit(False),
     )

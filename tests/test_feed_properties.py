@@ -33,7 +33,7 @@ def bodies(draw):
     elif damage == "lines":
         text = "\n".join(json.dumps(i) for i in items)
     elif damage == "trailing":
-        text = text + draw(st.sampled_from([" []", "\n{}", " x", "]", ",", "  \n "]))
+        text = text + draw(st.sampled_from([" []", "\n{}", " x", "]", ",", "  \n ", ",[]]", ",[]] x", ",[{}]]"]))
     elif damage == "bracket":
         text = "[" + text + "]"
     elif damage == "scalar":

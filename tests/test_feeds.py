@@ -25,6 +25,9 @@ BODIES = {
     9: '[{"id": "a"',
     10: '',
     11: None,
+    13: '[{"id": "a"}],[]]',
+    14: '[{"id": "a"}],[]] garbage',
+    15: '{"id": "a"},{}] garbage',
     12: '[{"id": "\\u00e9\\n", "app_id": 9223372036854775808, "country_code": "\\uff35S"}]',
 }
 CLICK_BODIES = {
@@ -43,7 +46,7 @@ def feed(spark):
 
 def test_only_single_arrays_of_objects_are_well_formed(feed):
     listed = {r.file_id for r in feeds.quarantine_feed_files(feed).collect()}
-    assert listed == {4, 5, 6, 7, 8, 9, 10, 11}
+    assert listed == {4, 5, 6, 7, 8, 9, 10, 11, 13, 14, 15}
 
 
 def test_fields_of_the_wrong_json_type_are_null(feed):
@@ -63,7 +66,7 @@ def test_click_revenue_keeps_bare_nan_and_drops_quoted_numbers(feed):
 
 def test_json_lines_variant_accepts_lines(feed):
     ids = sorted(r.id for r in feeds.ingest_impression_files(feed, allow_json_lines=True).collect()
-                 if r.file_id == 6)
+                 if r.file_id in (6, 13, 14, 15))
     assert ids == ["a", "b"]
 
 
