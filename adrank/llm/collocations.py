@@ -25,14 +25,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrank.llm.ngram_filter import flat_lists, hash_filter, mixed, passes
+from adrank.llm.ngram_filter import flat_lists, hash_filter, mixed, passes, small_batches
 from adrank.storage import stage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Most words of a phrase.
 DEPTH = 4
-#: Texts whose words are counted together, which bounds a worker's memory.
-COUNTED_ROWS = 1000
 #: Stands between two pieces of a text; no word has this character.
 BREAK = "."
 #: Parts that a language's phrases are ranked in before the last ranking.
@@ -64,7 +62,7 @@ def word_and_pair_counts(texts: DataFrame, least: int) -> DataFrame:
     names = ["lang", "length", "key", "word", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, COUNTED_ROWS) for whole in batches for at in range(0, len(whole), COUNTED_ROWS)):
+        for batch in batches:
             hashes, rows = flat_lists(batch.column(2))
             langs, strings = batch.column(0), batch.column(1).flatten()
             real = np.flatnonzero(hashes)
@@ -95,7 +93,7 @@ def suffixes(texts: DataFrame, pairs: np.ndarray) -> DataFrame:
     columns = [f"w{i + 1}" for i in range(DEPTH)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, COUNTED_ROWS) for whole in batches for at in range(0, len(whole), COUNTED_ROWS)):
+        for batch in batches:
             hashes, rows = flat_lists(batch.column(0))
             at = neighbours(hashes, rows)
             at = at[passes(shared.value, mixed(hashes[at], hashes[at + 1]))]
@@ -177,8 +175,9 @@ def collocations(
     empty table gives an empty result.
     """
     texts = hashed_words(docs, text_col, lang_col)
-    counts = stage(word_and_pair_counts(texts, least), "word-and-pair-counts")
-    found = stage(suffixes(texts, hash_filter(counts.where("length = 2").select("key"))), "phrase-suffixes")
+    with small_batches(docs.sparkSession):
+        counts = stage(word_and_pair_counts(texts, least), "word-and-pair-counts")
+        found = stage(suffixes(texts, hash_filter(counts.where("length = 2").select("key"))), "phrase-suffixes")
     single = counts.where("length = 1").select(F.array("key").alias("words"), "n")
     pairs = found.groupBy("w1", "w2").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select(F.array("w1", "w2").alias("words"), "n")
     phrases = stage(single.union(pairs).union(longer_phrases(found, least)), "frequent-phrases")

@@ -6,7 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from adrank.storage import session_setting
 
 #: Bits of the largest filter: 32 MB.
 MOST_BITS = 28
@@ -14,6 +16,11 @@ MOST_BITS = 28
 BLOCK_BITS = 19
 
 
+def small_batches(spark: SparkSession):
+    """While this block runs, Python workers get a thousand texts at a time, which bounds the memory for their words."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def flat_lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """All values of a list column, and the row that each one belongs to."""
     lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)

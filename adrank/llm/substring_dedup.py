@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.llm.ngram_filter import flat_lists, hash_filter, mixed, passes
+from adrank.llm.ngram_filter import flat_lists, hash_filter, mixed, passes, small_batches
 from adrank.storage import stage
 
 #: Words of an anchor.
@@ -237,20 +237,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, id_col: str = "d
         raise ValueError(f"passages need {ANCHOR_WORDS} words at least")
     place, text_hash = F.coalesce(F.col(id_col).cast("bigint"), F.lit(LAST)), F.xxhash64(text_col)
     texts = docs.select(place.alias("place"), text_hash.alias("text_hash"), F.transform(words(F.col(text_col)), lambda w: F.xxhash64(w)).alias("hashes"))
-    shared = stage(
-        anchor_places(texts, length)
-        .groupBy("anchor")
-        .agg(F.min("place").alias("least"), F.max("place").alias("most"), F.count(F.lit(1)).alias("places"))
-        .where("least < most")
-        .select("anchor", "places"),
-        "shared-anchors",
-    )
-    found = stage(
-        shared_stretches(
-            texts, length, hash_filter(shared.select("anchor")), hash_filter(shared.where(F.col("places") > SHARD_PLACES).select("anchor"))
-        ),
-        "shared-stretches",
-    )
+    with small_batches(docs.sparkSession):
+        shared = stage(
+            anchor_places(texts, length)
+            .groupBy("anchor")
+            .agg(F.min("place").alias("least"), F.max("place").alias("most"), F.count(F.lit(1)).alias("places"))
+            .where("least < most")
+            .select("anchor", "places"),
+            "shared-anchors",
+        )
+        filters = [hash_filter(anchors.select("anchor")) for anchors in (shared, shared.where(F.col("places") > SHARD_PLACES))]
+        found = stage(shared_stretches(texts, length, *filters), "shared-stretches")
     windows = found.where("words is null").select("key", "place", "text_hash", "start")
     holders = windows.groupBy("key").agg(F.min("place").alias("earliest"))
     crowded = windows.join(stage(holders, "window-holders"), "key").where("earliest < place")
@@ -264,18 +261,19 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, id_col: str = "d
         removed, (F.col("own_place") == F.col("place")) & (F.col("own_hash") == F.col("text_hash")), "left"
     )
     ids = docs.schema[id_col].dataType.simpleString()
-    return joined.select("doc_id", words(F.col("text")).alias("words"), "runs").mapInArrow(
+    return joined.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "runs").mapInArrow(
         without_runs, f"doc_id {ids}, n_words bigint, n_removed bigint, spans array<struct<first:int,last:int>>, text string"
     )
 
 
 def without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the words inside any of a row's runs out of its words."""
+    """Take the words inside any of a row's runs out of its text."""
     span = pa.struct([("first", pa.int32()), ("last", pa.int32())])
     for batch in batches:
         totals, gone, spans, texts = [], [], [], []
-        for own, runs in zip(batch.column(1), batch.column(2), strict=True):
-            own, merged = own.as_py(), []
+        for text, runs in zip(batch.column(1), batch.column(2), strict=True):
+            # Splitting bytes splits at ASCII white space only.
+            own, merged = text.as_py().encode().split(), []
             for run in runs.as_py() or []:
                 if merged and run["first"] <= merged[-1]["last"] + 1:
                     merged[-1]["last"] = max(merged[-1]["last"], run["last"])
@@ -289,7 +287,7 @@ def without_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals.append(len(own))
             gone.append(len(own) - len(kept))
             spans.append(merged)
-            texts.append(" ".join(kept))
+            texts.append(b" ".join(kept).decode())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(totals, pa.int64()), pa.array(gone, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(texts, pa.string())],
             ["doc_id", "n_words", "n_removed", "spans", "text"],
