@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adrank.operators import approx, cleaning, matching, quality, rates, summaries
+from adrank.operators import approx, cleaning, collector_log, confidence, matching, quality, rates, reach, summaries
 from adrank.operators.ranking import collect_ordered
 from adrank.plans import history, jobs
 from adrank.plans import recommend as rec
+from adrank.plans.dated_snapshots import DatedSnapshots, publish_daily_snapshots
+from adrank.plans.refresh import RecommendationRefresh, run_refresh_job
+from adrank.plans.serving import serving_lists
 from adrank.plans.upsert import RatesLedger, not_yet_applied, run_daily_upsert
 from adrank.schemas import CLICKS, FEED_FILES, IMPRESSIONS, RECOMMENDATIONS, SEGMENT
 from adrank.sources import feeds, sinks, tables
@@ -367,3 +370,52 @@ def ingest_feeds_job(spark: SparkSession, base_dir: str, output: str | None = No
     """Load both feeds into record and quarantine tables; report files and records per day."""
     output = output or fresh_dir(spark, "ingest-feeds")
     return jobs.run_ingest_feeds_job(spark, tables.feed_files(spark, base_dir), output)
+
+
+def refresh_recommendations_job(spark: SparkSession, base_dir: str, root: str | None = None,
+                                n: int = rec.DEFAULT_N) -> DataFrame:
+    """Apply the delivered files day by day; return every list that changed, and when."""
+    refresh = RecommendationRefresh(spark, root or fresh_dir(spark, "refresh-recommendations"), n)
+    return run_refresh_job(refresh, tables.feed_files(spark, base_dir))
+
+
+def recommendation_snapshots_job(spark: SparkSession, base_dir: str, root: str | None = None,
+                                 n: int = rec.DEFAULT_N, keep: int = 3) -> DataFrame:
+    """Publish a snapshot of the recommendations for every day; return the newest ``keep``."""
+    snapshots = DatedSnapshots(spark, root or fresh_dir(spark, "recommendation-snapshots"), keep)
+    return publish_daily_snapshots(snapshots, *_logs(spark, base_dir), n)
+
+
+def last_ad_before_click(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every click of the collector's log beside the last ad served in its segment before it."""
+    return collector_log.last_ad_before_click(tables.collector_log(spark, base_dir))
+
+
+def restated_rates_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of the daily rates, as late lines came in, as a table; read it back."""
+    output = output or fresh_dir(spark, "restated-rates")
+    sinks.write_table(collector_log.rate_versions(tables.collector_log(spark, base_dir)), output)
+    return spark.read.parquet(output)
+
+
+def recommend_by_lower_bound(spark: SparkSession, base_dir: str, n: int = rec.DEFAULT_N) -> DataFrame:
+    """The best advertisers of every segment by the revenue per click they reach with confidence."""
+    return confidence.recommend_by_lower_bound(*_clean_logs(spark, base_dir), n)
+
+
+def serving_lists_job(spark: SparkSession, base_dir: str, output: str | None = None,
+                      n: int = rec.DEFAULT_N) -> DataFrame:
+    """Write a full list for every segment as JSON lines and JSON arrays; read the lines back."""
+    output = output or fresh_dir(spark, "serving-lists")
+    schema = T.StructType([*RECOMMENDATIONS.fields, T.StructField("own_count", T.LongType())])
+    sinks.write_json_lines(serving_lists(*_clean_logs(spark, base_dir), n), jobs.lines_path(output))
+    written = sinks.read_json_lines(spark, jobs.lines_path(output), schema)
+    sinks.write_json_array(written, jobs.array_path(output), SEGMENT)
+    return written
+
+
+def reach_by_day_range(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Store a daily reach summary per advertiser; estimate its reach in every range of days from them."""
+    output = output or fresh_dir(spark, "daily-reach")
+    sinks.write_table(reach.daily_reach(clean_impressions(spark, base_dir)), output)
+    return reach.reach_by_day_range(spark.read.parquet(output))

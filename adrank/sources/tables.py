@@ -68,3 +68,8 @@ def clicks(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivered raw files: file_id, feed, path, received_at, body."""
     return spark.read.parquet(table_path(base_dir, "feed_files"))
+
+
+def collector_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impression and click lines as one collector received them, with both times."""
+    return spark.read.parquet(table_path(base_dir, "ad_log"))

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("impressions", "ad_clicks", "feed_files")
+TABLES = ("impressions", "ad_clicks", "feed_files", "ad_log")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
