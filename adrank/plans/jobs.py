@@ -77,7 +77,8 @@ def run_json_files_job(
 
     Every file below each folder is read (nested date folders included) with
     the fixed schemas and ``FAILFAST``, so a malformed file stops the job
-    instead of silently emptying the input.  Keys other than the schema's are
+    instead of silently emptying the input.  With ``multi_line`` each file must be
+    one array: of a JSON-lines file Spark would read the first record only.  Keys other than the schema's are
     ignored and do not make a record incomplete.
     """
     impressions = read_json(spark, impressions_path, IMPRESSIONS, multi_line, recursive=True)
