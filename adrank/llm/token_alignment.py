@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from adrank.llm.token_counts import byte_alphabet
 from adrank.storage import stage
 
-#: Where a text is cut: before a blank that follows something other than white space.
-CUT = re.compile(r"(?<=\S)(?= )")
+#: Where a text is cut: before a blank or line break that follows something other than white space.
+CUT = re.compile(r"(?<=\S)(?=[ \n])")
 #: Stretches whose alignment a worker keeps.
 KEPT_STRETCHES = 300_000
 #: Linked pairs whose counts are sent to all tasks at most; the rarer ones are joined.
@@ -76,13 +76,14 @@ class Aligner:
         for token, i in self.a.get_vocab().items():
             self.a_bytes[i] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else b""
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
-        if any("▁" in piece.lstrip("▁") for piece in pieces):
-            raise ValueError("the second tokenizer must not merge across blanks")
+        if any("▁" in piece.lstrip("▁") or "\n" in piece for piece in pieces):
+            raise ValueError("the second tokenizer must not merge across blanks and line breaks")
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ]
         self.blank = self.b.piece_to_id("▁")
+        self.sizes = [len(own) for own in self.a_bytes], [len(own) for own in self.b_bytes]
         partner = {own: i for i, own in reversed(list(enumerate(self.b_bytes))) if self.b.is_byte(i)}
         partner |= {own: i for i, own in reversed(list(enumerate(self.b_bytes))) if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i))}
         #: B's id with the same bytes for every id of A, or -1.
@@ -93,8 +94,8 @@ class Aligner:
         raw = stretch.encode()
         if b"".join(map(self.a_bytes.__getitem__, a)) != raw or b"".join(map(self.b_bytes.__getitem__, b)) != raw:
             return None
-        a_ends = list(accumulate(len(self.a_bytes[i]) for i in a))
-        b_ends = {end: i for i, end in enumerate(accumulate(len(self.b_bytes[i]) for i in b), 1)}
+        a_ends = accumulate(map(self.sizes[0].__getitem__, a))
+        b_ends = dict(zip(accumulate(map(self.sizes[1].__getitem__, b)), range(1, len(b) + 1), strict=True))
         groups, same, pairs, from_a, from_b = [], [], [], 0, 0
         for to_a, end in enumerate(a_ends, 1):
             to_b = b_ends.get(end)
@@ -119,9 +120,11 @@ class Aligner:
                 self.known.clear()
                 new = list(set(cut))
             a = self.a.encode_batch_fast(new, add_special_tokens=False)
-            b = self.b.encode([s[1:] for s in new], num_threads=1)
+            # B puts a blank before what it reads: the stretch's own, or one to leave out again.
+            b = self.b.encode([s[1:] if s[0] == " " else s for s in new], num_threads=1)
             for stretch, own_a, own_b in zip(new, a, b, strict=True):
-                self.known[stretch] = self._align(stretch, own_a.ids, own_b if stretch != " " else [self.blank])
+                ids = [self.blank] if stretch == " " else own_b if stretch[0] == " " else own_b[1:]
+                self.known[stretch] = self._align(stretch, own_a.ids, ids)
         found = list(map(self.known.__getitem__, cut))
         return [] if None in found else found
 
