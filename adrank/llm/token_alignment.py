@@ -88,6 +88,7 @@ class Aligner:
         partner |= {own: i for i, own in reversed(list(enumerate(self.b_bytes))) if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i))}
         #: B's id with the same bytes for every id of A, or -1.
         self.same_bytes = np.array([partner.get(own, -1) if own else -1 for own in self.a_bytes], np.int64)
+        self.partners = self.same_bytes.tolist()
         self.known: dict[str, Aligned | None] = {}
 
     def _align(self, stretch: str, a: list[int], b: list[int]) -> Aligned | None:
@@ -101,11 +102,15 @@ class Aligner:
             to_b = b_ends.get(end)
             if to_b is None:
                 continue
-            groups.append(",".join(map(str, a[from_a:to_a])) + "|" + ",".join(map(str, b[from_b:to_b])))
-            if to_a - from_a == to_b - from_b == 1 and self.same_bytes[a[from_a]] == b[from_b]:
-                same.append(a[from_a])
+            last_a, last_b = a[to_a - 1], b[to_b - 1]
+            if to_a - from_a == to_b - from_b == 1:
+                groups.append(f"{last_a}|{last_b}")
             else:
-                pairs.append(a[to_a - 1] * PAIR + b[to_b - 1])
+                groups.append(",".join(map(str, a[from_a:to_a])) + "|" + ",".join(map(str, b[from_b:to_b])))
+            if to_a - from_a == to_b - from_b == 1 and self.partners[last_a] == last_b:
+                same.append(last_a)
+            else:
+                pairs.append(last_a * PAIR + last_b)
             from_a, from_b = to_a, to_b
         return Aligned(len(a), len(b), len(groups), ";".join(groups), tuple(same), tuple(pairs))
 
