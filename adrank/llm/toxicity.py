@@ -27,6 +27,8 @@ from adrank.llm.sampling import bounded_sample
 BUCKETS = 1 << 22
 #: Most telling terms whose partners are looked at.
 LEADS = 64
+#: Association (chi-squared) below which a term's difference counts as chance.
+CHANCE = 15.0
 
 
 def term_buckets(text: Column, buckets: int = BUCKETS) -> Column:
@@ -97,7 +99,8 @@ def telling_terms(chosen: DataFrame, size: int, min_rows: int) -> list[int]:
     """The ``size`` terms whose texts differ most from all texts in their share of label 1, strongest first."""
     total, positive = chosen.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     counted = chosen.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("hits"))
-    ranked = counted.where(F.col("n") >= min_rows).orderBy(association(F.lit(positive / max(total, 1))).desc(), "term")
+    strength = association(F.lit(positive / max(total, 1)))
+    ranked = counted.where((F.col("n") >= min_rows) & (strength >= CHANCE)).orderBy(strength.desc(), "term")
     return [r.term for r in ranked.select("term").limit(size).collect()]
 
 
@@ -109,7 +112,7 @@ def telling_partners(chosen: DataFrame, leads: list[int], size: int, min_rows: i
     )
     own = F.max(F.when(F.col("term") == F.col("lead"), F.col("hits") / F.col("n"))).over(Window.partitionBy("lead"))
     strongest = pairs.withColumn("own", own).where(F.col("n") >= min_rows).groupBy("term").agg(F.max(association(F.col("own"))).alias("change"))
-    return [r.term for r in strongest.orderBy(F.desc("change"), "term").select("term").limit(size).collect()]
+    return [r.term for r in strongest.where(F.col("change") >= CHANCE).orderBy(F.desc("change"), "term").select("term").limit(size).collect()]
 
 
 def train(
