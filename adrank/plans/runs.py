@@ -20,6 +20,7 @@ from adrank.operators.ranking import collect_ordered
 from adrank.plans import history, jobs
 from adrank.plans import recommend as rec
 from adrank.plans.dated_snapshots import DatedSnapshots, publish_daily_snapshots
+from adrank.plans.new_advertisers import suggest_new_advertisers as suggest
 from adrank.plans.refresh import RecommendationRefresh, run_refresh_job
 from adrank.plans.serving import serving_lists
 from adrank.plans.upsert import RatesLedger, not_yet_applied, run_daily_upsert
@@ -28,6 +29,7 @@ from adrank.sources import feeds, sinks, tables
 from adrank.storage import fresh_dir, session_setting
 from adrank.streaming.daily import DailyTables, start_daily_stream
 from adrank.streaming.ingest import IngestTables, start_ingest_stream
+from adrank.streaming.log_cleanup import CleanLog, clean_up_by_day
 from adrank.streaming.rates import RateTables, start_rates_stream
 from adrank.streaming.sources import table_stream
 
@@ -419,3 +421,15 @@ def reach_by_day_range(spark: SparkSession, base_dir: str, output: str | None =
     output = output or fresh_dir(spark, "daily-reach")
     sinks.write_table(reach.daily_reach(clean_impressions(spark, base_dir)), output)
     return reach.reach_by_day_range(spark.read.parquet(output))
+
+
+def stream_log_cleanup_job(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the collector's log day by day; return it without lines sent again and very late ones."""
+    clean = CleanLog(spark, root or fresh_dir(spark, "log-cleanup"))
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+        return clean_up_by_day(tables.collector_log(spark, base_dir), clean)
+
+
+def suggest_new_advertisers(spark: SparkSession, base_dir: str, n: int = rec.DEFAULT_N) -> DataFrame:
+    """Advertisers never shown in a segment that can be expected to earn most per click there."""
+    return suggest(*_clean_logs(spark, base_dir), n)

@@ -44,6 +44,20 @@ FEED_FILES = T.StructType(
     ]
 )
 
+AD_LOG = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("impression_id", T.StringType()),
+        T.StructField("app_id", T.LongType()),
+        T.StructField("country_code", T.StringType()),
+        T.StructField("advertiser_id", T.LongType()),
+        T.StructField("revenue", T.DoubleType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 RECOMMENDATIONS = T.StructType(
     [
         T.StructField("app_id", T.LongType()),
