@@ -51,9 +51,12 @@ def backtest(impressions: DataFrame, clicks: DataFrame, n: int = DEFAULT_N) -> D
         *RATE_KEY, "known_day", F.lead("known_day").over(in_time).alias("until"),
         F.sum("clicks").over(so_far).alias("impression_count"), F.sum("revenue").over(so_far).alias("total_revenue"),
     )
-    # Each key's totals hold from the day after they were known through the day of its next pair.
-    before = totals.select("day", *SEGMENT).distinct().join(running, SEGMENT).where(
-        (F.col("known_day") < F.col("day")) & (F.col("until").isNull() | (F.col("until") >= F.col("day")))
+    # Each key's totals hold from the day after they were known through the day of its next pair,
+    # so a key has one row a day, however many days came before.
+    last = F.lit(totals.agg(F.max("day")).first()[0]).cast("date")
+    held = F.sequence(F.date_add("known_day", 1), F.least(F.coalesce("until", last), last))
+    before = running.where(F.col("known_day") < last).withColumn("day", F.explode(held)).join(
+        totals.select("day", *SEGMENT), ["day", *SEGMENT], "left_semi"
     )
     lists = recommend_from_rates(with_rate(before), n, segment=["day", *SEGMENT])
     listed = F.coalesce(F.array_contains("recommended_advertiser_ids", F.col("advertiser_id")), F.lit(False))

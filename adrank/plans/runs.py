@@ -19,6 +19,7 @@ from adrank.operators import approx, cleaning, collector_log, confidence, matchi
 from adrank.operators.ranking import collect_ordered
 from adrank.plans import history, jobs
 from adrank.plans import recommend as rec
+from adrank.plans.advertiser_limit import recommend_within_limit
 from adrank.plans.dated_snapshots import DatedSnapshots, publish_daily_snapshots
 from adrank.plans.new_advertisers import suggest_new_advertisers as suggest
 from adrank.plans.refresh import RecommendationRefresh, run_refresh_job
@@ -433,3 +434,8 @@ def stream_log_cleanup_job(spark: SparkSession, base_dir: str, root: str | None
 def suggest_new_advertisers(spark: SparkSession, base_dir: str, n: int = rec.DEFAULT_N) -> DataFrame:
     """Advertisers never shown in a segment that can be expected to earn most per click there."""
     return suggest(*_clean_logs(spark, base_dir), n)
+
+
+def recommend_with_advertiser_limit(spark: SparkSession, base_dir: str, n: int = rec.DEFAULT_N) -> DataFrame:
+    """Lists that earn most in total while no advertiser is in more than a twentieth of them."""
+    return recommend_within_limit(*_clean_logs(spark, base_dir), n)
