@@ -12,8 +12,9 @@ can only be found among the places that share its anchor.
     automaton of what came before, streams each new stretch through it, and
     reports the windows whose matching statistic reaches ``length``.
 4.  Stretches around anchors with very many places would fill one shard.
-    Their windows are compared by hash instead, in plain aggregations and
-    joins that Spark spreads over all tasks.
+    They are compared in plain aggregations and joins instead, which Spark
+    spreads over all tasks: whole stretches first, then the windows of those
+    that differ.
 
 The reported windows of a document are its removed words.
 """
@@ -141,10 +142,10 @@ def anchor_places(texts: DataFrame, length: int) -> DataFrame:
 
 
 def shared_stretches(texts: DataFrame, length: int, shared: np.ndarray, crowded: np.ndarray) -> DataFrame:
-    """Stretches around anchors in ``shared``, or each of their windows by its own hash if in ``crowded``.
+    """Stretches around anchors in ``shared``, with their ``words`` and whether the anchor is in ``crowded``.
 
-    ``key`` is the anchor, or the window's hash where ``words`` is null;
-    ``place`` and ``text_hash`` tell the document, ``start`` the first word.
+    ``key`` is the anchor; ``place`` and ``text_hash`` tell the document,
+    ``start`` the first word.
     """
     filters = texts.sparkSession.sparkContext.broadcast((shared, crowded))
 
@@ -154,31 +155,45 @@ def shared_stretches(texts: DataFrame, length: int, shared: np.ndarray, crowded:
             anchors, first, last = stretches(hashes, rows, length)
             kept = passes(filters.value[0], anchors)
             anchors, first, last = anchors[kept], first[kept], last[kept]
-            many = passes(filters.value[1], anchors)
-            row_starts = np.searchsorted(rows, rows[first])
-            few = ~many
             short = np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
-            held = [short[a * WORD_BYTES : (b + length) * WORD_BYTES] for a, b in zip(first[few].tolist(), last[few].tolist(), strict=True)]
-            counts = (last - first + 1)[many]
-            within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            single = np.repeat(first[many], counts) + within
-            keys = hashes[single]
-            for i in range(1, length):
-                keys = mixed(keys, hashes[single + i])
-            at = np.r_[first[few], single]
-            own = pa.array(rows[at])
+            held = [short[a * WORD_BYTES : (b + length) * WORD_BYTES] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+            own = pa.array(rows[first])
+            start = (first - np.searchsorted(rows, rows[first])).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.r_[anchors[few], keys]),
+                    pa.array(anchors),
                     batch.column(0).take(own),
                     batch.column(1).take(own),
-                    pa.array((at - np.r_[row_starts[few], np.repeat(row_starts[many], counts)]).astype(np.int32)),
-                    pa.array(held + [None] * len(single), pa.binary()),
+                    pa.array(start),
+                    pa.array(held, pa.binary()),
+                    pa.array(passes(filters.value[1], anchors)),
                 ],
-                ["key", "place", "text_hash", "start", "words"],
+                ["key", "place", "text_hash", "start", "words", "crowded"],
             )
 
-    return texts.mapInArrow(run, "key bigint, place bigint, text_hash bigint, start int, words binary")
+    return texts.mapInArrow(run, "key bigint, place bigint, text_hash bigint, start int, words binary, crowded boolean")
+
+
+def crowded_windows(found: DataFrame, length: int) -> DataFrame:
+    """Like :func:`repeated_windows`, for anchors with any number of places.
+
+    A stretch that an earlier document has word by word is repeated as a whole.
+    So windows are only compared between stretches that differ, each in the
+    first document that has it.
+    """
+    size = F.expr(f"length(words) div {WORD_BYTES}").cast("int")
+    holders = stage(found.groupBy("key", "words").agg(F.min("place").alias("earliest")), "stretch-holders")
+    windows = holders.withColumn("offset", F.explode(F.sequence(F.lit(0), size - length))).withColumn(
+        "window", F.xxhash64(F.substring("words", F.col("offset") * WORD_BYTES + 1, F.lit(length * WORD_BYTES)))
+    )
+    firsts = stage(windows.groupBy("key", "window").agg(F.min("earliest").alias("window_place")), "window-holders")
+    taken = windows.join(firsts, ["key", "window"]).where("window_place < earliest").groupBy("key", "words").agg(F.collect_list("offset").alias("offsets"))
+    judged = stage(holders.join(taken, ["key", "words"], "left"), "judged-stretches")
+    run = lambda first, words: F.struct(first.alias("first"), (first + words - 1).alias("last"))
+    runs = F.when(F.col("earliest") < F.col("place"), F.array(run(F.col("start"), size))).otherwise(
+        F.transform("offsets", lambda offset: run(F.col("start") + offset, F.lit(length)))
+    )
+    return found.join(judged, ["key", "words"]).select("place", "text_hash", F.inline(runs))
 
 
 def repeated_windows(found: DataFrame, length: int) -> DataFrame:
@@ -248,12 +263,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, id_col: str = "d
         )
         filters = [hash_filter(anchors.select("anchor")) for anchors in (shared, shared.where(F.col("places") > SHARD_PLACES))]
         found = stage(shared_stretches(texts, length, *filters), "shared-stretches")
-    windows = found.where("words is null").select("key", "place", "text_hash", "start")
-    holders = windows.groupBy("key").agg(F.min("place").alias("earliest"))
-    crowded = windows.join(stage(holders, "window-holders"), "key").where("earliest < place")
-    hits = repeated_windows(found.where("words is not null"), length).union(
-        crowded.select("place", "text_hash", "start", F.col("start") + length - 1)
-    )
+    hits = repeated_windows(found.where("not crowded"), length).union(crowded_windows(found.where("crowded"), length))
     removed = stage(
         hits.groupBy("place", "text_hash").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("runs")), "removed-passages"
     )
