@@ -179,7 +179,8 @@ def crowded_windows(found: DataFrame, length: int) -> DataFrame:
 
     A stretch that an earlier document has word by word is repeated as a whole.
     So windows are only compared between stretches that differ, each in the
-    first document that has it.
+    first document that has it.  All windows of a stretch hold its anchor, so
+    those that are repeated cover one run of words.
     """
     size = F.expr(f"length(words) div {WORD_BYTES}").cast("int")
     holders = stage(found.groupBy("key", "words").agg(F.min("place").alias("earliest")), "stretch-holders")
@@ -187,13 +188,20 @@ def crowded_windows(found: DataFrame, length: int) -> DataFrame:
         "window", F.xxhash64(F.substring("words", F.col("offset") * WORD_BYTES + 1, F.lit(length * WORD_BYTES)))
     )
     firsts = stage(windows.groupBy("key", "window").agg(F.min("earliest").alias("window_place")), "window-holders")
-    taken = windows.join(firsts, ["key", "window"]).where("window_place < earliest").groupBy("key", "words").agg(F.collect_list("offset").alias("offsets"))
+    taken = (
+        windows.join(firsts, ["key", "window"])
+        .where("window_place < earliest")
+        .groupBy("key", "words")
+        .agg(F.min("offset").alias("from"), F.max("offset").alias("to"))
+    )
     judged = stage(holders.join(taken, ["key", "words"], "left"), "judged-stretches")
-    run = lambda first, words: F.struct(first.alias("first"), (first + words - 1).alias("last"))
-    runs = F.when(F.col("earliest") < F.col("place"), F.array(run(F.col("start"), size))).otherwise(
-        F.transform("offsets", lambda offset: run(F.col("start") + offset, F.lit(length)))
+    copied = F.col("earliest") < F.col("place")
+    return found.join(judged, ["key", "words"]).where(copied | F.col("from").isNotNull()).select(
+        "place",
+        "text_hash",
+        (F.col("start") + F.when(copied, 0).otherwise(F.col("from"))).alias("first"),
+        (F.col("start") + F.when(copied, size - 1).otherwise(F.col("to") + length - 1)).alias("last"),
     )
-    return found.join(judged, ["key", "words"]).select("place", "text_hash", F.inline(runs))
 
 
 def repeated_windows(found: DataFrame, length: int) -> DataFrame:
@@ -219,9 +227,10 @@ def repeated_windows(found: DataFrame, length: int) -> DataFrame:
                     continue
                 while waiting and waiting[0][0] < place:
                     automaton.add(symbols(waiting.popleft()[1]))
-                for end, matched in enumerate(automaton.matching_statistics(symbols(held))):
-                    if matched >= length:
-                        out.append((row, start + end - length + 1, start + end))
+                ends = [end for end, matched in enumerate(automaton.matching_statistics(symbols(held))) if matched >= length]
+                if ends:
+                    # They all hold the anchor, so together they cover one run of words.
+                    out.append((row, start + ends[0] - length + 1, start + ends[-1]))
                 waiting.append((place, held))
             rows, first, last = zip(*out, strict=True) if out else ((), (), ())
             own = pa.array(rows, pa.int64())
