@@ -2,15 +2,16 @@
 
 A pair belongs to the UTC day its impression was served.  The cleaned
 impression and click streams carry an event-time watermark (the newest event
-time seen minus ``delay``); rows older than the watermark are discarded as
-too late.  A day is final once the watermark has passed its end by
+time of earlier batches minus ``delay``); rows older than the watermark are
+discarded as too late.  A day is final once the watermark has passed its end by
 ``grace`` (the time a click may still take to arrive); its top-N lists are
 then published once and never change, and any later pair for it is
-discarded.  Per-id state is evicted after ``grace`` beyond the watermark, so
-the state covers only the days that can still change.
+discarded.  Earlier impressions are only read while their day is open, earlier
+clicks for ``grace`` beyond the watermark, so the work of a batch covers only
+the days that can still change.
 
-Pairs are counted as in :mod:`adrank.streaming.rates` (per-id map state, no
-pair is materialised), keyed additionally by day.  A ``foreachBatch`` sink
+Pairs are counted as in :mod:`adrank.streaming.rates` (no pair is written out),
+keyed additionally by day.  A ``foreachBatch`` sink
 keeps three batch-versioned tables under ``root``: the open days' totals, a
 one-row clock (newest event time, last final day) and the log of published
 days, each rebuilt from its previous version when a batch is replayed.
@@ -23,18 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from adrank.operators.rates import with_rate
+from adrank.operators.rates import revenue_totals, with_rate
 from adrank.plans.recommend import DEFAULT_N, recommend_from_rates
-from adrank.schemas import RATE_KEY, SEGMENT
-from adrank.streaming.pair_state import PAIR_DELTAS, PairCounter
-from adrank.streaming.rates import bucket_count, tag_events, use_rocksdb_state
+from adrank.schemas import RATE_KEY, RATES, SEGMENT
+from adrank.streaming.pair_state import PairState, cleaned_events
 from adrank.streaming.snapshots import SnapshotStore
 
 DAY_MS = 86_400_000
 
 OPEN_DAYS = T.StructType(
     [T.StructField("day_number", T.LongType())]
-    + [f for f in PAIR_DELTAS.fields if f.name in RATE_KEY]
+    + [f for f in RATES.fields if f.name in RATE_KEY]
     + [
         T.StructField("impression_count", T.LongType()),
         T.StructField("total_revenue", T.DoubleType()),
@@ -66,11 +66,6 @@ def _millis(interval: str) -> int:
     return int(float(amount) * scale[unit])
 
 
-def watermarked_events(impressions: DataFrame, clicks: DataFrame, delay: str) -> DataFrame:
-    """Cleaned impressions and clicks as one watermarked stream keyed by impression id."""
-    return tag_events(impressions, clicks, by_day=True).withWatermark("event_time", delay)
-
-
 class DailyTables:
     """The published tables of one daily watermark stream under ``root``."""
 
@@ -92,35 +87,23 @@ def start_daily_stream(
     n: int = DEFAULT_N,
     delay: str = "1 hour",
     grace: str = "1 day",
-    buckets: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the daily recommender; tables and checkpoint live under ``root``."""
     spark = impressions.sparkSession
-    use_rocksdb_state(spark)
     delay_ms, grace_ms = _millis(delay), _millis(grace)
     tables = DailyTables(spark, root)
-    buckets = bucket_count(spark, root, buckets)
-    events = watermarked_events(impressions, clicks, delay).withColumn(
-        "bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))
-    )
-    deltas = events.groupBy("bucket").transformWithStateInPandas(
-        PairCounter(grace_ms), PAIR_DELTAS, "Append", "EventTime"
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # The batch (deltas per touched key) is read twice; keep it so the
-        # stateful step runs once per batch.
-        batch = batch.persist()
-        try:
-            _publish(batch, batch_id)
-        finally:
-            batch.unpersist()
+    checkpoint = f"{root.rstrip('/')}/checkpoint"
+    state = PairState(spark, checkpoint)
 
-    def _publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(events: DataFrame, batch_id: int) -> None:
         before = tables.clock.previous(batch_id).first()
-        seen = batch.agg(F.max("max_event_ms")).first()[0]
-        known = [v for v in (seen, before.max_event_ms if before is not None else None) if v is not None]
+        newest_before = before.max_event_ms if before is not None else None
+        watermark = max(0, newest_before - delay_ms) if newest_before is not None else 0
+        event_ms = F.unix_millis("event_time")
+        on_time = events.where(event_ms >= watermark)
+        seen = on_time.agg(F.max(event_ms)).first()[0]
+        known = [v for v in (seen, newest_before) if v is not None]
         max_event = max(known) if known else None
         final_before = before.final_through if before is not None else None
         final_through = final_before
@@ -128,13 +111,11 @@ def start_daily_stream(
             final_through = (max_event - delay_ms - grace_ms) // DAY_MS - 1
             if final_before is not None:
                 final_through = max(final_through, final_before)
-        fresh = batch.where(F.col("app_id").isNotNull())
-        if final_before is not None:
-            fresh = fresh.where(F.col("day_number") > F.lit(final_before))
-        incoming = fresh.select(
-            "day_number", *RATE_KEY,
-            F.col("pairs").alias("impression_count"), F.col("revenue").alias("total_revenue"),
-        )
+        day = F.floor(event_ms / DAY_MS)
+        first_open = final_before + 1 if final_before is not None else 0
+        since = lambda ms: F.col("event_time") >= F.timestamp_millis(F.lit(ms))
+        pairs = state.new_pairs(batch_id, on_time, since(first_open * DAY_MS), since(watermark - grace_ms))
+        incoming = revenue_totals(pairs.withColumn("day_number", day), ["day_number", *RATE_KEY], count_col="clicks")
         merged = tables.open_days.previous(batch_id).unionByName(incoming).groupBy(
             "day_number", *RATE_KEY
         ).agg(F.sum("impression_count").alias("impression_count"),
@@ -152,8 +133,8 @@ def start_daily_stream(
             [Row(max_event_ms=max_event, final_through=final_through)], CLOCK))
 
     return (
-        deltas.writeStream.foreachBatch(publish)
-        .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
+        cleaned_events(impressions, clicks).writeStream.foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )

@@ -2,19 +2,11 @@
 
 Clicks may arrive before or after their impressions and no row is ever
 dropped as late, so a plain stream-stream join (which needs watermarks to
-bound its state) does not fit.  Instead both cleaned streams are tagged and
-unioned, grouped by a hash bucket of the impression id, and
-``transformWithStateInPandas`` keeps a map-state entry per id with:
-
-* the multiset of (app_id, country_code, advertiser_id) of its impression
-  rows, as counts, and
-* the number and revenue sum of its click rows.
-
-From that state each micro-batch emits exact *deltas* of (pairs, revenue)
-per advertiser key: new impressions pair with every click seen so far, and
-new clicks pair with every impression seen so far; a batch that brings both
-counts each new pair once.  The state per id stays small whatever the number
-of repeats, and the stateful step sees only the new rows of a batch.
+bound its state, and gives every pair of an id) does not fit.  Instead both
+cleaned streams are unioned, and each micro-batch is matched with itself and
+with the rows seen before it (see :mod:`adrank.streaming.pair_state`).  That
+gives exact *deltas* of pairs and revenue per advertiser key: new impressions
+pair with every click seen so far, earlier impressions with new clicks.
 
 A ``foreachBatch`` sink appends each batch's deltas to a log, recomputes the
 lists of the segments the batch touched (compacted totals + deltas since,
@@ -31,19 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from adrank.operators.cleaning import clean_clicks, clean_impressions
-from adrank.operators.rates import with_rate
+from adrank.operators.rates import revenue_totals, with_rate
 from adrank.plans.recommend import DEFAULT_N, recommend_from_rates
 from adrank.schemas import RATE_KEY, RATES, RECOMMENDATIONS, SEGMENT
-from adrank.storage import read_text_file, write_text_file
-from adrank.streaming.pair_state import PAIR_DELTAS, PairCounter
+from adrank.streaming.pair_state import PairState, cleaned_events
 from adrank.streaming.snapshots import SnapshotStore
 
-STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-BUCKETS_PER_PARTITION = 8
-MIN_BUCKETS = 64
-
 TOTALS = T.StructType(
     [
         T.StructField("app_id", T.LongType()),
@@ -55,70 +40,6 @@ TOTALS = T.StructType(
 )
 
 
-def tag_events(impressions: DataFrame, clicks: DataFrame, by_day: bool = False) -> DataFrame:
-    """Cleaned logs as one stream keyed by impression id.
-
-    Columns: key, kind (``i`` or ``c``), the advertiser key (impressions),
-    revenue (clicks), event_time, event_ms and day_number, the UTC day of an
-    impression counted from the epoch (NULL for clicks, and for impressions
-    too unless ``by_day``).
-    """
-    micros_per_day = 86_400_000_000
-    day = (F.floor(F.unix_micros("event_time") / micros_per_day) if by_day
-           else F.lit(None)).cast("long")
-    imps = clean_impressions(impressions).select(
-        F.col("id").alias("key"), F.lit("i").alias("kind"), *RATE_KEY,
-        F.lit(None).cast("double").alias("revenue"), "event_time", day.alias("day_number"),
-    )
-    clks = clean_clicks(clicks).select(
-        F.col("impression_id").alias("key"), F.lit("c").alias("kind"),
-        F.lit(None).cast("long").alias("app_id"), F.lit(None).cast("string").alias("country_code"),
-        F.lit(None).cast("long").alias("advertiser_id"), F.col("revenue"), "event_time",
-        F.lit(None).cast("long").alias("day_number"),
-    )
-    return imps.unionByName(clks).withColumn("event_ms", F.unix_millis("event_time"))
-
-
-def bucket_count(spark: SparkSession, root: str, buckets: int | None = None) -> int:
-    """The number of id buckets of the stateful query under ``root``.
-
-    Buckets are part of the state key, so the count is chosen once, at the
-    first start (``BUCKETS_PER_PARTITION`` per state partition unless given),
-    recorded under ``root`` and reused by every restart.
-    """
-    marker = f"{root.rstrip('/')}/_buckets"
-    recorded = read_text_file(spark, marker)
-    if recorded is not None:
-        if buckets is not None and buckets != int(recorded):
-            raise ValueError(f"{root} was started with {recorded.strip()} buckets, not {buckets}")
-        return int(recorded)
-    if buckets is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(MIN_BUCKETS, BUCKETS_PER_PARTITION * partitions)
-    write_text_file(spark, marker, str(buckets))
-    return buckets
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keyed map state needs the RocksDB state store; select it when another is configured."""
-    if spark.conf.get(STATE_PROVIDER_KEY, None) != ROCKSDB_PROVIDER:
-        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
-
-
-def pair_deltas(impressions: DataFrame, clicks: DataFrame, buckets: int) -> DataFrame:
-    """Streaming (pairs, revenue) deltas per advertiser key from two raw log streams.
-
-    Rows are grouped by ``pmod(xxhash64(id), buckets)``; each group keeps one
-    map-state entry per impression id (see :class:`PairCounter`).
-    """
-    events = tag_events(impressions, clicks).withColumn(
-        "bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))
-    )
-    return events.groupBy("bucket").transformWithStateInPandas(
-        PairCounter(), PAIR_DELTAS, "Append", "None"
-    )
-
-
 DEFAULT_COMPACT_EVERY = 32
 
 
@@ -163,9 +84,9 @@ class RateTables:
         return self.recommendations.current()
 
 
-def _publish_batch(tables: RateTables, deltas: DataFrame, batch_id: int, n: int,
+def _publish_batch(tables: RateTables, pairs: DataFrame, batch_id: int, n: int,
                    compact_every: int) -> None:
-    """Append a batch's deltas, refresh the lists of the segments it touched, compact now and then.
+    """Append what a batch's pairs add, refresh the lists of the segments it touched, compact now and then.
 
     The work per batch is the batch's deltas, the deltas since the last
     compaction, and the totals of the touched segments; the full totals are
@@ -173,10 +94,7 @@ def _publish_batch(tables: RateTables, deltas: DataFrame, batch_id: int, n: int,
     versions committed before ``batch_id``, so a replay rebuilds the same
     tables.
     """
-    incoming = _sum_totals(deltas.where(F.col("app_id").isNotNull()).select(
-        *RATE_KEY, F.col("pairs").alias("impression_count"), F.col("revenue").alias("total_revenue")
-    ))
-    added = tables.deltas.commit(batch_id, incoming)
+    added = tables.deltas.commit(batch_id, revenue_totals(pairs, RATE_KEY, count_col="clicks"))
     compacted = tables.totals.latest_batch(before=batch_id)
     since = tables.deltas.committed(after=compacted, through=batch_id).drop("batch")
     everything = tables.totals.read(compacted).unionByName(since)
@@ -196,7 +114,6 @@ def start_rates_stream(
     n: int = DEFAULT_N,
     trigger: dict | None = None,
     query_name: str | None = None,
-    buckets: int | None = None,
     compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the streaming recommender; tables and checkpoint live under ``root``.
@@ -205,19 +122,18 @@ def start_rates_stream(
     After every micro-batch the running totals and the top-``n`` lists are
     published (read them with :class:`RateTables`).  ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (default: process what is available, then stop).
-    The query runs on the RocksDB state store, which it selects for the session.
     """
     spark = impressions.sparkSession
-    use_rocksdb_state(spark)
     published = RateTables(spark, root)
-    buckets = bucket_count(spark, root, buckets)
+    checkpoint = f"{root.rstrip('/')}/checkpoint"
+    state = PairState(spark, checkpoint)
 
-    def publish(deltas: DataFrame, batch_id: int) -> None:
-        _publish_batch(published, deltas, batch_id, n, compact_every)
+    def publish(events: DataFrame, batch_id: int) -> None:
+        _publish_batch(published, state.new_pairs(batch_id, events), batch_id, n, compact_every)
 
     writer = (
-        pair_deltas(impressions, clicks, buckets).writeStream.foreachBatch(publish)
-        .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
+        cleaned_events(impressions, clicks).writeStream.foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )
     if query_name:
