@@ -47,6 +47,16 @@ def test_token_limit_is_the_last_count_allowed(spark, scratch_dir):
     assert got == {i: (len((t or "").encode()), n, n > 1024) for i, (t, n) in enumerate(zip(texts, counts))}
 
 
+def test_characters_that_fit_within_the_token_limit(spark, scratch_dir):
+    library = Tokenizer.from_str(queries.tokenizer_file("byte_bpe_50k.json"))
+    # Made-up text without blanks, so that the limit falls inside one long word.
+    texts = ["short text", "".join(chr(0x4E00 + 7 * i) for i in range(300)), ""]
+    base = write_tables(scratch_dir, documents=documents(spark, list(enumerate(texts))))
+    got = {r.doc_id: r.n_fitting for r in queries.document_token_counts(spark, base, limit=100).collect()}
+    most = max(n for n in range(200) if len(library.encode(texts[1][:n], add_special_tokens=False)) <= 100)
+    assert got == {0: 10, 1: most, 2: 0} and most > 20
+
+
 def test_digest_of_what_repeats_leave(spark, scratch_dir):
     shared = " ".join(f"w{i}" for i in range(13))
     texts = [f"one\t{shared}", f"two  {shared}\nend", shared, "", None]
