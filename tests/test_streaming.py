@@ -8,6 +8,7 @@ from adrank.operators.cleaning import clean_inputs
 from adrank.operators.rates import advertiser_rates
 from adrank.plans.recommend import recommend
 from adrank.schemas import CLICKS, IMPRESSIONS
+from adrank.streaming import pair_state
 from adrank.streaming.rates import RateTables, start_rates_stream
 from adrank.streaming.sources import folder_stream
 
@@ -112,3 +113,15 @@ def test_compacted_totals_give_the_same_result(spark, scratch_dir):
     imps, clks = _static(spark, 4)
     assert _rows(tables.current_rates()) == _rows(advertiser_rates(*clean_inputs(imps, clks)))
     assert _lists(tables.current_recommendations()) == _lists(recommend(imps, clks))
+
+
+def test_merged_rows_of_earlier_batches_still_pair(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(pair_state, "MERGE_EVERY", 1)
+    landing = os.path.join(scratch_dir, "landing")
+    root = os.path.join(scratch_dir, "stream")
+    for i in range(4):
+        _land(spark, os.path.join(landing, "impressions"), IMPRESSION_BATCHES[i], IMPRESSIONS, i)
+        _land(spark, os.path.join(landing, "clicks"), CLICK_BATCHES[i], CLICKS, i)
+    tables = _run(spark, root, landing)
+    assert pair_state.PairState(spark, f"{root}/checkpoint").merged.latest_batch() is not None
+    assert _lists(tables.current_recommendations()) == _lists(recommend(*_static(spark, 4)))
