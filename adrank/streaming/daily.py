@@ -114,7 +114,7 @@ def start_daily_stream(
         day = F.floor(event_ms / DAY_MS)
         first_open = final_before + 1 if final_before is not None else 0
         since = lambda ms: F.col("event_time") >= F.timestamp_millis(F.lit(ms))
-        pairs = state.new_pairs(batch_id, on_time, since(first_open * DAY_MS), since(watermark - grace_ms))
+        pairs = state.new_pairs(batch_id, state.add(batch_id, on_time), since(first_open * DAY_MS), since(watermark - grace_ms))
         incoming = revenue_totals(pairs.withColumn("day_number", day), ["day_number", *RATE_KEY], count_col="clicks")
         merged = tables.open_days.previous(batch_id).unionByName(incoming).groupBy(
             "day_number", *RATE_KEY

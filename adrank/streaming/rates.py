@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from adrank.operators.rates import revenue_totals, with_rate
 from adrank.plans.recommend import DEFAULT_N, recommend_from_rates
 from adrank.schemas import RATE_KEY, RATES, RECOMMENDATIONS, SEGMENT
-from adrank.streaming.pair_state import PairState, cleaned_events
+from adrank.storage import session_setting
+from adrank.streaming.pair_state import HASH_JOIN, PairState, cleaned_events
 from adrank.streaming.snapshots import SnapshotStore
 
 TOTALS = T.StructType(
@@ -129,7 +130,10 @@ def start_rates_stream(
     state = PairState(spark, checkpoint)
 
     def publish(events: DataFrame, batch_id: int) -> None:
-        _publish_batch(published, state.new_pairs(batch_id, events), batch_id, n, compact_every)
+        # Totals over all time need no times, and they are costly to keep.
+        new = state.add(batch_id, events.withColumn("event_time", F.lit(None).cast("timestamp")))
+        with session_setting(spark, *HASH_JOIN):
+            _publish_batch(published, state.new_pairs(batch_id, new), batch_id, n, compact_every)
 
     writer = (
         cleaned_events(impressions, clicks).writeStream.foreachBatch(publish)

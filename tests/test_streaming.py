@@ -125,3 +125,16 @@ def test_merged_rows_of_earlier_batches_still_pair(spark, scratch_dir, monkeypat
     tables = _run(spark, root, landing)
     assert pair_state.PairState(spark, f"{root}/checkpoint").merged.latest_batch() is not None
     assert _lists(tables.current_recommendations()) == _lists(recommend(*_static(spark, 4)))
+
+
+def test_first_batch_has_no_earlier_rows_to_match(spark, scratch_dir, monkeypatch):
+    matches = []
+    matched = pair_state.matched_clicks
+    monkeypatch.setattr(pair_state, "matched_clicks", lambda *args: matches.append(1) or matched(*args))
+    landing = os.path.join(scratch_dir, "landing")
+    root = os.path.join(scratch_dir, "stream")
+    _land(spark, os.path.join(landing, "impressions"), IMPRESSION_BATCHES[0], IMPRESSIONS, 0)
+    _land(spark, os.path.join(landing, "clicks"), CLICK_BATCHES[0], CLICKS, 0)
+    tables = _run(spark, root, landing)
+    assert _lists(tables.current_recommendations()) == _lists(recommend(*_static(spark, 1)))
+    assert len(matches) == 1
