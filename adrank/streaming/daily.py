@@ -27,7 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from adrank.operators.rates import revenue_totals, with_rate
 from adrank.plans.recommend import DEFAULT_N, recommend_from_rates
 from adrank.schemas import RATE_KEY, RATES, SEGMENT
-from adrank.streaming.pair_state import PairState, cleaned_events
+from adrank.storage import session_setting, staged
+from adrank.streaming.pair_state import HASH_JOIN, PairState, cleaned_events
 from adrank.streaming.snapshots import SnapshotStore
 
 DAY_MS = 86_400_000
@@ -101,7 +102,7 @@ def start_daily_stream(
         newest_before = before.max_event_ms if before is not None else None
         watermark = max(0, newest_before - delay_ms) if newest_before is not None else 0
         event_ms = F.unix_millis("event_time")
-        on_time = events.where(event_ms >= watermark)
+        on_time = state.add(batch_id, events.where(event_ms >= watermark))
         seen = on_time.agg(F.max(event_ms)).first()[0]
         known = [v for v in (seen, newest_before) if v is not None]
         max_event = max(known) if known else None
@@ -114,21 +115,23 @@ def start_daily_stream(
         day = F.floor(event_ms / DAY_MS)
         first_open = final_before + 1 if final_before is not None else 0
         since = lambda ms: F.col("event_time") >= F.timestamp_millis(F.lit(ms))
-        pairs = state.new_pairs(batch_id, state.add(batch_id, on_time), since(first_open * DAY_MS), since(watermark - grace_ms))
+        pairs = state.new_pairs(batch_id, on_time, since(first_open * DAY_MS), since(watermark - grace_ms))
         incoming = revenue_totals(pairs.withColumn("day_number", day), ["day_number", *RATE_KEY], count_col="clicks")
-        merged = tables.open_days.previous(batch_id).unionByName(incoming).groupBy(
+        totals = tables.open_days.previous(batch_id).unionByName(incoming).groupBy(
             "day_number", *RATE_KEY
         ).agg(F.sum("impression_count").alias("impression_count"),
               F.sum("total_revenue").alias("total_revenue"))
-        if final_through is None:
-            closing = merged.where(F.lit(False))
-            still_open = merged
-        else:
-            closing = merged.where(F.col("day_number") <= F.lit(final_through))
-            still_open = merged.where(F.col("day_number") > F.lit(final_through))
-        daily = with_rate(closing.withColumn("day", F.date_from_unix_date(F.col("day_number").cast("int"))))
-        tables.final.commit(batch_id, recommend_from_rates(daily, n, segment=["day", *SEGMENT]))
-        tables.open_days.commit(batch_id, still_open)
+        # Written once, because both the closing and the open days are taken from it.
+        with session_setting(spark, *HASH_JOIN), staged(totals, "day-totals") as merged:
+            if final_through is None:
+                closing = merged.where(F.lit(False))
+                still_open = merged
+            else:
+                closing = merged.where(F.col("day_number") <= F.lit(final_through))
+                still_open = merged.where(F.col("day_number") > F.lit(final_through))
+            daily = with_rate(closing.withColumn("day", F.date_from_unix_date(F.col("day_number").cast("int"))))
+            tables.final.commit(batch_id, recommend_from_rates(daily, n, segment=["day", *SEGMENT]))
+            tables.open_days.commit(batch_id, still_open)
         tables.clock.commit(batch_id, spark.createDataFrame(
             [Row(max_event_ms=max_event, final_through=final_through)], CLOCK))
 

@@ -78,3 +78,20 @@ def test_final_days_match_batch_and_late_rows_are_dropped(spark, scratch_dir):
     assert final_days == {dt.date(2026, 3, 2), dt.date(2026, 3, 3), dt.date(2026, 3, 4)}
     assert got == _lists(expected.where(F.col("day").isin(sorted(final_days))))
     assert first == [r for r in got if r[0] < dt.date(2026, 3, 4)]
+
+
+def test_a_batch_is_read_once(spark, scratch_dir):
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "daily")
+    _land(spark, landing, 0)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(app_id):
+        read.add(1)
+        return app_id
+
+    # Spark may call other functions more than once for a row.
+    counted = F.udf(count, "long").asNondeterministic()
+    imps = folder_stream(spark, os.path.join(landing, "impressions"), IMPRESSIONS, file_glob="*.parquet")
+    clks = folder_stream(spark, os.path.join(landing, "clicks"), CLICKS, file_glob="*.parquet")
+    start_daily_stream(imps.withColumn("app_id", counted("app_id")), clks, root).awaitTermination()
+    assert read.value == len(BATCHES[0][0])
