@@ -5,6 +5,7 @@ import re
 from corpora import documents, sentence, vocabulary
 
 from adrank.llm.decontamination import contamination_report, find_passages
+from adrank.storage import session_setting
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -93,3 +94,14 @@ def test_everything_stays_in_the_jvm(spark):
     rows, items = made_up()
     plan = contamination_report(documents(spark, rows[:9]), spark.createDataFrame(items, "item_id bigint, text string"))
     assert "Python" not in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_texts_with_a_candidate_are_shuffled(spark, capsys):
+    docs = documents(spark, [(1, "one two three"), (2, "four five six"), (None, "one two three")])
+    items = spark.createDataFrame([(7, "two three")], "item_id long, text string")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = find_passages(docs, items, length=2)
+        found.explain()
+        assert sorted(str(r.doc_id) for r in found.collect()) == ["1", "None"]
+    plan = capsys.readouterr().out.splitlines()
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan)
