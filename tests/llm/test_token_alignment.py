@@ -84,3 +84,27 @@ def test_odd_rows_and_empty_table(spark, files):
     assert sorted(str((r.doc_id, r.n_links, r.count_sum)) for r in got) == ["(1, 2, 6)", "(1, 2, 6)", "(None, 2, 6)"]
     linked, none = align_tokenizers(docs.limit(0), *files)
     assert linked.collect() == none.collect() == []
+
+
+def test_workers_get_few_texts_at_a_time(spark, monkeypatch, files):
+    sizes, stage = [], token_alignment.stage
+
+    def watched(table, name):
+        sizes.append(int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+        return stage(table, name)
+
+    monkeypatch.setattr(token_alignment, "stage", watched)
+    align_tokenizers(documents(spark, [(1, "a b")]), *files)
+    assert len(sizes) == 3 and max(sizes) <= 1000
+
+
+def test_new_stretches_are_encoded_together(monkeypatch, files):
+    aligner, encoded = token_alignment.Aligner(*files), []
+    encode = aligner._encode
+    monkeypatch.setattr(aligner, "_encode", lambda text: encoded.append(text) or encode(text))
+    texts = ["one two\nthree", "two four ▁ five", "six"]
+    (n_a, n_b), digests, n_links, links = aligner.align([texts[0], texts[2]])
+    assert len(encoded) == 1 and n_links.sum() == len(links) and all(digests)
+    # A text with a character that the second tokenizer changes has no tokens; the others keep theirs.
+    (more_a, _), more_digests, _, _ = aligner.align(texts)
+    assert more_a.tolist() == [n_a[0], 0, n_a[1]] and more_digests == [digests[0], "", digests[1]]
