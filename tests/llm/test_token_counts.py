@@ -47,6 +47,16 @@ def test_long_runs_without_blanks_are_cut_to_fit(spark, tokenizer_json):
     assert cut == max(n for n in range(200) if counted(text[:n]) <= 100) > 20
 
 
+def test_beginnings_of_words_are_encoded_once(tokenizer_json):
+    counter, library = PieceCounter(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    # Made-up words that only differ in their last letters.
+    for text in (" zqxthlyouble zqxthlyoublé", " zqxthlyoublk"):
+        known = set(counter.beginnings)
+        ends, tokens = counter.table(text, inside=True)
+        assert tokens.tolist() == [len(library.encode(text[:end], add_special_tokens=False)) for end in ends]
+    assert len(known) == 12 and set(counter.beginnings) == known
+
+
 def test_lengths_equal_totals(spark, tokenizer_json):
     docs = documents(spark, list(enumerate(made_up())))
     lengths = {r.doc_id: r.n for r in docs.select("doc_id", token_length(F.col("text"), tokenizer_json).alias("n")).collect()}
