@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from adrank.llm.decontamination import find_passages
 from adrank.llm.exact_dedup import exact_duplicates
 from adrank.llm.jaccard_join import near_duplicates
+from adrank.llm.ngram_filter import small_batches
 from adrank.llm.packing import pack
 from adrank.llm.queries import table, tokenizer_file
 from adrank.llm.token_counts import token_length
@@ -49,7 +50,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
         key += "_"
     docs = stage(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
     model = train(docs, table(spark, base_dir, "labels"), label_col="toxic")
-    return without(docs, score(docs, model, id_col=key).where("score >= 0.5").select("doc_id"))
+    with small_batches(spark):
+        return without(docs, score(docs, model, id_col=key).where("score >= 0.5").select("doc_id"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -69,7 +71,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def pack_batches(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The remaining documents dealt into training batches with little padding."""
-    return pack(docs, token_length(F.col("text"), tokenizer_file("byte_bpe_50k.json")))
+    with small_batches(spark):
+        return pack(docs, token_length(F.col("text"), tokenizer_file("byte_bpe_50k.json")))
 
 
 STAGES = [

@@ -6,6 +6,7 @@ from corpora import documents, sentence, vocabulary
 from adrank.llm import jaccard_join
 from adrank.llm.components import components
 from adrank.llm.jaccard_join import compare, near_duplicates
+from adrank.storage import stage
 
 
 def shingles(text):
@@ -103,3 +104,15 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(200, 200), (None, 3)]
     got = components(spark.createDataFrame(links, "x bigint, y bigint")).collect()
     assert {r.vertex: r.component for r in got} == {i: 1 for i in range(2, 41)} | {i: 100 for i in range(101, 160)}
+
+
+def test_workers_get_few_texts_at_a_time(spark, monkeypatch):
+    sizes = {}
+
+    def recorded(df, name):
+        sizes[name] = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+        return stage(df, name)
+
+    monkeypatch.setattr(jaccard_join, "stage", recorded)
+    assert near_duplicates(documents(spark, [(1, "a b c d e f"), (2, "a b c d e f")])).count() == 2
+    assert sizes["shingles"] == sizes["links"] == "1000"
