@@ -57,6 +57,15 @@ def test_beginnings_of_words_are_encoded_once(tokenizer_json):
     assert len(known) == 12 and set(counter.beginnings) == known
 
 
+def test_pieces_are_not_cut_again(tokenizer_json):
+    counter, library = PieceCounter(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    # Encoding a piece as a text would cut it again, which takes longer than its merges.
+    counter.tokenizer = None
+    text = "Made-up wörds zqxthlyouble, 123 'tis\n it's."
+    ends, tokens = counter.table(text, inside=True)
+    assert tokens.tolist() == [len(library.encode(text[:end], add_special_tokens=False)) for end in ends]
+
+
 def test_lengths_equal_totals(spark, tokenizer_json):
     docs = documents(spark, list(enumerate(made_up())))
     lengths = {r.doc_id: r.n for r in docs.select("doc_id", token_length(F.col("text"), tokenizer_json).alias("n")).collect()}
