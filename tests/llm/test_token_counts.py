@@ -66,6 +66,13 @@ def test_pieces_are_not_cut_again(tokenizer_json):
     assert tokens.tolist() == [len(library.encode(text[:end], add_special_tokens=False)) for end in ends]
 
 
+def test_totals_need_no_second_cut(tokenizer_json):
+    counter, library = PieceCounter(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    counter.tokenizer = None
+    for text in ("Made-up wörds zqxthlyouble, 123 'tis\nit's.", "汉字 und\tmore", ""):
+        assert counter.total(text) == len(library.encode(text, add_special_tokens=False))
+
+
 def test_lengths_equal_totals(spark, tokenizer_json):
     docs = documents(spark, list(enumerate(made_up())))
     lengths = {r.doc_id: r.n for r in docs.select("doc_id", token_length(F.col("text"), tokenizer_json).alias("n")).collect()}
