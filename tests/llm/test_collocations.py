@@ -3,9 +3,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from corpora import sentence, vocabulary
+from pyspark.sql import functions as F
 
-from adrank.llm.collocations import collocations, frequent_prefixes
+from adrank.llm.collocations import collocations, frequent_prefixes, hashed_words
 
 SCHEMA = "doc_id bigint, text string, lang string, words string, n int, key string"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -59,6 +61,24 @@ def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_batches_hash_words_by_language():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de", "en", "en"], "text": ["The É, the\té", " THE.", "", "É"]})
+    words, hashes, rows = hashed_words(batch)
+    found = {}
+    for word, number, row in zip(words.to_pylist(), hashes.tolist(), rows.tolist(), strict=True):
+        found.setdefault((batch["lang"][row].as_py(), word), set()).add(number)
+    real = {key: numbers for key, numbers in found.items() if key[1] not in ("", ".")}
+    assert set(real) == {("en", "the"), ("en", "É"), ("en", "é"), ("de", "the")}
+    assert len(set.union(*real.values())) == 4 and 0 not in set.union(*real.values())
+    assert all(numbers == {0} for key, numbers in found.items() if key not in real)
+
+
+def test_broken_characters_stay_in_their_words(spark):
+    # Deliberately corrupted text, made up for this test: a lone byte 0xFF and a character cut short.
+    docs = spark.range(6).select(F.expr("cast(X'6142FF20C363' as string)").alias("text"), F.lit("en").alias("lang"))
+    assert [r.phrase for r in collocations(docs, 5).collect()] == ["ab\ufffd \ufffdc"]
+
+
 def test_quicksort_counts_every_frequent_prefix():
     rng = np.random.default_rng(5)
     columns = [rng.integers(1, 5, 500) for _ in range(3)]
