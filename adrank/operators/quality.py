duplicate_impression_ids: bring the rows of an id together in one shuffle

Symptom: For 76 MB of impressions the query shuffled 274 MB, though 99 of 100 ids occur only once.
Evidence: Whole rows were shuffled by all columns (157 MB), then nearly all of them again by id with a set of advertisers each (117 MB).
Fix: Rows are shuffled by id, and ids that occur once are dropped there before rows are compared. Ids with more rows than an average partition, found by a sketch over the id column, are still folded before their rows are shuffled.
Effect: at 1 GB of input CPU 360 -> 261 s, shuffle 2.77 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.29 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 436 -> 236 MB; at 6 GB of input CPU 1470 -> 791 s, shuffle 16.61 -> 9.48 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 7.74 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 537 -> 202 MB; with hot keys, at 1 GB of input CPU 358 -> 249 s, shuffle 2.73 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.28 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 436 -> 236 MB.

@@ -8,7 +8,7 @@ so exact repeats collapse before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.columns import all_present, is_alpha2_code
@@ -17,6 +17,10 @@ from adrank.operators.matching import orphan_clicks
 from adrank.schemas import CLICK_FIELDS, IMPRESSION_FIELDS
 
 
+#: Most ids that can count as frequent.
+MOST_FREQUENT = 1000
+
+
 def _count_where(cond, weight: str = "_rows"):
     return F.coalesce(F.sum(F.when(cond, F.col(weight)).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
 
@@ -67,14 +71,16 @@ def click_quality_report(clicks: DataFrame, impressions: DataFrame) -> DataFrame
     return both.agg(*[F.sum(c).alias(c) for c in counts.columns])
 
 
-def duplicate_impression_ids(impressions: DataFrame) -> DataFrame:
-    """Ids occurring in two or more rows: row_count, distinct_rows, advertisers.
+def _frequent_ids(impressions: DataFrame) -> list[str]:
+    """Ids with more rows than a shuffle partition has on average, by an estimate that needs bounded memory."""
+    parts = min(int(impressions.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_FREQUENT)
+    top = F.expr(f"approx_top_k(id, {MOST_FREQUENT}, {10 * MOST_FREQUENT})")
+    found = impressions.agg(top.alias("ids"), F.count("id").alias("rows")).first()
+    return [x["item"] for x in found.ids or [] if x["count"] * parts > found.rows]
 
-    ``distinct_rows = 1`` means plain repeats; more means conflicting copies.
-    ``advertisers`` counts distinct non-NULL advertiser ids of the id.
-    """
-    rows = _distinct_rows(impressions.where(F.col("id").isNotNull()))
-    per_id = rows.groupBy("id").agg(
+
+def _copies_by_id(impressions: DataFrame) -> DataFrame:
+    per_id = _distinct_rows(impressions).groupBy("id").agg(
         F.sum("_rows").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
         F.size(F.collect_set("advertiser_id")).cast("bigint").alias("advertisers"),
@@ -82,6 +88,25 @@ def duplicate_impression_ids(impressions: DataFrame) -> DataFrame:
     return per_id.where(F.col("row_count") >= 2)
 
 
+def duplicate_impression_ids(impressions: DataFrame) -> DataFrame:
+    """Ids occurring in two or more rows: row_count, distinct_rows, advertisers.
+
+    ``distinct_rows = 1`` means plain repeats; more means conflicting copies.
+    ``advertisers`` counts distinct non-NULL advertiser ids of the id.
+
+    The rows of an id meet in one task, where ids that occur once are dropped
+    before any row is compared.  Ids too frequent for that are aggregated
+    before their rows are shuffled.
+    """
+    known = impressions.where(F.col("id").isNotNull())
+    frequent = _frequent_ids(known)
+    is_frequent = F.col("id").isin(frequent)
+    rows = known.where(~is_frequent) if frequent else known
+    repeated = rows.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("id"))).where(F.col("_copies") > 1)
+    found = _copies_by_id(repeated.drop("_copies"))
+    return found.union(_copies_by_id(known.where(is_frequent))) if frequent else found
+
+
 def country_code_anomalies(impressions: DataFrame) -> DataFrame:
     """Non-NULL country codes that are not two ASCII upper-case letters, with row counts."""
     code = F.col("country_code")
