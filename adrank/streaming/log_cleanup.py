@@ -60,18 +60,26 @@ class CleanLog:
             return self.spark.createDataFrame([], AD_LOG)
         return self.spark.read.schema(AD_LOG).parquet(f"{self.root}/late").dropDuplicates(["line_id"])
 
+    def _received_until(self, batch_id: int) -> int | None:
+        """Microseconds at which the last line returned before ``batch_id`` was received."""
+        earlier = self.returned.latest_batch(before=batch_id)
+        while earlier is not None:
+            latest = self.returned.read(earlier).agg(F.max(F.unix_micros("received_at"))).first()[0]
+            if latest is not None:
+                return latest
+            earlier = self.returned.latest_batch(before=earlier)
+        return None
+
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         """Commit the lines of a micro-batch that none before it has returned.
 
         Spark also reports a line when only a copy of it has come in.  It has
-        been returned then, no more than a day before.
+        been returned then.  Because lines come in the order of receipt, it was
+        received no later than the last line returned, and new ones were later.
         """
-        earlier = self.returned.committed(through=batch_id - 1)
-        latest = earlier.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
-        recent = earlier.where(F.col("received_at") >= F.timestamp_micros(F.lit(latest - (MAX_AGE + CLOCK_AHEAD) * HOUR)))
-        known = recent.select(F.col("line_id").alias("known_id"))
-        again = (F.col("copies") > 1) & (F.col("line_id") == F.col("known_id"))
-        self.returned.commit(batch_id, batch.join(known, again, "left_anti"))
+        until = self._received_until(batch_id)
+        is_new = F.lit(True) if until is None else (F.col("copies") == 1) | (F.unix_micros("received_at") > until)
+        self.returned.commit(batch_id, batch.where(is_new))
 
     def start(self, log: DataFrame, trigger: dict | None = None) -> list[StreamingQuery]:
         """Start cleaning the stream ``log``; one query for late lines, one for the others.

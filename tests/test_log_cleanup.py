@@ -10,6 +10,7 @@ import pytest
 
 from adrank.schemas import AD_LOG
 from adrank.streaming.log_cleanup import CleanLog, clean_up_by_day
+from adrank.streaming.snapshots import SnapshotStore
 from adrank.streaming.sources import folder_stream
 
 T0 = dt.datetime(2026, 3, 2)
@@ -70,5 +71,15 @@ def test_job_goes_on_where_it_stopped_and_forgets_old_lines(spark, scratch_dir):
     assert oldest is None or oldest >= max(r[7] for r in lines) - dt.timedelta(hours=26)
 
 
+def test_batches_do_not_read_all_lines_returned_before(spark, scratch_dir, monkeypatch):
+    whole, read = SnapshotStore.committed, []
+    monkeypatch.setattr(SnapshotStore, "committed", lambda self, **bounds: read.append(bounds) or whole(self, **bounds))
+    lines = made_up_lines(seed=5, size=60)
+    lines += lines[::7]  # the same row twice
+    found = clean_up_by_day(spark.createDataFrame(lines, AD_LOG), CleanLog(spark, scratch_dir))
+    assert ids(found) == expected(lines)[0]
+    assert read == [{}]
+
+
 def test_empty_log(spark, scratch_dir):
     assert clean_up_by_day(spark.createDataFrame([], AD_LOG), CleanLog(spark, scratch_dir)).count() == 0
